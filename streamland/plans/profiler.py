@@ -367,3 +367,40 @@ def uuid_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by(F.col("uuid"), F.struct(-F.col("n"), F.col("uuid"))).alias("canonical"),
     )
     return out.where(F.col("spellings") > 1)
+
+
+# --- list merges and change logs -------------------------------------------------------
+
+
+def _adjacent_day_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows in rowkey order, each paired with the next row's day list."""
+    from streamland.operators.ordering import with_next
+
+    s = inputs.stored_profiles(spark, tables_dir).select(
+        "rowkey", F.col("f1.activeDates").alias("s1")
+    )
+    return with_next(s, "rowkey", ["s1"]).withColumnRenamed("s1_next", "s2")
+
+
+def list_merge_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted set union of each stored day list with the next row's."""
+    from streamland.functions.lists import merge_lists_distinct
+
+    p = _adjacent_day_lists(spark, tables_dir)
+    return p.select("rowkey", "s1", "s2", merge_lists_distinct(F.col("s1"), F.col("s2")).alias("merged"))
+
+
+def list_merge_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored day list merged with the next row's, duplicates kept."""
+    from streamland.functions.lists import merge_lists_all
+
+    p = _adjacent_day_lists(spark, tables_dir)
+    return p.select("rowkey", "s1", "s2", merge_lists_all(F.col("s1"), F.col("s2")).alias("merged"))
+
+
+def set_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's day set rebuilt from the add/remove change log."""
+    from streamland.operators.sets import set_from_changes as _set_from_changes
+    from streamland.sources.topics import read_table
+
+    return _set_from_changes(read_table(spark, tables_dir, "active_day_ops"))
