@@ -57,11 +57,25 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Tail a folder of topic-dump files as a stream with the topic schema."""
+    """Read topic-dump files as a stream with the topic schema.
+
+    ``path`` may be a folder (new files are picked up as they land) or a
+    single file, which the file source accepts only as a glob.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))
+
+
+def _stream_path(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        # A glob matching exactly this file.
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
