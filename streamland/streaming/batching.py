@@ -45,6 +45,7 @@ def batch_stream(
     keys: Sequence[str] = (),
     counted: str | None = None,
     time_col: str = "msg_time",
+    flush_after_ms: int | None = None,
 ) -> DataFrame:
     """Cut a stream into batches of at most ``n`` rows per window (and keys).
 
@@ -54,6 +55,11 @@ def batch_stream(
     through without being counted). Output mode is append. Pass
     ``watermark=None`` when the input already carries a watermark on
     ``time_col``.
+
+    With ``flush_after_ms`` the remainder is flushed on a wall-clock timer
+    instead: once no row has reached a window for that long, its partial
+    batch is emitted; the window's counter is kept until the watermark
+    passes its end, so later rows continue the numbering.
     """
     width_ms = window_seconds * 1000
     ms = F.unix_millis(F.col(time_col))
@@ -81,6 +87,9 @@ def batch_stream(
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         window_ms = int(key[-1])
         end_ms = window_ms + width_ms
+        if flush_after_ms is not None:
+            yield from _step_on_timer(frames, state, end_ms, n, order, flush_after_ms)
+            return
         if state.hasTimedOut:
             emitted, blob = state.get
             state.remove()
@@ -119,8 +128,11 @@ def batch_stream(
         state.update((int(emitted), pickle.dumps(rest.reset_index(drop=True))))
         state.setTimeoutTimestamp(int(end_ms))
 
+    timeout = GroupStateTimeout.EventTimeTimeout
+    if flush_after_ms is not None:
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
     out = staged.groupBy(*keys, "_window_ms").applyInPandasWithState(
-        step, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        step, out_schema, _STATE, "append", timeout
     )
     return out.withColumn("window_start", F.timestamp_millis(F.col("_window_ms"))).drop(
         "_ms", "_window_ms", "_counted"
@@ -142,3 +154,43 @@ def _mark(rows: pd.DataFrame, kind: str) -> pd.DataFrame:
     out["seq_in_window"] = pd.array([None] * len(out), dtype="Int32")
     out["kind"] = kind
     return out
+
+
+def _step_on_timer(frames, state, end_ms: int, n: int, order: list, flush_after_ms: int):
+    """Batching step when partial batches flush on a processing-time timer."""
+    watermark_ms = state.getCurrentWatermarkMs()
+    closed = watermark_ms > 0 and end_ms <= watermark_ms
+    if state.hasTimedOut:
+        emitted, blob = state.get
+        pending = pickle.loads(blob)
+        if len(pending):
+            yield _emit(pending, emitted, n, "batched")
+            emitted += len(pending)
+        if closed:
+            state.remove()
+            return
+        state.update((int(emitted), pickle.dumps(pending.iloc[0:0])))
+        state.setTimeoutDuration(flush_after_ms)
+        return
+    rows = pd.concat(list(frames), ignore_index=True)
+    passed = rows[~rows["_counted"].astype(bool)]
+    if len(passed):
+        yield _mark(passed, "passed")
+    rows = rows[rows["_counted"].astype(bool)]
+    if not state.exists:
+        if closed:
+            if len(rows):
+                yield _mark(rows, "late")
+            return
+        emitted, pending = 0, rows.iloc[0:0]
+    else:
+        emitted, blob = state.get
+        pending = pickle.loads(blob)
+    todo = pd.concat([pending, rows], ignore_index=True).sort_values(order, kind="stable")
+    todo = todo.reset_index(drop=True)
+    full = (len(todo) // n) * n
+    if full:
+        yield _emit(todo.iloc[:full], emitted, n, "batched")
+    emitted += full
+    state.update((int(emitted), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
+    state.setTimeoutDuration(flush_after_ms)
