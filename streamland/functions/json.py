@@ -8,9 +8,11 @@ code generation; no Python is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from streamland.session import prepare
+
 # JSON white space: space, tab, line feed, carriage return.
 _WS = " \t\n\r"
 
@@ -29,6 +31,11 @@ def json_object(text: Column) -> Column:
     checks reject text that merely starts with an object and carries more
     after it.
     """
+    # Repeated keys must resolve to their last value; the parser reads that
+    # choice from the session when the plan is built.
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        prepare(session)
     t = trim_ws(text)
     return F.when(
         t.startswith("{") & t.endswith("}"), F.try_parse_json(t)
