@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamland.operators.persons import decode_persons, landed
 from streamland.sinks.partitions import mark_committed, register_partitions
-from streamland.sources.topics import MESSAGE_KEY, starting_at
+from streamland.sources.topics import starting_at
 from streamland.streaming.writes import overwrite_batch
 
 LANDED = ("part_no", "msg_offset", "id", "name", "age", "statdate")
@@ -38,12 +38,13 @@ def start_lander_stream(
     checkpoint: str,
     start: str | None = None,
     trigger: dict | None = None,
-    watermark: str = "1 hour",
     drop_first: bool = False,
 ) -> StreamingQuery:
     """Start the lander: every 20 s by default, land the batch's rows and commit them.
 
-    Rows go to their own day partition however late they arrive. Each
+    Rows go to their own day partition however late they arrive: nothing
+    is dropped for lateness. Copies inside a batch collapse; copies in
+    different batches collapse when read with ``read_landed``. Each
     micro-batch writes under its batch id (replays replace their own files),
     then registers the new partitions in the catalog and writes a
     ``_SUCCESS`` marker in every day folder it touched. ``start`` (UTC
@@ -53,10 +54,9 @@ def start_lander_stream(
 
     name = create_stream_table(spark, database, table, location, drop_first)
     src = messages if start is None else starting_at(messages, utc_timestamp(start))
-    unique = src.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_persons(batch).persist()
+        decoded = decode_persons(batch.distinct()).persist()
         try:
             rows = landed(decoded).select(*LANDED)
             overwrite_batch(rows, location, batch_id, ("statdate",))
@@ -71,5 +71,10 @@ def start_lander_stream(
         finally:
             decoded.unpersist()
 
-    writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "20 seconds"})).start()
+
+
+def read_landed(spark: SparkSession, table: str) -> DataFrame:
+    """The landed table, one row per source position."""
+    return spark.table(table).select(*LANDED).distinct()

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamland.operators.subscribers import SUBSCRIBER_COLUMNS, parse_subscribers
 from streamland.sinks.jdbc import jdbc_append
-from streamland.sources.topics import MESSAGE_KEY
 from streamland.streaming.writes import overwrite_batch
 
 
@@ -20,7 +19,6 @@ def start_loader_stream(
     checkpoint: str,
     tap_path: str | None = None,
     trigger: dict | None = None,
-    watermark: str = "1 hour",
     jdbc_url: str | None = None,
     jdbc_table: str = "brtl_pd_rtl",
     jdbc_properties: dict[str, str] | None = None,
@@ -30,14 +28,16 @@ def start_loader_stream(
     Each micro-batch is read once and used twice: the raw lines go to the
     tap (a second consumer of the same batch) and the typed rows to the
     table. Rows keep their source position and are written under their
-    batch id, so a replayed batch replaces its own rows. With ``jdbc_url``
-    the accepted rows are also appended to ``jdbc_table`` (at-least-once: a
-    relational target needs a unique key on the position to be exact).
+    batch id, so a replayed batch replaces its own rows. No row is dropped
+    for arriving late. Copies of a message inside a batch collapse here;
+    copies in different batches (overlapping dumps) collapse when the table
+    is read with ``read_loaded``. With ``jdbc_url`` the accepted rows are
+    also appended to ``jdbc_table`` (at-least-once: a relational target
+    needs a unique key on the position to be exact).
     """
-    unique = lines.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.distinct().persist()
         try:
             if tap_path is not None:
                 overwrite_batch(batch.select("topic", "part_no", "msg_offset", "value"), tap_path, batch_id)
@@ -54,5 +54,10 @@ def start_loader_stream(
         finally:
             batch.unpersist()
 
-    writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """The loaded table, one row per source position."""
+    return spark.read.parquet(table_path).drop("batch_id").distinct()
