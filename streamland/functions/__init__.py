@@ -4,9 +4,13 @@ from streamland.functions.json import (
     field_is_null,
     field_variant,
     int_field,
+    int_value,
+    is_json_null,
     json_object,
     json_value_text,
+    object_fields,
     string_field,
+    string_value,
     trim_ws,
 )
 from streamland.functions.lists import (

@@ -8,6 +8,8 @@ code generation; no Python is involved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,50 @@ def json_object(text: Column) -> Column:
     ).otherwise(F.lit(None).cast("variant"))
 
 
+_CORRUPT = "_corrupt_text"
+
+
+def object_fields(text: Column, names: Sequence[str]) -> Column:
+    """STRUCT of the top-level keys ``names`` as VARIANT values, or null.
+
+    Null unless the trimmed text is one JSON object. One streaming pass
+    reads only the requested keys, each into its own small VARIANT, which
+    keeps JSON types (a string ``"7"`` and a number ``7`` stay different)
+    and every digit of numbers. A missing key gives SQL null; a key holding
+    JSON null gives a VARIANT null. Of repeated keys the last wins.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        prepare(session)
+    t = trim_ws(text)
+    ddl = ", ".join(f"`{n}` variant" for n in names) + f", `{_CORRUPT}` string"
+    parsed = F.from_json(t, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    ok = t.startswith("{") & t.endswith("}") & parsed[_CORRUPT].isNull()
+    return F.when(ok, F.struct(*[parsed[n].alias(n) for n in names]))
+
+
+def string_value(x: Column) -> Column:
+    """The string held by VARIANT ``x``; null when it holds anything else."""
+    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+
+def int_value(x: Column, sql_type: str = "bigint") -> Column:
+    """Integer held by VARIANT ``x``: a JSON integer or a string of signed digits.
+
+    Fractions, exponents, booleans and values outside the type give null.
+    """
+    kind = F.schema_of_variant(x)
+    s = F.try_variant_get(x, "$", "string")
+    return F.when(kind.isin(*_INTEGER_SCHEMAS), F.try_variant_get(x, "$", sql_type)).when(
+        (kind == "STRING") & s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast(sql_type)
+    )
+
+
+def is_json_null(x: Column) -> Column:
+    """True when VARIANT ``x`` holds JSON null (false when ``x`` is SQL null)."""
+    return F.coalesce(F.is_variant_null(x), F.lit(False))
+
+
 def field_variant(v: Column, name: str) -> Column:
     """The VARIANT value of top-level key ``name``; SQL null when missing."""
     return F.variant_get(v, _path(name), "variant")

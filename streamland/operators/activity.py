@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamland.functions.json import int_field, json_object, string_field
+from streamland.functions.json import int_value, object_fields, string_value
 from streamland.functions.times import utc_day_of_millis
+from streamland.operators.barrier import computed_once
 
 ATTRIBUTES = ("pkg", "channel", "bdModel")
 ACTIVITY_COLUMNS = (
@@ -42,23 +43,27 @@ def decode_activity(raw: DataFrame, source: int = 0) -> DataFrame:
         "msg_offset",
         "msg_time",
         F.col("value").isNull().alias("_null"),
-        json_object(F.col("value")).alias("_v"),
+        object_fields(F.col("value"), ("uuid", *ATTRIBUTES, "rectime")).alias("_j"),
     )
-    v = F.col("_v")
-    return parsed.select(
+    j = F.col("_j")
+    typed = parsed.select(
         "source",
         "topic",
         "part_no",
         "msg_offset",
         "msg_time",
-        string_field(v, "uuid").alias("uuid"),
-        *[string_field(v, a).alias(a) for a in ATTRIBUTES],
-        int_field(v, "rectime", "bigint").alias("rectime"),
+        "_null",
+        j.isNull().alias("_malformed"),
+        string_value(j["uuid"]).alias("uuid"),
+        *[string_value(j[a]).alias(a) for a in ATTRIBUTES],
+        int_value(j["rectime"], "bigint").alias("rectime"),
+    )
+    status = (
         F.when(F.col("_null"), "null value")
-        .when(v.isNull(), "malformed")
-        .when(string_field(v, "uuid").isNull(), "no uuid")
-        .alias("status"),
+        .when(F.col("_malformed"), "malformed")
+        .when(F.col("uuid").isNull(), "no uuid")
     )
+    return computed_once(typed.withColumn("status", status).drop("_null", "_malformed"))
 
 
 def usable(decoded: DataFrame) -> DataFrame:

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamland.functions.json import (
-    field_variant,
+    is_json_null,
     json_object,
     json_value_text,
-    string_field,
+    object_fields,
+    string_value,
 )
 from streamland.functions.times import epoch_millis
+from streamland.operators.barrier import computed_once
 
 REQUIRED_KEYS = ("project", "table", "data")
 NAME_PATTERN = r"^[a-z0-9_]+\z"
@@ -44,11 +46,6 @@ ENVELOPE_COLUMNS = (
 )
 
 
-def _has_key(v: Column, name: str) -> Column:
-    # A present key with a JSON null value is a non-null VARIANT null.
-    return field_variant(v, name).isNotNull()
-
-
 def _payload_object(d: Column) -> Column:
     """VARIANT object of ``data``: itself, or the object a string holds."""
     kind = F.schema_of_variant(d)
@@ -70,10 +67,10 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select(
         *[c for c in ("topic", "part_no", "msg_offset", "msg_time", "value")],
-        json_object(F.col("value")).alias("_v"),
+        object_fields(F.col("value"), REQUIRED_KEYS).alias("_j"),
     )
-    v = F.col("_v")
-    passes = v.isNotNull() & _has_key(v, "project") & _has_key(v, "table") & _has_key(v, "data")
+    j = F.col("_j")
+    passes = j.isNotNull() & j["project"].isNotNull() & j["table"].isNotNull() & j["data"].isNotNull()
     step = parsed.select(
         "topic",
         "part_no",
@@ -81,12 +78,12 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
         "msg_time",
         "value",
         F.coalesce(passes, F.lit(False)).alias("passes"),
-        v.isNull().alias("_malformed"),
-        string_field(v, "project").alias("project"),
-        string_field(v, "table").alias("table_name"),
-        F.is_variant_null(field_variant(v, "project")).alias("_project_null"),
-        F.is_variant_null(field_variant(v, "table")).alias("_table_null"),
-        field_variant(v, "data").alias("_d"),
+        j.isNull().alias("_malformed"),
+        string_value(j["project"]).alias("project"),
+        string_value(j["table"]).alias("table_name"),
+        is_json_null(j["project"]).alias("_project_null"),
+        is_json_null(j["table"]).alias("_table_null"),
+        j["data"].alias("_d"),
     )
     d = F.col("_d")
     step = step.select(
@@ -129,7 +126,7 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
         "_project_null",
         "_table_null",
     )
-    return out.withColumn("reason", reason).drop("_m", "_malformed", "_project_null", "_table_null")
+    return computed_once(out.withColumn("reason", reason).drop("_m", "_malformed", "_project_null", "_table_null"))
 
 
 def routable(decoded: DataFrame) -> DataFrame:

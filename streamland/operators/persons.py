@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamland.functions.json import int_field, json_object, string_field
+from streamland.functions.json import int_value, object_fields, string_value
 from streamland.functions.times import statdate_day
+from streamland.operators.barrier import computed_once
 
 
 def decode_persons(messages: DataFrame) -> DataFrame:
@@ -20,17 +21,19 @@ def decode_persons(messages: DataFrame) -> DataFrame:
     ``reason`` is 'null value', 'malformed' (not a JSON object) or null for
     a landed message.
     """
-    step = messages.select("*", json_object(F.col("value")).alias("_v"))
-    v = F.col("_v")
+    step = messages.select(
+        "*", object_fields(F.col("value"), ("id", "name", "age", "statdate")).alias("_j")
+    )
+    j = F.col("_j")
     step = step.select(
         *messages.columns,
-        int_field(v, "id", "int").alias("id"),
-        string_field(v, "name").alias("name"),
-        int_field(v, "age", "int").alias("age"),
-        string_field(v, "statdate").alias("statdate_text"),
-        F.when(F.col("value").isNull(), "null value").when(v.isNull(), "malformed").alias("reason"),
+        int_value(j["id"], "int").alias("id"),
+        string_value(j["name"]).alias("name"),
+        int_value(j["age"], "int").alias("age"),
+        string_value(j["statdate"]).alias("statdate_text"),
+        F.when(F.col("value").isNull(), "null value").when(j.isNull(), "malformed").alias("reason"),
     )
-    return step.withColumn("statdate", statdate_day(F.col("statdate_text")))
+    return computed_once(step.withColumn("statdate", statdate_day(F.col("statdate_text"))))
 
 
 def landed(decoded: DataFrame) -> DataFrame:

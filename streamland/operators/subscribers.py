@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamland.functions.lists import split_keep_inner
 from streamland.functions.numbers import parse_java_double, parse_java_int
+from streamland.operators.barrier import computed_once
 
 SUBSCRIBER_COLUMNS = ("name", "age", "sex", "tel", "networktime", "receive", "city")
 REJECT_REASONS = ("null value", "too few fields", "bad age", "bad networktime", "bad receive")
@@ -55,9 +56,11 @@ def parse_subscribers(messages: DataFrame) -> DataFrame:
         "city": F.get(f, 6),
     }
     keep = [c for c in messages.columns]
-    return step.select(
-        *keep,
-        "accepted",
-        *[F.when(ok, e).alias(c) for c, e in typed.items()],
-        "reason",
+    return computed_once(
+        step.select(
+            *keep,
+            "accepted",
+            *[F.when(ok, e).alias(c) for c, e in typed.items()],
+            "reason",
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamland.operators.activity import activity_from_topics, decode_activity
 from streamland.session import prepare
 from streamland.sources.profiles import flatten_profiles
-from streamland.sources.topics import read_table, read_topic_dump, table_path
+from streamland.sources.topics import read_table, read_topic_dump, spread_small_input, table_path
 
 MAIN_ACTIVITY = "user_activity"
 MIRROR_ACTIVITY = "user_daily_activity"
@@ -18,7 +18,7 @@ ACTIVITY_TABLES = (MAIN_ACTIVITY, MIRROR_ACTIVITY)
 def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A topic dump of the folder, with the explicit topic schema."""
     prepare(spark)
-    return read_topic_dump(spark, table_path(tables_dir, name))
+    return spread_small_input(read_topic_dump(spark, table_path(tables_dir, name)))
 
 
 def activity(spark: SparkSession, tables_dir: str) -> DataFrame:

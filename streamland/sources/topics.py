@@ -78,6 +78,21 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def spread_small_input(df: DataFrame, keys: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
+    """Hash-partition an input that arrives in fewer partitions than there are cores.
+
+    A small dump stored as one row group is read by one task, which then
+    decodes every message alone. Below the cluster's parallelism the rows
+    are spread by message key; a large input, already read by many tasks,
+    passes through untouched. Spreading by the message key also means a
+    later ``distinct`` of messages needs no further shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message.
 
