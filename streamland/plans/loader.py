@@ -94,3 +94,27 @@ def load_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/rejects",
         table_path=f"{root}/{TARGET_TABLE}",
     )
+
+
+def subscriber_field_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition and UTC day: lines failing each typed field.
+
+    Unlike the reject list, which keeps the first reason, each field is
+    judged on its own among lines with at least seven fields, so one line
+    with a bad age and a bad receive counts under both.
+    """
+    from streamland.functions.lists import split_keep_inner
+    from streamland.functions.numbers import parse_java_double, parse_java_int
+    from streamland.functions.times import utc_date
+
+    msgs = distinct_messages(inputs.topic(spark, tables_dir, SUBSCRIBER_TOPIC))
+    f = split_keep_inner(F.col("value"))
+    full = F.size(f) >= 7
+    return msgs.groupBy("topic", "part_no", utc_date(F.col("msg_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(F.col("value").isNotNull() & ~full).alias("short_lines"),
+        F.count_if(full & parse_java_int(F.get(f, 1)).isNull()).alias("bad_age"),
+        F.count_if(full & parse_java_double(F.get(f, 4)).isNull()).alias("bad_networktime"),
+        F.count_if(full & parse_java_double(F.get(f, 5)).isNull()).alias("bad_receive"),
+    )

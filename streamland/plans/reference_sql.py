@@ -280,6 +280,39 @@ SELECT statdate, count(*) AS rows, min(msg_time) AS first_msg_time, max(msg_time
 FROM landed GROUP BY statdate
 """
 
+SUBSCRIBER_FIELD_FAILURES_SQL = "WITH " + _SUBSCRIBERS + r"""
+SELECT topic, part_no, CAST(msg_time AS DATE) AS day, count(*) AS lines,
+  count(*) FILTER (WHERE value IS NULL) AS null_values,
+  count(*) FILTER (WHERE value IS NOT NULL AND len(fs) < 7) AS short_lines,
+  count(*) FILTER (WHERE len(fs) >= 7 AND age_v IS NULL) AS bad_age,
+  count(*) FILTER (WHERE len(fs) >= 7 AND nt_v IS NULL) AS bad_networktime,
+  count(*) FILTER (WHERE len(fs) >= 7 AND rc_v IS NULL) AS bad_receive
+FROM typed GROUP BY ALL
+"""
+
+DESTINATION_NAME_COLLISIONS_SQL = r"""
+WITH env AS (
+  SELECT DISTINCT topic, part_no, msg_offset, value FROM router_messages
+), obj AS (
+  SELECT CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM env)
+), names AS (
+  SELECT json_extract_string(j, '$.project') AS project, json_extract_string(j, '$.table') AS table_name,
+         1 AS env, false AS known
+  FROM obj
+  WHERE json_exists(j, '$.project') AND json_exists(j, '$.table') AND json_exists(j, '$.data')
+    AND json_type(j, '$.project') = 'VARCHAR' AND json_type(j, '$.table') = 'VARCHAR'
+  UNION ALL
+  SELECT namespace, table_name, 0, true FROM known_tables
+), per_name AS (
+  SELECT project, table_name, sum(env) AS envelopes, bool_or(known) AS known FROM names GROUP BY ALL
+)
+SELECT lower(project) AS folded_project, lower(table_name) AS folded_table,
+  CAST(count(*) AS INTEGER) AS spellings, list_sort(list(project || ':' || table_name)) AS names,
+  sum(envelopes) AS envelopes, bool_or(known) AS known
+FROM per_name GROUP BY ALL HAVING count(*) > 1
+"""
+
 ALL: dict[str, str] = {
     "activity_decode": ACTIVITY_DECODE_SQL,
     "activity_rejects": ACTIVITY_REJECTS_SQL,
@@ -300,4 +333,6 @@ ALL: dict[str, str] = {
     "subscriber_rejects": SUBSCRIBER_REJECTS_SQL,
     "person_decode": PERSON_DECODE_SQL,
     "landed_partition_commits": LANDED_PARTITION_COMMITS_SQL,
+    "subscriber_field_failures": SUBSCRIBER_FIELD_FAILURES_SQL,
+    "destination_name_collisions": DESTINATION_NAME_COLLISIONS_SQL,
 }

@@ -251,3 +251,32 @@ def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/rejects",
         known=read_table(spark, tables_dir, "known_tables"),
     )
+
+
+def destination_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination names that become one name once case is folded.
+
+    Spark's catalog folds identifier case while the wide-column store kept
+    ``Shop`` and ``shop`` apart, so such pairs must be resolved before any
+    table is created. Names come from passing envelopes whose project and
+    table are strings, and from the catalog listing.
+    """
+    e = envelopes(spark, tables_dir).where(
+        "passes AND project IS NOT NULL AND table_name IS NOT NULL"
+    ).select("project", "table_name", F.lit(1).alias("_env"), F.lit(False).alias("_known"))
+    known = read_table(spark, tables_dir, "known_tables").select(
+        F.col("namespace").alias("project"), "table_name", F.lit(0).alias("_env"), F.lit(True).alias("_known")
+    )
+    names = e.unionByName(known)
+    per_name = names.groupBy("project", "table_name").agg(
+        F.sum("_env").cast("bigint").alias("envelopes"), F.max("_known").alias("known")
+    )
+    folded = per_name.groupBy(
+        F.lower("project").alias("folded_project"), F.lower("table_name").alias("folded_table")
+    ).agg(
+        F.count(F.lit(1)).cast("int").alias("spellings"),
+        F.array_sort(F.collect_list(destination_key())).alias("names"),
+        F.sum("envelopes").alias("envelopes"),
+        F.max("known").alias("known"),
+    )
+    return folded.where(F.col("spellings") > 1)

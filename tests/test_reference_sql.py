@@ -27,6 +27,8 @@ JOBS = {
     "subscriber_rejects": loader.subscriber_rejects,
     "person_decode": lander.person_decode,
     "landed_partition_commits": lander.landed_partition_commits,
+    "subscriber_field_failures": loader.subscriber_field_failures,
+    "destination_name_collisions": router.destination_name_collisions,
 }
 
 
