@@ -46,11 +46,12 @@ def count_batches(
 
 def batch_summary(batched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per batch: rows and the position of its first row."""
-    first = F.min(F.struct("seq_in_window", "part_no", "msg_offset"))
+    # min_by over numbers keeps fixed-width buffers, so this plans as a hash
+    # aggregate rather than a sort of every row.
     return batched.groupBy(*keys, "window_start", "batch_no").agg(
         F.count(F.lit(1)).cast("int").alias("rows"),
-        first["part_no"].alias("first_part_no"),
-        first["msg_offset"].alias("first_msg_offset"),
+        F.min_by("part_no", "seq_in_window").alias("first_part_no"),
+        F.min_by("msg_offset", "seq_in_window").alias("first_msg_offset"),
     )
 
 

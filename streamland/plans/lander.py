@@ -45,10 +45,12 @@ def person_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_partition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each statdate text seen, the day partition it lands in, and how often."""
+    from streamland.functions.times import statdate_day
+
     p = landed(persons(spark, tables_dir))
-    return p.groupBy("statdate_text").agg(
-        F.first("statdate").alias("day"), F.count(F.lit(1)).alias("messages")
-    ).select("statdate_text", "day", "messages")
+    counts = p.groupBy("statdate_text").agg(F.count(F.lit(1)).alias("messages"))
+    # The day is a function of the text, so it is derived once per text.
+    return counts.select("statdate_text", statdate_day(F.col("statdate_text")).alias("day"), "messages")
 
 
 PERSONS_START = "2024-03-15 00:00:00"
