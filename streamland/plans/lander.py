@@ -113,15 +113,22 @@ def run_lander(
     location: str,
     rejects_path: str,
     drop_first: bool = False,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Lander entry point: land person events in ``database.table`` partitioned by day.
 
+    ``catalog`` selects the catalog the table lives in (for example a Hive
+    catalog of a session built with ``enableHiveSupport()``); by default the
+    session's current catalog is used.
+
     Creates the table (Parquet, partitioned by ``statdate``; dropped first
     only when asked), appends the landed rows, registers every written
     partition in the catalog and writes a ``_SUCCESS`` marker in each.
     Rejected messages go to ``rejects_path`` with the reason. Returns the
     table as read from the catalog.
     """
+    if catalog is not None:
+        spark.catalog.setCurrentCatalog(catalog)
     decoded = decode_persons(distinct_messages(messages)).persist()
     try:
         decoded.where(F.col("reason").isNotNull()).select(
