@@ -107,3 +107,36 @@ def test_lander_commits_each_partition_and_resumes(spark, sf0001, tmp_dir):
     assert {d if d is not None else "__HIVE_DEFAULT_PARTITION__" for d in days} == marked
     parts = {r[0].split("/")[0] for r in spark.sql("SHOW PARTITIONS stream_land_test.persons").collect()}
     assert parts == {f"statdate={d}" for d in marked}
+
+
+def test_profile_stream_resumes_with_the_baseline_fixed_at_start(spark, sf0001, tmp_dir):
+    from streamland.plans.inputs import stored_profiles
+    from streamland.sources.profiles import PROFILE_SCHEMA
+    from streamland.streaming.profiles import compact_profiles, current_profiles, start_profile_stream
+
+    main_dir, mirror_dir, root = f"{tmp_dir}/main", f"{tmp_dir}/mirror", f"{tmp_dir}/state"
+    main = read_topic_dump(spark, table_path(sf0001, "user_activity"))
+    mirror = read_topic_dump(spark, table_path(sf0001, "user_daily_activity"))
+    cut = F.lit("2024-03-15").cast("timestamp")
+    main.where(F.col("msg_time") < cut).write.parquet(main_dir)
+    mirror.where(F.col("msg_time") < cut).write.parquet(mirror_dir)
+    stored = stored_profiles(spark, sf0001)
+
+    def run(stored_now):
+        q = start_profile_stream(
+            spark, read_topic_stream(spark, main_dir), read_topic_stream(spark, mirror_dir), stored_now, root,
+            trigger={"availableNow": True}, rocksdb=False,
+        )
+        q.awaitTermination()
+
+    run(stored)
+    main.where(F.col("msg_time") >= cut).write.mode("append").parquet(main_dir)
+    mirror.where(F.col("msg_time") >= cut).write.mode("append").parquet(mirror_dir)
+    # A restart sees a changed stored table, but the baseline copied when
+    # the checkpoint was created stays in force.
+    run(spark.createDataFrame([], PROFILE_SCHEMA))
+    assert _same(current_profiles(spark, root), profiler.build_user_profiles(spark, sf0001))
+    compacted = compact_profiles(spark, root, f"{tmp_dir}/compacted")
+    from streamland.sinks.keyed import read_profile_table
+
+    assert _same(read_profile_table(spark, compacted), profiler.build_user_profiles(spark, sf0001))
