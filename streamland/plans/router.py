@@ -242,7 +242,14 @@ def run_router(
 
 
 def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route the topic dump into per-destination cell tables and read the cells back."""
+    """Route the topic dump into per-destination cell tables and read the cells back.
+
+    Destinations missing from the catalog listing are created as tables in
+    databases named ``routed_<run>_<project>``, so each run's catalog
+    entries stay apart.
+    """
+    import uuid as _uuid
+
     root = scratch_path(spark, "router")
     return run_router(
         spark,
@@ -250,6 +257,7 @@ def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/cells",
         f"{root}/rejects",
         known=read_table(spark, tables_dir, "known_tables"),
+        database_prefix=f"routed_{_uuid.uuid4().hex[:8]}_",
     )
 
 

@@ -56,3 +56,25 @@ def test_passing_keeps_null_values(spark):
     df = topic_df(spark, topic_rows(['{"project":null,"table":null,"data":null}', '{"Project":1}']))
     got = [r["passes"] for r in decode_envelopes(df).orderBy("msg_offset").collect()]
     assert got == [True, False]
+
+
+def test_router_creates_only_valid_missing_destinations(spark, tmp_dir):
+    from streamland.plans.router import run_router
+
+    prepare(spark)
+    # Made-up envelopes: one new destination, one already listed, one rejected name.
+    df = topic_df(spark, topic_rows([
+        '{"project":"newns","table":"t1","data":{"a":1}}',
+        '{"project":"shop","table":"page_view","data":{"a":2}}',
+        '{"project":"Bad;ns","table":"t","data":{"a":3}}',
+        '{"project":"shop","table":"fresh","data":{"a":4}}',
+    ]))
+    known = spark.createDataFrame([("shop", "page_view")], "namespace string, table_name string")
+    cells = run_router(spark, df, f"{tmp_dir}/cells", f"{tmp_dir}/rejects", known, database_prefix="rt_")
+    assert cells.count() == 3
+    dbs = {d.name for d in spark.catalog.listDatabases()}
+    assert {"rt_newns", "rt_shop"} <= dbs and not any("bad" in d for d in dbs)
+    assert {t.name for t in spark.catalog.listTables("rt_shop")} == {"fresh"}
+    assert spark.table("rt_newns.t1").count() == 1
+    rejects = spark.read.parquet(f"{tmp_dir}/rejects")
+    assert [r.reason for r in rejects.collect()] == ["invalid name"]
