@@ -7,7 +7,7 @@ import uuid as _uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamland.functions.times import partition_time, utc_date, utc_timestamp, day_number
+from streamland.functions.times import day_number, partition_time, statdate_day, utc_date, utc_timestamp
 from streamland.operators.persons import decode_persons, landed
 from streamland.plans import inputs
 from streamland.session import scratch_path
@@ -45,8 +45,6 @@ def person_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_partition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each statdate text seen, the day partition it lands in, and how often."""
-    from streamland.functions.times import statdate_day
-
     p = landed(persons(spark, tables_dir))
     counts = p.groupBy("statdate_text").agg(F.count(F.lit(1)).alias("messages"))
     # The day is a function of the text, so it is derived once per text.

@@ -8,30 +8,43 @@ else the first event time, and the union of active days. Arrival order is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamland.functions.lists import join_set, list_members
-from streamland.functions.times import epoch_millis, utc_date, utc_hour, utc_timestamp
+from streamland.functions.lists import join_set, list_members, merge_lists_all, merge_lists_distinct
+from streamland.functions.times import (
+    epoch_millis,
+    utc_date,
+    utc_day_of_millis,
+    utc_hour,
+    utc_timestamp,
+)
 from streamland.operators.activity import (
-    ATTRIBUTES,
     ACTIVITY_COLUMNS,
+    ATTRIBUTES,
+    activity_from_topics,
+    arrival_order,
+    decode_activity,
     distinct_activity,
+    latest_non_null,
     with_event_day,
 )
+from streamland.operators.ordering import with_next
 from streamland.operators.profiles import (
-    PROFILE_COLUMNS,
     aggregate_activity,
     daily_changes,
     merge_profiles,
-    profile_aggregate as _profile_aggregate,
     replay_daily,
     upserted_profiles,
 )
+from streamland.operators.profiles import profile_aggregate as _profile_aggregate
 from streamland.operators.sets import rollup_partial_sets
+from streamland.operators.sets import set_from_changes as _set_from_changes
 from streamland.plans import inputs
-from streamland.sinks.keyed import write_profile_table, read_profile_table
 from streamland.session import scratch_path
+from streamland.sinks.keyed import read_profile_table, write_profile_table
+from streamland.sources.profiles import flatten_profiles
+from streamland.sources.topics import read_table
 
 _DIGITS = r"^[0-9]+\z"
 
@@ -41,8 +54,6 @@ _DIGITS = r"^[0-9]+\z"
 
 def activity_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every distinct JSON-object message of the main activity topic."""
-    from streamland.operators.activity import decode_activity
-
     d = decode_activity(inputs.topic(spark, tables_dir, inputs.MAIN_ACTIVITY), 0)
     d = d.where(F.col("status").isNull() | (F.col("status") == "no uuid"))
     cols = ["topic", "part_no", "msg_offset", "msg_time", "uuid", *ATTRIBUTES, "rectime"]
@@ -72,8 +83,6 @@ def profile_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uuid: last non-null pkg, channel and bdModel, each on its own."""
-    from streamland.operators.activity import arrival_order, latest_non_null
-
     order = arrival_order()
     return inputs.activity(spark, tables_dir).groupBy("uuid").agg(
         *[latest_non_null(a, order).alias(a) for a in ATTRIBUTES]
@@ -149,9 +158,6 @@ def run_profiler(
     version is never overwritten while it may still be read. Messages
     without a uuid are rejected; days are UTC.
     """
-    from streamland.operators.activity import activity_from_topics
-    from streamland.sources.profiles import flatten_profiles
-
     agg = aggregate_activity(activity_from_topics(main, mirror))
     table = upserted_profiles(agg, flatten_profiles(stored))
     write_profile_table(table, output_path)
@@ -249,8 +255,6 @@ def channel_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _register_day(col: str = "registerTime"):
     ms = F.when(F.col(col).rlike(_DIGITS), F.col(col).try_cast("bigint"))
-    from streamland.functions.times import utc_day_of_millis
-
     return utc_day_of_millis(ms).cast("date")
 
 
@@ -341,8 +345,6 @@ def top_active_devices(spark: SparkSession, tables_dir: str, k: int = TOP_DEVICE
     per_user = a.groupBy("uuid").agg(F.count(F.lit(1)).alias("messages"))
     total = per_user.agg(F.sum("messages")).scalar()
     top = per_user.orderBy(F.col("messages").desc(), F.col("uuid").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("messages").desc(), F.col("uuid").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
@@ -374,8 +376,6 @@ def uuid_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _adjacent_day_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows in rowkey order, each paired with the next row's day list."""
-    from streamland.operators.ordering import with_next
-
     s = inputs.stored_profiles(spark, tables_dir).select(
         "rowkey", F.col("f1.activeDates").alias("s1")
     )
@@ -384,23 +384,16 @@ def _adjacent_day_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def list_merge_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted set union of each stored day list with the next row's."""
-    from streamland.functions.lists import merge_lists_distinct
-
     p = _adjacent_day_lists(spark, tables_dir)
     return p.select("rowkey", "s1", "s2", merge_lists_distinct(F.col("s1"), F.col("s2")).alias("merged"))
 
 
 def list_merge_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored day list merged with the next row's, duplicates kept."""
-    from streamland.functions.lists import merge_lists_all
-
     p = _adjacent_day_lists(spark, tables_dir)
     return p.select("rowkey", "s1", "s2", merge_lists_all(F.col("s1"), F.col("s2")).alias("merged"))
 
 
 def set_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's day set rebuilt from the add/remove change log."""
-    from streamland.operators.sets import set_from_changes as _set_from_changes
-    from streamland.sources.topics import read_table
-
     return _set_from_changes(read_table(spark, tables_dir, "active_day_ops"))

@@ -6,6 +6,8 @@ msg_offset). Exact copies of a message count once.
 
 from __future__ import annotations
 
+import uuid as _uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from streamland.operators.batching import (
     batch_summary,
     collect_batches,
     count_batches as _count_batches,
-    tumbling_window_start,
 )
 from streamland.operators.envelopes import (
     NAME_PATTERN,
+    cell_rowkey,
     decode_envelopes,
     destination_key,
     payload_cells as _payload_cells,
@@ -100,8 +102,6 @@ def cells_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_row_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each destination row as one map from qualifier to value."""
-    from streamland.operators.envelopes import cell_rowkey
-
     r = _routable(spark, tables_dir)
     return r.select("project", "table_name", cell_rowkey().alias("rowkey"), "cells")
 
@@ -248,8 +248,6 @@ def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     databases named ``routed_<run>_<project>``, so each run's catalog
     entries stay apart.
     """
-    import uuid as _uuid
-
     root = scratch_path(spark, "router")
     return run_router(
         spark,

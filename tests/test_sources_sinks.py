@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from streamland.sinks.keyed import latest_per_key, upsert
 from streamland.sinks.partitions import (
     committed_partitions,
