@@ -126,7 +126,7 @@ env AS (
   ) WHERE t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT'
     AND json_exists(t, '$.project') AND json_exists(t, '$.table') AND json_exists(t, '$.data')
 ), windowed AS (
-  SELECT *, time_bucket(INTERVAL 10 SECOND, msg_time::TIMESTAMP, TIMESTAMP '1970-01-01') AS window_start
+  SELECT *, time_bucket(INTERVAL 10 SECOND, timezone('UTC', msg_time), TIMESTAMP '1970-01-01') AS window_start
   FROM passing
 ), ranked AS (
   SELECT *, (row_number() OVER (PARTITION BY window_start ORDER BY msg_time, part_no, msg_offset) - 1) AS rn
@@ -281,7 +281,7 @@ FROM landed GROUP BY statdate
 """
 
 SUBSCRIBER_FIELD_FAILURES_SQL = "WITH " + _SUBSCRIBERS + r"""
-SELECT topic, part_no, CAST(msg_time AS DATE) AS day, count(*) AS lines,
+SELECT topic, part_no, CAST(timezone('UTC', msg_time) AS DATE) AS day, count(*) AS lines,
   count(*) FILTER (WHERE value IS NULL) AS null_values,
   count(*) FILTER (WHERE value IS NOT NULL AND len(fs) < 7) AS short_lines,
   count(*) FILTER (WHERE len(fs) >= 7 AND age_v IS NULL) AS bad_age,
@@ -313,6 +313,202 @@ SELECT lower(project) AS folded_project, lower(table_name) AS folded_table,
 FROM per_name GROUP BY ALL HAVING count(*) > 1
 """
 
+LATEST_ATTRIBUTES_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid,
+  arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
+  arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
+  arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel
+FROM act GROUP BY uuid
+"""
+
+ACTIVE_DAYS_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid,
+  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days,
+  CAST(count(DISTINCT day) AS INTEGER) AS n_days
+FROM act GROUP BY uuid
+"""
+
+ACTIVE_DAYS_ROLLUP_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid,
+  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days,
+  CAST(count(DISTINCT source) AS INTEGER) AS partials
+FROM act GROUP BY uuid
+"""
+
+DORMANT_PROFILES_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT s.rowkey, s.f1.uuid AS uuid, s.f1.pkg AS pkg, s.f1.channel AS channel, s.f1.bdModel AS bdModel,
+  s.f1.registerTime AS registerTime, s.f1.activeDates AS activeDates
+FROM user_profiles s WHERE s.rowkey NOT IN (SELECT md5(uuid) FROM act)
+"""
+
+PROFILE_KEY_CHECK_SQL = r"""
+WITH p AS (
+  SELECT rowkey, f1, string_split(f1.activeDates, ',') AS parts FROM user_profiles
+), judged AS (
+  SELECT rowkey, CASE
+    WHEN f1 IS NULL THEN 'no profile'
+    WHEN f1.uuid IS NULL OR rowkey <> md5(f1.uuid) THEN 'key mismatch'
+    WHEN f1.registerTime IS NULL OR NOT regexp_full_match(f1.registerTime, '[0-9]+') THEN 'bad registerTime'
+    WHEN f1.activeDates IS NULL THEN 'bad activeDates'
+    WHEN f1.activeDates = '' THEN NULL
+    WHEN len(list_filter(parts, lambda x: NOT regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                     OR TRY_STRPTIME(x, '%Y-%m-%d') IS NULL)) > 0 THEN 'bad activeDates'
+    WHEN list_sort(list_distinct(parts)) <> parts THEN 'bad activeDates'
+  END AS reason
+  FROM p
+)
+SELECT rowkey, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+REGISTRATION_AFTER_FIRST_SEEN_SQL = "WITH " + ACTIVITY_CTE + r""",
+seen AS (SELECT md5(uuid) AS rowkey, uuid, min(rectime) AS first_seen FROM act GROUP BY uuid),
+s AS (
+  SELECT rowkey, TRY_CAST(f1.registerTime AS BIGINT) AS stored_register FROM user_profiles
+  WHERE f1 IS NOT NULL AND regexp_full_match(f1.registerTime, '[0-9]+')
+)
+SELECT s.rowkey, seen.uuid, s.stored_register, seen.first_seen, s.stored_register - seen.first_seen AS gap_ms
+FROM s JOIN seen ON s.rowkey = seen.rowkey WHERE s.stored_register > seen.first_seen
+"""
+
+UUID_SPELLING_VARIANTS_SQL = "WITH " + ACTIVITY_CTE + r""",
+per AS (SELECT uuid, count(*) AS n FROM act GROUP BY uuid),
+normed AS (
+  SELECT *, translate(trim(uuid, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS norm FROM per
+)
+SELECT norm, CAST(count(*) AS INTEGER) AS spellings, sum(n) AS messages,
+  arg_min(uuid, (-n, uuid)) AS canonical
+FROM normed GROUP BY norm HAVING count(*) > 1
+"""
+
+TOP_ACTIVE_DEVICES_SQL = "WITH " + ACTIVITY_CTE + r""",
+per AS (SELECT uuid, count(*) AS messages FROM act GROUP BY uuid),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY messages DESC, uuid) AS rnk,
+    messages / sum(messages) OVER () AS share
+  FROM per
+)
+SELECT CAST(rnk AS INTEGER) AS rank, uuid, messages, share FROM ranked WHERE rnk <= 20
+"""
+
+INGEST_LAG_HOURLY_SQL = "WITH " + ACTIVITY_CTE + r""",
+l AS (SELECT *, (epoch_us(msg_time) // 1000) - rectime AS lag_ms FROM act)
+SELECT source, date_trunc('hour', timezone('UTC', msg_time)) AS hour_start, count(*) AS messages,
+  count(rectime) AS with_rectime, count(*) FILTER (WHERE lag_ms > 3600000) AS late, max(lag_ms) AS max_lag_ms
+FROM l GROUP BY ALL
+"""
+
+LATE_ACTIVITY_ROWS_SQL = "WITH " + ACTIVITY_CTE + r""",
+d AS (SELECT *, CAST(timezone('UTC', msg_time) AS DATE) AS msg_day FROM act)
+SELECT msg_day, day AS event_day, count(*) AS messages, count(DISTINCT uuid) AS users
+FROM d WHERE day IS NOT NULL AND day < strftime(msg_day, '%Y-%m-%d') GROUP BY ALL
+"""
+
+_MERGED_TABLE = "WITH " + ACTIVITY_CTE + "," + _PROFILE_TABLE + r""",
+profiles AS (
+  SELECT * FROM merged
+  UNION ALL
+  SELECT s.rowkey, s.f1.uuid, s.f1.pkg, s.f1.channel, s.f1.bdModel, s.f1.registerTime, s.f1.activeDates
+  FROM user_profiles s WHERE s.rowkey NOT IN (SELECT rowkey FROM merged)
+)
+"""
+
+ACTIVE_DAY_HISTOGRAM_SQL = _MERGED_TABLE + r"""
+SELECT CAST(len(list_filter(coalesce(string_split(activeDates, ','), []), lambda x: x <> '')) AS INTEGER) AS n_days,
+  count(*) AS users
+FROM profiles GROUP BY ALL
+"""
+
+CHANNEL_USER_COUNTS_SQL = _MERGED_TABLE + r"""
+SELECT channel, pkg, count(*) AS users FROM profiles GROUP BY ALL
+"""
+
+NEW_USERS_PER_DAY_SQL = _MERGED_TABLE + r"""
+SELECT CASE WHEN regexp_full_match(registerTime, '[0-9]+')
+            THEN CAST(epoch_ms((TRY_CAST(registerTime AS BIGINT) // 1000) * 1000) AS DATE) END AS register_day,
+  count(*) AS users
+FROM profiles GROUP BY ALL
+"""
+
+REGISTER_COHORT_RETENTION_SQL = _MERGED_TABLE + r""",
+reg AS (
+  SELECT rowkey, CAST(epoch_ms((TRY_CAST(registerTime AS BIGINT) // 1000) * 1000) AS DATE) AS register_day,
+    unnest(list_filter(coalesce(string_split(activeDates, ','), []), lambda x: x <> '')) AS d
+  FROM profiles WHERE regexp_full_match(registerTime, '[0-9]+')
+), valid AS (
+  SELECT DISTINCT rowkey, register_day, CAST(TRY_STRPTIME(d, '%Y-%m-%d') AS DATE) AS dd FROM reg
+  WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(d, '%Y-%m-%d') IS NOT NULL
+)
+SELECT register_day, CAST(dd - register_day AS INTEGER) AS day_offset, count(DISTINCT rowkey) AS users
+FROM valid WHERE dd >= register_day GROUP BY ALL
+"""
+
+PROFILE_SNAPSHOT_AS_OF_SQL = BUILD_USER_PROFILES_SQL.replace(
+    "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL",
+    "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL AND msg_time < TIMESTAMPTZ '2024-03-15 00:00:00+00'",
+)
+
+SUBSCRIBER_LOAD_AUDIT_SQL = "WITH " + _SUBSCRIBERS + r""",
+raw AS (SELECT topic, part_no, count(*) AS rows FROM subscriber_lines GROUP BY ALL),
+typed_counts AS (
+  SELECT topic, part_no, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+  FROM judged GROUP BY ALL
+)
+SELECT raw.topic, raw.part_no, rows, messages, accepted, rejected
+FROM raw JOIN typed_counts USING (topic, part_no)
+"""
+
+PERSON_REJECTS_SQL = "WITH " + _PERSONS + r"""
+SELECT part_no, msg_offset, CASE WHEN value IS NULL THEN 'null value' ELSE 'malformed' END AS reason, value
+FROM po WHERE j IS NULL
+"""
+
+DAY_PARTITION_KEY_SQL = "WITH " + _PERSONS + r"""
+SELECT statdate_text, any_value(statdate) AS day, count(*) AS messages FROM landed GROUP BY statdate_text
+"""
+
+PERSONS_AFTER_START_SQL = "WITH " + _PERSONS + r"""
+SELECT part_no, msg_offset, id, name, age, statdate FROM landed
+WHERE msg_time >= TIMESTAMPTZ '2024-03-15 00:00:00+00'
+"""
+
+LATE_PERSON_EVENTS_SQL = "WITH " + _PERSONS + r""",
+l AS (
+  SELECT *, CAST(timezone('UTC', msg_time) AS DATE) - CAST(statdate AS DATE) AS delay FROM landed
+  WHERE statdate IS NOT NULL
+)
+SELECT statdate, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days, max(msg_time) AS last_msg_time
+FROM l WHERE delay > 0 GROUP BY statdate
+"""
+
+LANDED_SINCE_CURSOR_SQL = "WITH " + _PERSONS + r"""
+SELECT statdate, timezone('UTC', CAST(statdate AS TIMESTAMP)) AS partition_time, part_no, msg_offset, id, name, age
+FROM landed WHERE statdate > '2024-03-20'
+"""
+
+MIRRORED_DUPLICATES_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT 'user_activity' AS table_name, topic, part_no, msg_offset, value FROM user_activity WHERE value IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'user_daily_activity', topic, part_no, msg_offset, value FROM user_daily_activity WHERE value IS NOT NULL
+), v AS (
+  SELECT value, count(*) FILTER (WHERE table_name = 'user_activity') AS n_a,
+    count(*) FILTER (WHERE table_name = 'user_daily_activity') AS n_b
+  FROM m GROUP BY value
+)
+SELECT 'user_activity' AS table_name, sum(n_a) AS messages, count(*) FILTER (WHERE n_a > 0) AS distinct_values,
+  count(*) FILTER (WHERE n_a > 0 AND n_b > 0) AS shared_values, sum(n_a) FILTER (WHERE n_b > 0) AS shared_messages
+FROM v
+UNION ALL
+SELECT 'user_daily_activity', sum(n_b), count(*) FILTER (WHERE n_b > 0),
+  count(*) FILTER (WHERE n_a > 0 AND n_b > 0), sum(n_b) FILTER (WHERE n_a > 0)
+FROM v
+"""
+
+RAW_TOPIC_SNAPSHOT_SQL = "WITH " + _TOPIC_UNION + r"""
+SELECT DISTINCT table_name, topic, part_no, msg_offset, msg_time, msg_key, value FROM dumps
+"""
+
 ALL: dict[str, str] = {
     "activity_decode": ACTIVITY_DECODE_SQL,
     "activity_rejects": ACTIVITY_REJECTS_SQL,
@@ -335,4 +531,27 @@ ALL: dict[str, str] = {
     "landed_partition_commits": LANDED_PARTITION_COMMITS_SQL,
     "subscriber_field_failures": SUBSCRIBER_FIELD_FAILURES_SQL,
     "destination_name_collisions": DESTINATION_NAME_COLLISIONS_SQL,
+    "latest_attributes": LATEST_ATTRIBUTES_SQL,
+    "active_days": ACTIVE_DAYS_SQL,
+    "active_days_rollup": ACTIVE_DAYS_ROLLUP_SQL,
+    "dormant_profiles": DORMANT_PROFILES_SQL,
+    "profile_key_check": PROFILE_KEY_CHECK_SQL,
+    "registration_after_first_seen": REGISTRATION_AFTER_FIRST_SEEN_SQL,
+    "uuid_spelling_variants": UUID_SPELLING_VARIANTS_SQL,
+    "top_active_devices": TOP_ACTIVE_DEVICES_SQL,
+    "ingest_lag_hourly": INGEST_LAG_HOURLY_SQL,
+    "late_activity_rows": LATE_ACTIVITY_ROWS_SQL,
+    "active_day_histogram": ACTIVE_DAY_HISTOGRAM_SQL,
+    "channel_user_counts": CHANNEL_USER_COUNTS_SQL,
+    "new_users_per_day": NEW_USERS_PER_DAY_SQL,
+    "register_cohort_retention": REGISTER_COHORT_RETENTION_SQL,
+    "profile_snapshot_as_of": PROFILE_SNAPSHOT_AS_OF_SQL,
+    "subscriber_load_audit": SUBSCRIBER_LOAD_AUDIT_SQL,
+    "person_rejects": PERSON_REJECTS_SQL,
+    "day_partition_key": DAY_PARTITION_KEY_SQL,
+    "persons_after_start": PERSONS_AFTER_START_SQL,
+    "late_person_events": LATE_PERSON_EVENTS_SQL,
+    "landed_since_cursor": LANDED_SINCE_CURSOR_SQL,
+    "mirrored_duplicates": MIRRORED_DUPLICATES_SQL,
+    "raw_topic_snapshot": RAW_TOPIC_SNAPSHOT_SQL,
 }
