@@ -103,3 +103,37 @@ def messages(path):
     for r in rows:
         seen[(r["topic"], r["part_no"], r["msg_offset"])] = r
     return list(seen.values())
+
+
+def decode_fields(value):
+    """(passes, project, table, data_text as comparable data) of one message value."""
+    env = _object(value)
+    if env is None or not all(k in env for k in ("project", "table", "data")):
+        return False, None, None, None
+    p = env["project"] if isinstance(env["project"], str) else None
+    t = env["table"] if isinstance(env["table"], str) else None
+    d = env["data"]
+    text = None if d is None else (("s", d) if isinstance(d, str) else ("j", _canon(d)))
+    return True, p, t, text
+
+
+def payload_keys(value):
+    """(project, table, {key: is_null}) when names are valid and data is an object, else None."""
+    env = _object(value)
+    if env is None or not all(k in env for k in ("project", "table", "data")):
+        return None
+    p, t, d = env["project"], env["table"], env["data"]
+    if not (isinstance(p, str) and isinstance(t, str) and NAME.fullmatch(p) and NAME.fullmatch(t)):
+        return None
+    if isinstance(d, str):
+        d = _object(d)
+    if not isinstance(d, dict):
+        return None
+    return p, t, {k: v is None for k, v in d.items()}
+
+
+def data_text_value(text):
+    """Decode Spark's data_text the way ``decode_fields`` reports it."""
+    if text is None:
+        return None
+    return parse_cell_text(text)
