@@ -104,28 +104,32 @@ def batch_stream(
         rows = rows[rows["_counted"].astype(bool)]
         watermark_ms = state.getCurrentWatermarkMs()
         closed = watermark_ms > 0 and end_ms <= watermark_ms
-        if not state.exists:
-            if closed:
-                if len(rows):
-                    yield _mark(rows, "late")
-                return
-            emitted, pending = 0, rows.iloc[0:0]
-        else:
+        if closed:
+            # The watermark passed the window end: whatever it still holds is
+            # its final batch, and rows arriving now are late.
+            if state.exists:
+                emitted, blob = state.get
+                pending = pickle.loads(blob)
+                state.remove()
+                if len(pending):
+                    yield _emit(pending, emitted, n, "batched")
+            if len(rows):
+                yield _mark(rows, "late")
+            return
+        if state.exists:
             emitted, blob = state.get
             pending = pickle.loads(blob)
-        if not len(rows) and not closed:
+        else:
+            emitted, pending = 0, rows.iloc[0:0]
+        if not len(rows):
             return
         todo = pd.concat([pending, rows], ignore_index=True).sort_values(order, kind="stable")
         todo = todo.reset_index(drop=True)
-        full = len(todo) if closed else (len(todo) // n) * n
+        full = (len(todo) // n) * n
         if full:
             yield _emit(todo.iloc[:full], emitted, n, "batched")
         emitted += full
-        rest = todo.iloc[full:]
-        if closed:
-            state.remove()
-            return
-        state.update((int(emitted), pickle.dumps(rest.reset_index(drop=True))))
+        state.update((int(emitted), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
         state.setTimeoutTimestamp(int(end_ms))
 
     timeout = GroupStateTimeout.EventTimeTimeout
@@ -177,15 +181,21 @@ def _step_on_timer(frames, state, end_ms: int, n: int, order: list, flush_after_
     if len(passed):
         yield _mark(passed, "passed")
     rows = rows[rows["_counted"].astype(bool)]
-    if not state.exists:
-        if closed:
-            if len(rows):
-                yield _mark(rows, "late")
-            return
-        emitted, pending = 0, rows.iloc[0:0]
-    else:
+    if closed:
+        if state.exists:
+            emitted, blob = state.get
+            pending = pickle.loads(blob)
+            state.remove()
+            if len(pending):
+                yield _emit(pending, emitted, n, "batched")
+        if len(rows):
+            yield _mark(rows, "late")
+        return
+    if state.exists:
         emitted, blob = state.get
         pending = pickle.loads(blob)
+    else:
+        emitted, pending = 0, rows.iloc[0:0]
     todo = pd.concat([pending, rows], ignore_index=True).sort_values(order, kind="stable")
     todo = todo.reset_index(drop=True)
     full = (len(todo) // n) * n
@@ -194,3 +204,4 @@ def _step_on_timer(frames, state, end_ms: int, n: int, order: list, flush_after_
     emitted += full
     state.update((int(emitted), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
     state.setTimeoutDuration(flush_after_ms)
+

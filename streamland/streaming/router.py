@@ -27,6 +27,7 @@ def start_router_stream(
     watermark: str = WATERMARK,
     known: DataFrame | None = None,
     database_prefix: str | None = None,
+    by_destination: bool = False,
 ) -> StreamingQuery:
     """Start the router on a stream of topic messages.
 
@@ -35,11 +36,16 @@ def start_router_stream(
     cells in one partitioned write (one set of files per destination),
     rejects with their reason and late rows, each under its batch id.
     Missing namespaces and tables are created for routable rows only.
+
+    With ``by_destination`` batches are counted per destination and window
+    instead of per window, so a burst spread over many destinations is
+    batched by many tasks rather than one.
     """
     prepare(spark)
     unique = messages.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
     decoded = decode_envelopes(unique)
-    batched = batch_stream(decoded, n, window_seconds, None, counted="passes")
+    keys = ("project", "table_name") if by_destination else ()
+    batched = batch_stream(decoded, n, window_seconds, None, keys=keys, counted="passes")
     created: set[tuple[str, str]] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:

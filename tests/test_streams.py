@@ -140,3 +140,47 @@ def test_profile_stream_resumes_with_the_baseline_fixed_at_start(spark, sf0001,
     from streamland.sinks.keyed import read_profile_table
 
     assert _same(read_profile_table(spark, compacted), profiler.build_user_profiles(spark, sf0001))
+
+
+def test_late_rows_are_counted_not_batched(spark, tmp_dir):
+    import datetime as dt
+
+    from streamland.sources.topics import TOPIC_SCHEMA
+    from streamland.streaming.batching import batch_stream
+
+    t0 = dt.datetime(2024, 3, 1)
+    src = f"{tmp_dir}/in"
+
+    def rows(times, first):
+        return [("t", 0, first + i, t0 + dt.timedelta(seconds=s), None, "x") for i, s in enumerate(times)]
+
+    # Made-up messages: 150 in the first window, then one ten minutes later
+    # moves the watermark past it; the third file arrives for the closed window.
+    spark.createDataFrame(rows([i * 0.05 for i in range(150)], 0), TOPIC_SCHEMA).coalesce(1).write.parquet(src)
+    spark.createDataFrame(rows([600], 1000), TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    spark.createDataFrame(rows([1, 2, 3], 2000), TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    out = f"{tmp_dir}/out"
+    q = (
+        batch_stream(stream, n=100, window_seconds=10, watermark="1 minute")
+        .writeStream.format("parquet").option("checkpointLocation", f"{tmp_dir}/ck")
+        .trigger(availableNow=True).start(out)
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    kinds = Counter(r["kind"] for r in got.collect())
+    assert kinds["late"] == 3
+    assert got.where("msg_offset >= 2000 AND kind != 'late'").count() == 0
+    sizes = sorted(
+        r["count"] for r in got.where("kind = 'batched'").groupBy("window_start", "batch_no").count().collect()
+    )
+    # 100 and 50 in the first window; the row at ten minutes waits for its window to close.
+    assert sizes == [50, 100]
+
+
+def test_timer_flush_emits_every_row(spark, sf0001):
+    from streamland.plans import router
+
+    got = streams.processing_time_flush(spark, sf0001, flush_after_ms=500, deadline_s=300)
+    assert got.agg(F.sum("rows")).first()[0] == router.envelope_filter(spark, sf0001).count()
+    assert got.agg(F.max("rows")).first()[0] <= 100
