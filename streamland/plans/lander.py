@@ -18,15 +18,25 @@ from streamland.sinks.partitions import (
     touched_partitions,
     write_partitions,
 )
-from streamland.sources.topics import distinct_messages, starting_at
+from streamland.sources.topics import starting_at
 
 PERSON_TOPIC = "person_messages"
 LANDED_COLUMNS = ("part_no", "msg_offset", "id", "name", "age", "statdate")
 
 
+def distinct_persons(decoded: DataFrame) -> DataFrame:
+    """One row per person message, de-duplicated after decoding.
+
+    Copies of a message decode identically, so the shuffle that removes them
+    carries the typed fields instead of the raw text (which may hold a long
+    free-text field); the text is kept only where a reject needs it.
+    """
+    return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).distinct()
+
+
 def persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct person message, decoded, with ``reason`` for rejects."""
-    return decode_persons(distinct_messages(inputs.topic(spark, tables_dir, PERSON_TOPIC)))
+    return distinct_persons(decode_persons(inputs.topic(spark, tables_dir, PERSON_TOPIC)))
 
 
 def person_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +67,7 @@ PERSONS_START = "2024-03-15 00:00:00"
 def persons_after_start(spark: SparkSession, tables_dir: str, start: str = PERSONS_START) -> DataFrame:
     """Accepted person messages from ``start`` (UTC) on, as a job started then would read."""
     raw = starting_at(inputs.topic(spark, tables_dir, PERSON_TOPIC), utc_timestamp(start))
-    return landed(decode_persons(distinct_messages(raw))).select(*LANDED_COLUMNS)
+    return landed(distinct_persons(decode_persons(raw))).select(*LANDED_COLUMNS)
 
 
 def landed_partition_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +137,7 @@ def run_lander(
     """
     if catalog is not None:
         spark.catalog.setCurrentCatalog(catalog)
-    decoded = decode_persons(distinct_messages(messages)).persist()
+    decoded = distinct_persons(decode_persons(messages)).persist()
     try:
         decoded.where(F.col("reason").isNotNull()).select(
             "topic", "part_no", "msg_offset", "reason", "value"
