@@ -42,7 +42,7 @@ from streamland.operators.sets import rollup_partial_sets
 from streamland.operators.sets import set_from_changes as _set_from_changes
 from streamland.plans import inputs
 from streamland.session import scratch_path
-from streamland.sinks.keyed import read_profile_table, write_profile_table
+from streamland.sinks.keyed import read_profile_table, save_profile_table, write_profile_table
 from streamland.sources.profiles import flatten_profiles
 from streamland.sources.topics import read_table
 
@@ -149,6 +149,8 @@ def run_profiler(
     mirror: DataFrame,
     stored: DataFrame,
     output_path: str,
+    output_table: str | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """Profiler entry point: two activity topics and the stored table in, upserted table out.
 
@@ -156,10 +158,15 @@ def run_profiler(
     upserted table - merged rows plus untouched stored rows - is written as
     a new version at ``output_path`` with the ``rowkey, f1`` layout; the old
     version is never overwritten while it may still be read. Messages
-    without a uuid are rejected; days are UTC.
+    without a uuid are rejected; days are UTC. With ``output_table`` and
+    ``buckets`` the version is saved as a catalog table bucketed by rowkey,
+    so the next run's join reads the stored side without shuffling it.
     """
     agg = aggregate_activity(activity_from_topics(main, mirror))
     table = upserted_profiles(agg, flatten_profiles(stored))
+    if output_table is not None and buckets > 0:
+        save_profile_table(table, output_table, output_path, buckets)
+        return flatten_profiles(spark.table(output_table))
     write_profile_table(table, output_path)
     return read_profile_table(spark, output_path)
 

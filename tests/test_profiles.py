@@ -117,3 +117,35 @@ def test_activity_union_keeps_repeats_between_topics(spark):
     from streamland.operators.activity import distinct_activity
 
     assert distinct_activity(activity_from_topics(a, b)).count() == 2
+
+
+def test_bucketed_profile_table_is_joined_without_shuffling_it(spark, sf0001, tmp_dir):
+    import io
+    from contextlib import redirect_stdout
+
+    stored = inputs.stored_profiles(spark, sf0001)
+    main = inputs.topic(spark, sf0001, inputs.MAIN_ACTIVITY)
+    mirror = inputs.topic(spark, sf0001, inputs.MIRROR_ACTIVITY)
+    first = run_profiler(spark, main, mirror, stored, f"{tmp_dir}/v1", output_table="profiles_v1", buckets=8)
+    from streamland.plans.profiler import build_user_profiles
+
+    want = build_user_profiles(spark, sf0001)
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        again = upserted_profiles(
+            aggregate_activity(activity_from_topics(main, mirror)), flatten_profiles(spark.table("profiles_v1"))
+        )
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            again.explain()
+        plan = buf.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the aggregate side is exchanged by rowkey; the stored side is read bucketed.
+    assert plan.count("Exchange hashpartitioning(rowkey") == 1
+    assert "SortMergeJoin" in plan
+    # Merging the same activity again changes nothing.
+    a = sorted(map(tuple, again.collect()), key=str)
+    b = sorted(map(tuple, first.collect()), key=str)
+    assert a == b
