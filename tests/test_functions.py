@@ -53,6 +53,7 @@ def test_java_number_parsing(spark):
 
 
 def test_json_fields(spark):
+    # Made-up message texts, one per JSON edge case.
     rows = [
         ('{"uuid":"u1","rectime":1709455125959}',),
         ('  {"uuid":"u2","rectime":"1709455125959"} ',),

@@ -184,3 +184,37 @@ def test_timer_flush_emits_every_row(spark, sf0001):
     got = streams.processing_time_flush(spark, sf0001, flush_after_ms=500, deadline_s=300)
     assert got.agg(F.sum("rows")).first()[0] == router.envelope_filter(spark, sf0001).count()
     assert got.agg(F.max("rows")).first()[0] <= 100
+
+
+def test_batch_state_survives_restart(spark, tmp_dir):
+    import datetime as dt
+
+    from streamland.operators.batching import batch_summary, count_batches
+    from streamland.sources.topics import TOPIC_SCHEMA
+    from streamland.streaming.batching import batch_stream
+
+    t0 = dt.datetime(2024, 3, 1)
+    # Made-up messages: 130 rows in one window split over two runs, then a
+    # later row that moves the watermark past it.
+    rows = [("t", 0, i, t0 + dt.timedelta(milliseconds=37 * i), None, "x") for i in range(130)]
+    end = [("t", 0, 999, t0 + dt.timedelta(minutes=10), None, "x")]
+    src, out, ck = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+
+    def run():
+        q = (
+            batch_stream(read_topic_stream(spark, src), n=100, window_seconds=10, watermark="1 minute")
+            .where("kind = 'batched'").drop("kind")
+            .writeStream.format("parquet").option("checkpointLocation", ck)
+            .trigger(availableNow=True).start(out)
+        )
+        q.awaitTermination()
+
+    spark.createDataFrame(rows[:70], TOPIC_SCHEMA).coalesce(1).write.parquet(src)
+    run()
+    assert spark.read.parquet(out).count() == 0  # 70 rows wait in state
+    spark.createDataFrame(rows[70:] + end, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run()
+    got = sorted(tuple(r) for r in batch_summary(spark.read.parquet(out)).select("batch_no", "rows", "first_msg_offset").collect())
+    want_df = count_batches(spark.createDataFrame(rows, TOPIC_SCHEMA))
+    want = sorted(tuple(r) for r in batch_summary(want_df).select("batch_no", "rows", "first_msg_offset").collect())
+    assert got == want == [(0, 100, 0), (1, 30, 100)]
