@@ -215,7 +215,7 @@ def registration_after_first_seen(spark: SparkSession, tables_dir: str) -> DataF
         "uuid",
         "stored_register",
         "first_seen",
-        (F.col("stored_register") - F.col("first_seen")).alias("gap_ms"),
+        F.try_subtract(F.col("stored_register"), F.col("first_seen")).alias("gap_ms"),
     )
 
 
@@ -307,7 +307,7 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float =
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per source: exact count and approximate p50/p90/p99 of arrival lag in ms."""
     a = _distinct_with_day(spark, tables_dir).where(F.col("rectime").isNotNull())
-    lag = epoch_millis(F.col("msg_time")) - F.col("rectime")
+    lag = F.try_subtract(epoch_millis(F.col("msg_time")), F.col("rectime"))
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     out = a.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(
@@ -325,7 +325,7 @@ LATE_LAG_MS = 3_600_000
 def ingest_lag_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and UTC hour of arrival: messages, with rectime, late ones and max lag."""
     a = _distinct_with_day(spark, tables_dir)
-    lag = epoch_millis(F.col("msg_time")) - F.col("rectime")
+    lag = F.try_subtract(epoch_millis(F.col("msg_time")), F.col("rectime"))
     return a.groupBy("source", utc_hour(F.col("msg_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("rectime").alias("with_rectime"),
