@@ -44,7 +44,7 @@ def merge_lists_distinct(s1: Column, s2: Column, sep: str = SEP) -> Column:
 
 
 def merge_lists_all(s1: Column, s2: Column, sep: str = SEP) -> Column:
-    """Merge two joined lists keeping duplicates, as the original function does.
+    """Merge two joined lists keeping duplicates (the legacy merge's behaviour).
 
     A null side passes the other through untouched. Otherwise the text
     ``s1 + sep + s2`` is split (trailing empty fields dropped), sorted by
