@@ -43,7 +43,20 @@ def start_router_stream(
     """
     prepare(spark)
     unique = messages.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-    decoded = decode_envelopes(unique)
+    # Only what the writes need passes through the Python batching step; the
+    # raw text is kept for rejects alone.
+    decoded = decode_envelopes(unique).select(
+        "topic",
+        "part_no",
+        "msg_offset",
+        "msg_time",
+        "passes",
+        "project",
+        "table_name",
+        "cells",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    )
     keys = ("project", "table_name") if by_destination else ()
     batched = batch_stream(decoded, n, window_seconds, None, keys=keys, counted="passes")
     created: set[tuple[str, str]] = set()
