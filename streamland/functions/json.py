@@ -61,7 +61,14 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
         prepare(session)
     t = trim_ws(text)
     ddl = ", ".join(f"`{n}` variant" for n in names) + f", `{_CORRUPT}` string"
-    parsed = F.from_json(t, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # Strict JSON: Spark's reader would otherwise accept single quotes and NaN.
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _CORRUPT,
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    parsed = F.from_json(t, ddl, options)
     ok = t.startswith("{") & t.endswith("}") & parsed[_CORRUPT].isNull()
     return F.when(ok, F.struct(*[parsed[n].alias(n) for n in names]))
 

@@ -23,12 +23,17 @@ def _object(text):
     if not (t.startswith("{") and t.endswith("}")):
         return None
     try:
-        v = json.loads(t, object_pairs_hook=_last_wins, parse_float=Decimal)
+        v = json.loads(t, object_pairs_hook=_last_wins, parse_float=Decimal, parse_constant=_reject)
     except ValueError:
         return None
     return v if isinstance(v, dict) else None
 
 
+def _reject(constant):
+    """Strict JSON has no NaN or Infinity literals."""
+    raise ValueError(constant)
+
+
 class _Obj(dict):
     """A decoded JSON object that remembers it was one (even when empty)."""
 
