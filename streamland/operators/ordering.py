@@ -65,8 +65,8 @@ def rank_within_groups(
     indexed = with_global_index(df, [*group, *order], "_idx")
     per_part = indexed.groupBy("_pid", *group).agg(F.min("_idx").alias("_pfirst"))
     first = per_part.groupBy(*group).agg(F.min("_pfirst").alias("_first"))
-    per_part = _join_null_safe(per_part, first, list(group)).drop("_pfirst")
-    out = _join_null_safe(indexed, per_part, ["_pid", *group])
+    per_part = join_null_safe(per_part, first, list(group)).drop("_pfirst")
+    out = join_null_safe(indexed, per_part, ["_pid", *group])
     return out.withColumn(rank_col, F.col("_idx") - F.col("_first")).drop("_idx", "_first", "_pid")
 
 
@@ -83,10 +83,13 @@ def with_next(df: DataFrame, key: str, value_cols: Sequence[str], suffix: str =
     return indexed.join(nxt, "_idx", "left").drop("_idx")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join on ``keys`` where null matches null; keys appear once in the result."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

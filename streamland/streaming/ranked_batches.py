@@ -1,0 +1,131 @@
+"""Count-or-time batching for bursty streams, ranked in parallel each micro-batch.
+
+``batch_stream`` keeps state per window in a stateful operator, so all rows a
+micro-batch brings for one window meet in one task. When bursts fill single
+windows, this variant batches inside ``foreachBatch`` instead: every
+micro-batch ranks its rows per window with the range-partitioned sort used
+for tables (``operators.ordering``), so a hot window is spread over many
+tasks. What carries over between micro-batches is small and kept as Parquet
+under ``state_root``, one partition per batch id:
+
+* ``pending``: rows of unfinished batches (fewer than ``n`` per window);
+* ``counters``: rows already emitted per open window;
+* ``clock``: the latest event time seen, from which the watermark follows.
+
+A micro-batch reads the state its predecessor wrote and writes its own, so a
+replayed micro-batch recomputes and replaces exactly its own output.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from streamland.operators.ordering import join_null_safe, rank_within_groups
+from streamland.streaming.writes import overwrite_batch
+
+ORDER = ("_ms", "part_no", "msg_offset", "topic")
+
+
+def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:  # nothing written yet
+        return None
+    return df.where(F.col("batch_id") == F.lit(batch_id - 1)).drop("batch_id")
+
+
+def start_ranked_batches(
+    spark: SparkSession,
+    stream: DataFrame,
+    on_batches: Callable[[DataFrame, DataFrame, DataFrame, int], None],
+    state_root: str,
+    checkpoint: str,
+    n: int = 100,
+    window_seconds: int = 10,
+    delay_ms: int = 60_000,
+    keys: Sequence[str] = (),
+    counted: str = "passes",
+    time_col: str = "msg_time",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the stream; ``on_batches(batched, late, passed, batch_id)`` writes each result.
+
+    ``batched`` rows carry ``window_start``, ``batch_no`` and
+    ``seq_in_window``; ``late`` rows arrived for windows the watermark had
+    passed; ``passed`` rows had ``counted`` false and were not batched.
+    """
+    width_ms = window_seconds * 1000
+    group = [*keys, "_window_ms"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        b = batch.withColumn("_ms", F.unix_millis(F.col(time_col)))
+        b = b.withColumn("_window_ms", F.col("_ms") - F.pmod(F.col("_ms"), F.lit(width_ms))).persist()
+        try:
+            clock_prev = _previous(spark, f"{state_root}/clock", batch_id)
+            prev_ms = clock_prev.agg(F.max("clock_ms")).first()[0] if clock_prev is not None else None
+            now_ms = b.agg(F.max("_ms")).first()[0]
+            clock_ms = max(x for x in (prev_ms, now_ms, -(2**62)) if x is not None)
+            mark_prev = None if prev_ms is None else prev_ms - delay_ms
+            mark_now = clock_ms - delay_ms
+            counted_col = F.coalesce(F.col(counted), F.lit(False))
+            passed = b.where(~counted_col)
+            cand = b.where(counted_col)
+            ends = F.col("_window_ms") + F.lit(width_ms)
+            if mark_prev is None:
+                late, fresh = cand.limit(0), cand
+            else:
+                late, fresh = cand.where(ends <= F.lit(mark_prev)), cand.where(ends > F.lit(mark_prev))
+            pending = _previous(spark, f"{state_root}/pending", batch_id)
+            rows = fresh.drop(counted) if pending is None else pending.unionByName(fresh.drop(counted))
+            ranked = rank_within_groups(rows, group, list(ORDER), "_r")
+            totals = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_total"))
+            counters = _previous(spark, f"{state_root}/counters", batch_id)
+            if counters is None:
+                totals = totals.withColumn("_emitted", F.lit(0).cast("long"))
+            else:
+                totals = join_null_safe(totals, counters, group, "left").withColumn(
+                    "_emitted", F.coalesce(F.col("_emitted"), F.lit(0).cast("long"))
+                )
+            closed = (F.col("_window_ms") + F.lit(width_ms)) <= F.lit(mark_now)
+            limit = F.when(closed, F.col("_emitted") + F.col("_total")).otherwise(
+                F.floor((F.col("_emitted") + F.col("_total")) / F.lit(n)) * F.lit(n)
+            )
+            staged = join_null_safe(ranked, totals.withColumn("_limit", limit).withColumn("_closed", closed), group)
+            seq = F.col("_emitted") + F.col("_r")
+            staged = staged.withColumn("_seq", seq).persist()
+            out = staged.where(F.col("_seq") < F.col("_limit"))
+            batched = out.select(
+                *[c for c in rows.columns if c not in ("_ms", "_window_ms")],
+                F.timestamp_millis(F.col("_window_ms")).alias("window_start"),
+                F.floor(F.col("_seq") / F.lit(n)).cast("int").alias("batch_no"),
+                F.col("_seq").cast("int").alias("seq_in_window"),
+            )
+            on_batches(
+                batched,
+                late.drop(counted, "_ms", "_window_ms"),
+                passed.drop(counted, "_ms", "_window_ms"),
+                batch_id,
+            )
+            keep = staged.where((F.col("_seq") >= F.col("_limit")) & ~F.col("_closed")).select(*rows.columns)
+            overwrite_batch(keep, f"{state_root}/pending", batch_id)
+            full = F.floor((F.col("_emitted") + F.col("_total")) / F.lit(n)) * F.lit(n)
+            open_windows = totals.where(~closed).select(*group, full.cast("long").alias("_emitted"))
+            if counters is not None:
+                # Windows with no rows this micro-batch keep their counters until they close.
+                idle = join_null_safe(counters, totals.select(*group), group, "left_anti").where(
+                    (F.col("_window_ms") + F.lit(width_ms)) > F.lit(mark_now)
+                )
+                open_windows = open_windows.unionByName(idle)
+            overwrite_batch(open_windows, f"{state_root}/counters", batch_id)
+            overwrite_batch(spark.createDataFrame([(int(clock_ms),)], "clock_ms bigint"), f"{state_root}/clock", batch_id)
+            staged.unpersist()
+        finally:
+            b.unpersist()
+
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

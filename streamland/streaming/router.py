@@ -11,6 +11,7 @@ from streamland.session import prepare
 from streamland.sinks.cells import CELL_COLUMNS, create_destinations, missing_destinations
 from streamland.sources.topics import MESSAGE_KEY
 from streamland.streaming.batching import BATCH_ROWS, WATERMARK, WINDOW_SECONDS, batch_stream
+from streamland.streaming.ranked_batches import start_ranked_batches
 from streamland.streaming.writes import overwrite_batch
 
 
@@ -28,6 +29,8 @@ def start_router_stream(
     known: DataFrame | None = None,
     database_prefix: str | None = None,
     by_destination: bool = False,
+    batcher: str = "state",
+    state_root: str | None = None,
 ) -> StreamingQuery:
     """Start the router on a stream of topic messages.
 
@@ -39,7 +42,10 @@ def start_router_stream(
 
     With ``by_destination`` batches are counted per destination and window
     instead of per window, so a burst spread over many destinations is
-    batched by many tasks rather than one.
+    batched by many tasks rather than one. ``batcher="ranked"`` batches each
+    micro-batch with a parallel ranking instead of per-window state (see
+    ``streaming.ranked_batches``), for bursts that fill single windows; its
+    carried-over state lives under ``state_root``.
     """
     prepare(spark)
     unique = messages.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
@@ -58,9 +64,43 @@ def start_router_stream(
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
     )
     keys = ("project", "table_name") if by_destination else ()
-    batched = batch_stream(decoded, n, window_seconds, None, keys=keys, counted="passes")
     created: set[tuple[str, str]] = set()
 
+    def write_batches(batched: DataFrame, late: DataFrame, passed: DataFrame, batch_id: int) -> None:
+        rejects = batched.where(F.col("reason").isNotNull()).select(
+            "topic", "part_no", "msg_offset", "msg_time", "reason", "value"
+        ).unionByName(passed.select("topic", "part_no", "msg_offset", "msg_time", "reason", "value"))
+        overwrite_batch(rejects, rejects_path, batch_id)
+        overwrite_batch(
+            late.select("topic", "part_no", "msg_offset", "msg_time").withColumn("window_start", F.lit(None).cast("timestamp")),
+            late_path,
+            batch_id,
+        )
+        ok = routable(batched)
+        if database_prefix is not None:
+            dest = ok.select("project", "table_name").distinct()
+            if known is not None:
+                dest = missing_destinations(dest, known).where(~F.col("exists"))
+            new = [d for d in dest.collect() if (d["project"], d["table_name"]) not in created]
+            if new:
+                created.update(create_destinations(spark, spark.createDataFrame(new), cell_root, database_prefix))
+        overwrite_batch(payload_cells(ok).select(*CELL_COLUMNS), cell_root, batch_id, ("project", "table_name"))
+
+    if batcher == "ranked":
+        return start_ranked_batches(
+            spark,
+            decoded,
+            write_batches,
+            state_root or checkpoint.rstrip("/") + "-batches",
+            checkpoint,
+            n=n,
+            window_seconds=window_seconds,
+            delay_ms=_delay_ms(watermark),
+            keys=keys,
+            trigger=trigger or {"processingTime": "10 seconds"},
+        )
+    batched = batch_stream(decoded, n, window_seconds, None, keys=keys, counted="passes")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -95,3 +135,10 @@ def start_router_stream(
 def read_stream_cells(spark: SparkSession, cell_root: str) -> DataFrame:
     """Cells written by the router stream, all batches."""
     return spark.read.parquet(cell_root).select(*CELL_COLUMNS)
+
+
+def _delay_ms(delay: str) -> int:
+    """Milliseconds of a delay such as '1 minute' or '30 seconds'."""
+    amount, unit = delay.split()
+    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(float(amount) * scale[unit.rstrip("s")])

@@ -218,3 +218,40 @@ def test_batch_state_survives_restart(spark, tmp_dir):
     want_df = count_batches(spark.createDataFrame(rows, TOPIC_SCHEMA))
     want = sorted(tuple(r) for r in batch_summary(want_df).select("batch_no", "rows", "first_msg_offset").collect())
     assert got == want == [(0, 100, 0), (1, 30, 100)]
+
+
+def test_ranked_batches_equal_table_batching_on_a_burst(spark, tmp_dir):
+    import datetime as dt
+
+    from streamland.operators.batching import batch_summary, count_batches
+    from streamland.sources.topics import TOPIC_SCHEMA
+    from streamland.streaming.ranked_batches import start_ranked_batches
+
+    t0 = dt.datetime(2024, 3, 1)
+    # Made-up burst: 1234 rows in one ten-second window over three partitions,
+    # arriving in three files, then a row ten minutes later that closes it.
+    rows = [("t", i % 3, i, t0 + dt.timedelta(milliseconds=(i * 7) % 9000), None, "x") for i in range(1234)]
+    rows += [("t", 0, 5000 + i, t0 + dt.timedelta(seconds=20 + i), None, "x") for i in range(5)]
+    closing = [("t", 1, 9999, t0 + dt.timedelta(minutes=10), None, "x")]
+    src = f"{tmp_dir}/in"
+    for part in (rows[:500], rows[500:900], rows[900:] + closing):
+        spark.createDataFrame(part, TOPIC_SCHEMA).withColumn("passes", F.col("topic") == "t").coalesce(1).write.mode(
+            "append"
+        ).parquet(src)
+    from pyspark.sql import types as T
+
+    schema = T.StructType(TOPIC_SCHEMA.fields + [T.StructField("passes", T.BooleanType())])
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{tmp_dir}/out"
+
+    def write(batched, late, passed, batch_id):
+        from streamland.streaming.writes import overwrite_batch
+
+        overwrite_batch(batched, out, batch_id)
+
+    q = start_ranked_batches(spark, stream, write, f"{tmp_dir}/state", f"{tmp_dir}/ck", trigger={"availableNow": True})
+    q.awaitTermination()
+    got = batch_summary(spark.read.parquet(out).drop("batch_id"))
+    want = batch_summary(count_batches(spark.createDataFrame(rows, TOPIC_SCHEMA)))
+    cols = ["window_start", "batch_no", "rows", "first_part_no", "first_msg_offset"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
