@@ -122,6 +122,7 @@ def run_lander(
     rejects_path: str,
     drop_first: bool = False,
     catalog: str | None = None,
+    database_location: str | None = None,
 ) -> DataFrame:
     """Lander entry point: land person events in ``database.table`` partitioned by day.
 
@@ -150,6 +151,7 @@ def run_lander(
             location,
             columns="part_no INT, msg_offset BIGINT, id INT, name STRING, age INT, statdate STRING",
             drop_first=drop_first,
+            database_location=database_location,
         )
         write_partitions(rows, location)
         register_partitions(spark, name)
@@ -170,4 +172,5 @@ def land_person_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "person_events",
         f"{root}/person_events",
         f"{root}/rejects",
+        database_location=f"{root}/{database}.db",
     ).select(*LANDED_COLUMNS)

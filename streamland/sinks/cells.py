@@ -67,7 +67,9 @@ def create_destinations(
         if not (name_ok.match(project) and name_ok.match(table)):
             raise ValueError(f"refusing to create destination {project!r}:{table!r}")
         db = f"{database_prefix}{project}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        # The namespace lives beside the cells it describes, not in the
+        # session's default warehouse folder.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root.rstrip('/')}/_databases/{db}.db'")
         location = f"{root.rstrip('/')}/project={project}/table_name={table}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` "

@@ -22,12 +22,15 @@ def create_partitioned_table(
     columns: str = "id INT, name STRING, age INT, statdate STRING",
     partition_col: str = "statdate",
     drop_first: bool = False,
+    database_location: str | None = None,
 ) -> str:
     """Create ``database.table`` partitioned by ``partition_col``, stored as Parquet.
 
-    The table is dropped first only when ``drop_first`` is set.
+    The table is dropped first only when ``drop_first`` is set. A new
+    database is placed at ``database_location`` when given.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
     if drop_first:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

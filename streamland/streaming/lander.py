@@ -15,9 +15,17 @@ from streamland.streaming.writes import overwrite_batch
 LANDED = ("part_no", "msg_offset", "id", "name", "age", "statdate")
 
 
-def create_stream_table(spark: SparkSession, database: str, table: str, location: str, drop_first: bool = False) -> str:
+def create_stream_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    location: str,
+    drop_first: bool = False,
+    database_location: str | None = None,
+) -> str:
     """The landed table: Parquet, partitioned by day and then by batch id."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
     if drop_first:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -40,6 +48,7 @@ def start_lander_stream(
     start: str | None = None,
     trigger: dict | None = None,
     drop_first: bool = False,
+    database_location: str | None = None,
 ) -> StreamingQuery:
     """Start the lander: every 20 s by default, land the batch's rows and commit them.
 
@@ -51,7 +60,7 @@ def start_lander_stream(
     ``_SUCCESS`` marker in every day folder it touched. ``start`` (UTC
     'yyyy-MM-dd HH:mm:ss') skips messages appended before it.
     """
-    name = create_stream_table(spark, database, table, location, drop_first)
+    name = create_stream_table(spark, database, table, location, drop_first, database_location)
     src = messages if start is None else starting_at(messages, utc_timestamp(start))
 
     def write(batch: DataFrame, batch_id: int) -> None:
