@@ -112,3 +112,59 @@ def mirrored_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shared_values",
         F.coalesce(F.col("shared_messages"), F.lit(0)).cast("bigint").alias("shared_messages"),
     )
+
+
+# --- reference SQL (DuckDB) stating what jobs of this module return; used by tests ---
+
+TOPIC_UNION_CTE = r"""
+dumps AS (
+  SELECT 'user_activity' AS table_name, * FROM user_activity
+  UNION ALL SELECT 'user_daily_activity', * FROM user_daily_activity
+  UNION ALL SELECT 'router_messages', * FROM router_messages
+  UNION ALL SELECT 'subscriber_lines', * FROM subscriber_lines
+  UNION ALL SELECT 'person_messages', * FROM person_messages
+)
+"""
+
+OFFSET_GAPS_SQL = "WITH " + TOPIC_UNION_CTE + r""",
+m AS (SELECT DISTINCT table_name, topic, part_no, msg_offset, msg_time FROM dumps),
+l AS (
+  SELECT *, lag(msg_time) OVER (PARTITION BY table_name, topic, part_no ORDER BY msg_offset) AS prev_time FROM m
+)
+SELECT table_name, topic, part_no, count(*) AS messages, min(msg_offset) AS min_offset,
+  max(msg_offset) AS max_offset, max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing,
+  min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time,
+  count(*) FILTER (WHERE msg_time < prev_time) AS out_of_order
+FROM l GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERIES_SQL = "WITH " + TOPIC_UNION_CTE + r"""
+SELECT table_name, count(*) AS rows,
+  count(DISTINCT (topic, part_no, msg_offset)) AS messages,
+  count(*) - count(DISTINCT (topic, part_no, msg_offset)) AS replayed_rows,
+  count(DISTINCT (topic, part_no, msg_offset)) - count(DISTINCT (coalesce(msg_key, chr(0)) || chr(1) || coalesce(value, chr(0)), msg_key IS NULL, value IS NULL)) AS retried
+FROM dumps GROUP BY table_name
+"""
+
+MIRRORED_DUPLICATES_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT 'user_activity' AS table_name, topic, part_no, msg_offset, value FROM user_activity WHERE value IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'user_daily_activity', topic, part_no, msg_offset, value FROM user_daily_activity WHERE value IS NOT NULL
+), v AS (
+  SELECT value, count(*) FILTER (WHERE table_name = 'user_activity') AS n_a,
+    count(*) FILTER (WHERE table_name = 'user_daily_activity') AS n_b
+  FROM m GROUP BY value
+)
+SELECT 'user_activity' AS table_name, sum(n_a) AS messages, count(*) FILTER (WHERE n_a > 0) AS distinct_values,
+  count(*) FILTER (WHERE n_a > 0 AND n_b > 0) AS shared_values, sum(n_a) FILTER (WHERE n_b > 0) AS shared_messages
+FROM v
+UNION ALL
+SELECT 'user_daily_activity', sum(n_b), count(*) FILTER (WHERE n_b > 0),
+  count(*) FILTER (WHERE n_a > 0 AND n_b > 0), sum(n_b) FILTER (WHERE n_a > 0)
+FROM v
+"""
+
+RAW_TOPIC_SNAPSHOT_SQL = "WITH " + TOPIC_UNION_CTE + r"""
+SELECT DISTINCT table_name, topic, part_no, msg_offset, msg_time, msg_key, value FROM dumps
+"""

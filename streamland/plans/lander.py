@@ -174,3 +174,66 @@ def land_person_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/rejects",
         database_location=f"{root}/{database}.db",
     ).select(*LANDED_COLUMNS)
+
+
+# --- reference SQL (DuckDB) stating what jobs of this module return; used by tests ---
+
+# Person messages decoded; statdate day from the date forms only.
+PERSONS_CTE = r"""
+pm AS (SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM person_messages),
+po AS (
+  SELECT *, CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM pm)
+), persons AS (
+  SELECT part_no, msg_offset, msg_time,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.id') AS INTEGER)
+         WHEN json_type(j, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.id'), '[+-]?[0-9]+')
+           THEN TRY_CAST(json_extract_string(j, '$.id') AS INTEGER) END AS id,
+    CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
+    CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER)
+         WHEN json_type(j, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.age'), '[+-]?[0-9]+')
+           THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age,
+    CASE WHEN json_type(j, '$.statdate') = 'VARCHAR' THEN json_extract_string(j, '$.statdate') END AS statdate_text
+  FROM po WHERE j IS NOT NULL
+), landed AS (
+  SELECT *, CASE WHEN regexp_full_match(statdate_text, '([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?)?')
+                 AND TRY_CAST(substr(statdate_text, 1, 10) AS DATE) IS NOT NULL
+            THEN substr(statdate_text, 1, 10) END AS statdate
+  FROM persons
+)
+"""
+
+PERSON_DECODE_SQL = "WITH " + PERSONS_CTE + "SELECT part_no, msg_offset, id, name, age, statdate_text FROM landed"
+
+LANDED_PARTITION_COMMITS_SQL = "WITH " + PERSONS_CTE + r"""
+SELECT statdate, count(*) AS rows, min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
+FROM landed GROUP BY statdate
+"""
+
+PERSON_REJECTS_SQL = "WITH " + PERSONS_CTE + r"""
+SELECT part_no, msg_offset, CASE WHEN value IS NULL THEN 'null value' ELSE 'malformed' END AS reason, value
+FROM po WHERE j IS NULL
+"""
+
+DAY_PARTITION_KEY_SQL = "WITH " + PERSONS_CTE + r"""
+SELECT statdate_text, any_value(statdate) AS day, count(*) AS messages FROM landed GROUP BY statdate_text
+"""
+
+PERSONS_AFTER_START_SQL = "WITH " + PERSONS_CTE + r"""
+SELECT part_no, msg_offset, id, name, age, statdate FROM landed
+WHERE msg_time >= TIMESTAMPTZ '2024-03-15 00:00:00+00'
+"""
+
+LATE_PERSON_EVENTS_SQL = "WITH " + PERSONS_CTE + r""",
+l AS (
+  SELECT *, CAST(timezone('UTC', msg_time) AS DATE) - CAST(statdate AS DATE) AS delay FROM landed
+  WHERE statdate IS NOT NULL
+)
+SELECT statdate, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days, max(msg_time) AS last_msg_time
+FROM l WHERE delay > 0 GROUP BY statdate
+"""
+
+LANDED_SINCE_CURSOR_SQL = "WITH " + PERSONS_CTE + r"""
+SELECT statdate, timezone('UTC', CAST(statdate AS TIMESTAMP)) AS partition_time, part_no, msg_offset, id, name, age
+FROM landed WHERE statdate > '2024-03-20'
+"""

@@ -117,3 +117,64 @@ def subscriber_field_failures(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_if(full & parse_java_double(F.get(f, 4)).isNull()).alias("bad_networktime"),
         F.count_if(full & parse_java_double(F.get(f, 5)).isNull()).alias("bad_receive"),
     )
+
+
+# --- reference SQL (DuckDB) stating what jobs of this module return; used by tests ---
+
+# Subscriber lines typed the way Java's split/parseInt/parseDouble would.
+SUBSCRIBERS_CTE = r"""
+lines AS (SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM subscriber_lines),
+f AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS fs FROM lines),
+typed AS (
+  SELECT *,
+    CASE WHEN len(fs) >= 7 AND regexp_full_match(fs[2], '[+-]?[0-9]+') THEN TRY_CAST(fs[2] AS INTEGER) END AS age_v,
+    CASE WHEN len(fs) >= 7 THEN
+      CASE WHEN regexp_full_match(lower(trim(fs[5], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?nan') THEN 'NaN'::DOUBLE
+           WHEN regexp_full_match(lower(trim(fs[5], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)')
+             THEN TRY_CAST(trim(fs[5], ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END END AS nt_v,
+    CASE WHEN len(fs) >= 7 THEN
+      CASE WHEN regexp_full_match(lower(trim(fs[6], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?nan') THEN 'NaN'::DOUBLE
+           WHEN regexp_full_match(lower(trim(fs[6], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)')
+             THEN TRY_CAST(trim(fs[6], ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END END AS rc_v
+  FROM f
+), judged AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null value' WHEN len(fs) < 7 THEN 'too few fields'
+    WHEN age_v IS NULL THEN 'bad age' WHEN nt_v IS NULL THEN 'bad networktime'
+    WHEN rc_v IS NULL THEN 'bad receive' END AS reason
+  FROM typed
+)
+"""
+
+SUBSCRIBER_PARSE_SQL = "WITH " + SUBSCRIBERS_CTE + r"""
+SELECT part_no, msg_offset, reason IS NULL AS accepted,
+  CASE WHEN reason IS NULL THEN fs[1] END AS name, CASE WHEN reason IS NULL THEN age_v END AS age,
+  CASE WHEN reason IS NULL THEN fs[3] END AS sex, CASE WHEN reason IS NULL THEN fs[4] END AS tel,
+  CASE WHEN reason IS NULL THEN nt_v END AS networktime, CASE WHEN reason IS NULL THEN rc_v END AS receive,
+  CASE WHEN reason IS NULL THEN fs[7] END AS city
+FROM judged
+"""
+
+SUBSCRIBER_REJECTS_SQL = "WITH " + SUBSCRIBERS_CTE + r"""
+SELECT part_no, msg_offset, reason, value FROM judged WHERE reason IS NOT NULL
+"""
+
+SUBSCRIBER_FIELD_FAILURES_SQL = "WITH " + SUBSCRIBERS_CTE + r"""
+SELECT topic, part_no, CAST(timezone('UTC', msg_time) AS DATE) AS day, count(*) AS lines,
+  count(*) FILTER (WHERE value IS NULL) AS null_values,
+  count(*) FILTER (WHERE value IS NOT NULL AND len(fs) < 7) AS short_lines,
+  count(*) FILTER (WHERE len(fs) >= 7 AND age_v IS NULL) AS bad_age,
+  count(*) FILTER (WHERE len(fs) >= 7 AND nt_v IS NULL) AS bad_networktime,
+  count(*) FILTER (WHERE len(fs) >= 7 AND rc_v IS NULL) AS bad_receive
+FROM typed GROUP BY ALL
+"""
+
+SUBSCRIBER_LOAD_AUDIT_SQL = "WITH " + SUBSCRIBERS_CTE + r""",
+raw AS (SELECT topic, part_no, count(*) AS rows FROM subscriber_lines GROUP BY ALL),
+typed_counts AS (
+  SELECT topic, part_no, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+  FROM judged GROUP BY ALL
+)
+SELECT raw.topic, raw.part_no, rows, messages, accepted, rejected
+FROM raw JOIN typed_counts USING (topic, part_no)
+"""

@@ -404,3 +404,283 @@ def list_merge_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def set_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's day set rebuilt from the add/remove change log."""
     return _set_from_changes(read_table(spark, tables_dir, "active_day_ops"))
+
+
+# --- reference SQL (DuckDB) stating what jobs of this module return; used by tests ---
+
+# Usable activity messages of both topics, one row per (source, message).
+ACTIVITY_CTE = r"""
+raw_activity AS (
+  SELECT 0 AS source, * FROM user_activity
+  UNION ALL
+  SELECT 1 AS source, * FROM user_daily_activity
+), msgs AS (
+  SELECT DISTINCT source, topic, part_no, msg_offset, msg_time, value FROM raw_activity
+), obj AS (
+  SELECT *, CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM msgs)
+), decoded AS (
+  SELECT source, topic, part_no, msg_offset, msg_time, value, j,
+    CASE WHEN json_type(j, '$.uuid') = 'VARCHAR' THEN json_extract_string(j, '$.uuid') END AS uuid,
+    CASE WHEN json_type(j, '$.pkg') = 'VARCHAR' THEN json_extract_string(j, '$.pkg') END AS pkg,
+    CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN json_extract_string(j, '$.channel') END AS channel,
+    CASE WHEN json_type(j, '$.bdModel') = 'VARCHAR' THEN json_extract_string(j, '$.bdModel') END AS bdModel,
+    CASE
+      WHEN json_type(j, '$.rectime') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
+      WHEN json_type(j, '$.rectime') = 'VARCHAR'
+           AND regexp_full_match(json_extract_string(j, '$.rectime'), '[+-]?[0-9]+')
+        THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
+    END AS rectime
+  FROM obj
+), act AS (
+  SELECT *, strftime(epoch_ms((rectime // 1000) * 1000), '%Y-%m-%d') AS day,
+         row_number() OVER (ORDER BY msg_time, source, part_no, msg_offset) AS ord
+  FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL
+)
+"""
+
+ACTIVITY_DECODE_SQL = r"""
+WITH msgs AS (SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM user_activity),
+obj AS (
+  SELECT *, CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM msgs)
+)
+SELECT part_no, msg_offset, msg_time,
+  CASE WHEN json_type(j, '$.uuid') = 'VARCHAR' THEN json_extract_string(j, '$.uuid') END AS uuid,
+  CASE WHEN json_type(j, '$.pkg') = 'VARCHAR' THEN json_extract_string(j, '$.pkg') END AS pkg,
+  CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN json_extract_string(j, '$.channel') END AS channel,
+  CASE WHEN json_type(j, '$.bdModel') = 'VARCHAR' THEN json_extract_string(j, '$.bdModel') END AS bdModel,
+  CASE
+    WHEN json_type(j, '$.rectime') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
+    WHEN json_type(j, '$.rectime') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.rectime'), '[+-]?[0-9]+')
+      THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
+  END AS rectime
+FROM obj WHERE j IS NOT NULL
+"""
+
+ACTIVITY_REJECTS_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT source, part_no, msg_offset,
+  CASE WHEN value IS NULL THEN 'null value' WHEN j IS NULL THEN 'malformed' ELSE 'no uuid' END AS reason
+FROM decoded WHERE j IS NULL OR uuid IS NULL
+"""
+
+ACTIVITY_UNION_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT source, part_no, msg_offset, msg_time, uuid, pkg, channel, bdModel, rectime FROM act
+"""
+
+PROFILE_AGGREGATE_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT md5(uuid) AS rowkey, uuid,
+  arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
+  arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
+  arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel,
+  min(rectime) AS first_seen,
+  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days
+FROM act GROUP BY uuid
+"""
+
+FIRST_SEEN_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid, min(rectime) AS first_seen, count(*) AS messages FROM act GROUP BY uuid
+"""
+
+DAILY_ACTIVE_USERS_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT day, count(DISTINCT uuid) AS users, count(*) AS messages FROM act WHERE day IS NOT NULL GROUP BY day
+"""
+
+# The table after the upsert: merged rows for active users, stored rows otherwise.
+PROFILE_TABLE_CTE = r"""
+agg AS (
+  SELECT md5(uuid) AS rowkey, uuid,
+    arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
+    arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
+    arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel,
+    min(rectime) AS first_seen,
+    list(day) FILTER (WHERE day IS NOT NULL) AS day_list
+  FROM act GROUP BY uuid
+), merged AS (
+  SELECT a.rowkey, a.uuid, a.pkg, a.channel, a.bdModel,
+    coalesce(s.f1.registerTime, CAST(a.first_seen AS VARCHAR)) AS registerTime,
+    array_to_string(list_sort(list_distinct(list_concat(
+      coalesce(a.day_list, []),
+      list_filter(coalesce(string_split(s.f1.activeDates, ','), []), lambda x: x <> '')))), ',') AS activeDates
+  FROM agg a LEFT JOIN user_profiles s ON a.rowkey = s.rowkey
+)
+"""
+
+PROFILE_MERGE_SQL = "WITH " + ACTIVITY_CTE + "," + PROFILE_TABLE_CTE + "SELECT * FROM merged"
+
+BUILD_USER_PROFILES_SQL = "WITH " + ACTIVITY_CTE + "," + PROFILE_TABLE_CTE + r"""
+SELECT * FROM merged
+UNION ALL
+SELECT s.rowkey, s.f1.uuid, s.f1.pkg, s.f1.channel, s.f1.bdModel, s.f1.registerTime, s.f1.activeDates
+FROM user_profiles s WHERE s.rowkey NOT IN (SELECT rowkey FROM merged)
+"""
+
+STORED_PAIRS_CTE = r"""
+pairs AS (
+  SELECT rowkey, f1.activeDates AS s1, lead(f1.activeDates) OVER (ORDER BY rowkey) AS s2 FROM user_profiles
+)
+"""
+
+LIST_MERGE_DISTINCT_SQL = "WITH " + STORED_PAIRS_CTE + r"""
+SELECT rowkey, s1, s2,
+  CASE WHEN s1 IS NULL AND s2 IS NULL THEN NULL ELSE
+    array_to_string(list_sort(list_distinct(list_filter(list_concat(
+      coalesce(string_split(s1, ','), []), coalesce(string_split(s2, ','), [])), lambda x: x <> ''))), ',')
+  END AS merged
+FROM pairs
+"""
+
+LIST_MERGE_ALL_SQL = "WITH " + STORED_PAIRS_CTE + r"""
+SELECT rowkey, s1, s2,
+  CASE WHEN s1 IS NULL THEN s2 WHEN s2 IS NULL THEN s1 ELSE
+    array_to_string(list_sort(string_split(regexp_replace(s1 || ',' || s2, ',+$', ''), ',')), ',')
+  END AS merged
+FROM pairs
+"""
+
+SET_FROM_CHANGES_SQL = r"""
+WITH kept AS (
+  SELECT * FROM active_day_ops
+  WHERE op IN ('add', 'remove') AND uuid IS NOT NULL AND day IS NOT NULL AND day <> ''
+), last AS (
+  SELECT uuid, day, arg_max(op, op_seq) AS op FROM kept GROUP BY uuid, day
+)
+SELECT uuid,
+  coalesce(array_to_string(list_sort(list(day) FILTER (WHERE op = 'add')), ','), '') AS days,
+  CAST(count(*) FILTER (WHERE op = 'add') AS INTEGER) AS members
+FROM last GROUP BY uuid
+"""
+
+LATEST_ATTRIBUTES_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid,
+  arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
+  arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
+  arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel
+FROM act GROUP BY uuid
+"""
+
+ACTIVE_DAYS_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid,
+  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days,
+  CAST(count(DISTINCT day) AS INTEGER) AS n_days
+FROM act GROUP BY uuid
+"""
+
+ACTIVE_DAYS_ROLLUP_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT uuid,
+  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days,
+  CAST(count(DISTINCT source) AS INTEGER) AS partials
+FROM act GROUP BY uuid
+"""
+
+DORMANT_PROFILES_SQL = "WITH " + ACTIVITY_CTE + r"""
+SELECT s.rowkey, s.f1.uuid AS uuid, s.f1.pkg AS pkg, s.f1.channel AS channel, s.f1.bdModel AS bdModel,
+  s.f1.registerTime AS registerTime, s.f1.activeDates AS activeDates
+FROM user_profiles s WHERE s.rowkey NOT IN (SELECT md5(uuid) FROM act)
+"""
+
+PROFILE_KEY_CHECK_SQL = r"""
+WITH p AS (
+  SELECT rowkey, f1, string_split(f1.activeDates, ',') AS parts FROM user_profiles
+), judged AS (
+  SELECT rowkey, CASE
+    WHEN f1 IS NULL THEN 'no profile'
+    WHEN f1.uuid IS NULL OR rowkey <> md5(f1.uuid) THEN 'key mismatch'
+    WHEN f1.registerTime IS NULL OR NOT regexp_full_match(f1.registerTime, '[0-9]+') THEN 'bad registerTime'
+    WHEN f1.activeDates IS NULL THEN 'bad activeDates'
+    WHEN f1.activeDates = '' THEN NULL
+    WHEN len(list_filter(parts, lambda x: NOT regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                     OR TRY_STRPTIME(x, '%Y-%m-%d') IS NULL)) > 0 THEN 'bad activeDates'
+    WHEN list_sort(list_distinct(parts)) <> parts THEN 'bad activeDates'
+  END AS reason
+  FROM p
+)
+SELECT rowkey, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+REGISTRATION_AFTER_FIRST_SEEN_SQL = "WITH " + ACTIVITY_CTE + r""",
+seen AS (SELECT md5(uuid) AS rowkey, uuid, min(rectime) AS first_seen FROM act GROUP BY uuid),
+s AS (
+  SELECT rowkey, TRY_CAST(f1.registerTime AS BIGINT) AS stored_register FROM user_profiles
+  WHERE f1 IS NOT NULL AND regexp_full_match(f1.registerTime, '[0-9]+')
+)
+SELECT s.rowkey, seen.uuid, s.stored_register, seen.first_seen, s.stored_register - seen.first_seen AS gap_ms
+FROM s JOIN seen ON s.rowkey = seen.rowkey WHERE s.stored_register > seen.first_seen
+"""
+
+UUID_SPELLING_VARIANTS_SQL = "WITH " + ACTIVITY_CTE + r""",
+per AS (SELECT uuid, count(*) AS n FROM act GROUP BY uuid),
+normed AS (
+  SELECT *, translate(trim(uuid, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS norm FROM per
+)
+SELECT norm, CAST(count(*) AS INTEGER) AS spellings, sum(n) AS messages,
+  arg_min(uuid, (-n, uuid)) AS canonical
+FROM normed GROUP BY norm HAVING count(*) > 1
+"""
+
+TOP_ACTIVE_DEVICES_SQL = "WITH " + ACTIVITY_CTE + r""",
+per AS (SELECT uuid, count(*) AS messages FROM act GROUP BY uuid),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY messages DESC, uuid) AS rnk,
+    messages / sum(messages) OVER () AS share
+  FROM per
+)
+SELECT CAST(rnk AS INTEGER) AS rank, uuid, messages, share FROM ranked WHERE rnk <= 20
+"""
+
+INGEST_LAG_HOURLY_SQL = "WITH " + ACTIVITY_CTE + r""",
+l AS (SELECT *, (epoch_us(msg_time) // 1000) - rectime AS lag_ms FROM act)
+SELECT source, date_trunc('hour', timezone('UTC', msg_time)) AS hour_start, count(*) AS messages,
+  count(rectime) AS with_rectime, count(*) FILTER (WHERE lag_ms > 3600000) AS late, max(lag_ms) AS max_lag_ms
+FROM l GROUP BY ALL
+"""
+
+LATE_ACTIVITY_ROWS_SQL = "WITH " + ACTIVITY_CTE + r""",
+d AS (SELECT *, CAST(timezone('UTC', msg_time) AS DATE) AS msg_day FROM act)
+SELECT msg_day, day AS event_day, count(*) AS messages, count(DISTINCT uuid) AS users
+FROM d WHERE day IS NOT NULL AND day < strftime(msg_day, '%Y-%m-%d') GROUP BY ALL
+"""
+
+MERGED_TABLE_CTE = "WITH " + ACTIVITY_CTE + "," + PROFILE_TABLE_CTE + r""",
+profiles AS (
+  SELECT * FROM merged
+  UNION ALL
+  SELECT s.rowkey, s.f1.uuid, s.f1.pkg, s.f1.channel, s.f1.bdModel, s.f1.registerTime, s.f1.activeDates
+  FROM user_profiles s WHERE s.rowkey NOT IN (SELECT rowkey FROM merged)
+)
+"""
+
+ACTIVE_DAY_HISTOGRAM_SQL = MERGED_TABLE_CTE + r"""
+SELECT CAST(len(list_filter(coalesce(string_split(activeDates, ','), []), lambda x: x <> '')) AS INTEGER) AS n_days,
+  count(*) AS users
+FROM profiles GROUP BY ALL
+"""
+
+CHANNEL_USER_COUNTS_SQL = MERGED_TABLE_CTE + r"""
+SELECT channel, pkg, count(*) AS users FROM profiles GROUP BY ALL
+"""
+
+NEW_USERS_PER_DAY_SQL = MERGED_TABLE_CTE + r"""
+SELECT CASE WHEN regexp_full_match(registerTime, '[0-9]+')
+            THEN CAST(epoch_ms((TRY_CAST(registerTime AS BIGINT) // 1000) * 1000) AS DATE) END AS register_day,
+  count(*) AS users
+FROM profiles GROUP BY ALL
+"""
+
+REGISTER_COHORT_RETENTION_SQL = MERGED_TABLE_CTE + r""",
+reg AS (
+  SELECT rowkey, CAST(epoch_ms((TRY_CAST(registerTime AS BIGINT) // 1000) * 1000) AS DATE) AS register_day,
+    unnest(list_filter(coalesce(string_split(activeDates, ','), []), lambda x: x <> '')) AS d
+  FROM profiles WHERE regexp_full_match(registerTime, '[0-9]+')
+), valid AS (
+  SELECT DISTINCT rowkey, register_day, CAST(TRY_STRPTIME(d, '%Y-%m-%d') AS DATE) AS dd FROM reg
+  WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(d, '%Y-%m-%d') IS NOT NULL
+)
+SELECT register_day, CAST(dd - register_day AS INTEGER) AS day_offset, count(DISTINCT rowkey) AS users
+FROM valid WHERE dd >= register_day GROUP BY ALL
+"""
+
+PROFILE_SNAPSHOT_AS_OF_SQL = BUILD_USER_PROFILES_SQL.replace(
+    "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL",
+    "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL AND msg_time < TIMESTAMPTZ '2024-03-15 00:00:00+00'",
+)

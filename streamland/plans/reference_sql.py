@@ -1,513 +1,69 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Registry of the reference SQL (DuckDB dialect) kept beside each job.
 
-Tests run each statement over the same Parquet tables, registered as views
-under their table names, and compare with the Spark job. Only jobs whose
-result plain SQL can state exactly are listed. The statements are written
-independently of the Spark code: row-at-a-time JSON functions, window
-functions over whole partitions - fine for test-sized tables, not for jobs.
+Each statement states what one job returns and lives in that job's module;
+tests run it over the same Parquet tables, registered as views under their
+table names, and compare with the Spark job.
 """
 
 from __future__ import annotations
 
-# Usable activity messages of both topics, one row per (source, message).
-ACTIVITY_CTE = r"""
-raw_activity AS (
-  SELECT 0 AS source, * FROM user_activity
-  UNION ALL
-  SELECT 1 AS source, * FROM user_daily_activity
-), msgs AS (
-  SELECT DISTINCT source, topic, part_no, msg_offset, msg_time, value FROM raw_activity
-), obj AS (
-  SELECT *, CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
-  FROM (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM msgs)
-), decoded AS (
-  SELECT source, topic, part_no, msg_offset, msg_time, value, j,
-    CASE WHEN json_type(j, '$.uuid') = 'VARCHAR' THEN json_extract_string(j, '$.uuid') END AS uuid,
-    CASE WHEN json_type(j, '$.pkg') = 'VARCHAR' THEN json_extract_string(j, '$.pkg') END AS pkg,
-    CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN json_extract_string(j, '$.channel') END AS channel,
-    CASE WHEN json_type(j, '$.bdModel') = 'VARCHAR' THEN json_extract_string(j, '$.bdModel') END AS bdModel,
-    CASE
-      WHEN json_type(j, '$.rectime') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
-      WHEN json_type(j, '$.rectime') = 'VARCHAR'
-           AND regexp_full_match(json_extract_string(j, '$.rectime'), '[+-]?[0-9]+')
-        THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
-    END AS rectime
-  FROM obj
-), act AS (
-  SELECT *, strftime(epoch_ms((rectime // 1000) * 1000), '%Y-%m-%d') AS day,
-         row_number() OVER (ORDER BY msg_time, source, part_no, msg_offset) AS ord
-  FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL
-)
-"""
-
-ACTIVITY_DECODE_SQL = r"""
-WITH msgs AS (SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM user_activity),
-obj AS (
-  SELECT *, CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
-  FROM (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM msgs)
-)
-SELECT part_no, msg_offset, msg_time,
-  CASE WHEN json_type(j, '$.uuid') = 'VARCHAR' THEN json_extract_string(j, '$.uuid') END AS uuid,
-  CASE WHEN json_type(j, '$.pkg') = 'VARCHAR' THEN json_extract_string(j, '$.pkg') END AS pkg,
-  CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN json_extract_string(j, '$.channel') END AS channel,
-  CASE WHEN json_type(j, '$.bdModel') = 'VARCHAR' THEN json_extract_string(j, '$.bdModel') END AS bdModel,
-  CASE
-    WHEN json_type(j, '$.rectime') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
-    WHEN json_type(j, '$.rectime') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.rectime'), '[+-]?[0-9]+')
-      THEN TRY_CAST(json_extract_string(j, '$.rectime') AS BIGINT)
-  END AS rectime
-FROM obj WHERE j IS NOT NULL
-"""
-
-ACTIVITY_REJECTS_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT source, part_no, msg_offset,
-  CASE WHEN value IS NULL THEN 'null value' WHEN j IS NULL THEN 'malformed' ELSE 'no uuid' END AS reason
-FROM decoded WHERE j IS NULL OR uuid IS NULL
-"""
-
-ACTIVITY_UNION_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT source, part_no, msg_offset, msg_time, uuid, pkg, channel, bdModel, rectime FROM act
-"""
-
-PROFILE_AGGREGATE_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT md5(uuid) AS rowkey, uuid,
-  arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
-  arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
-  arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel,
-  min(rectime) AS first_seen,
-  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days
-FROM act GROUP BY uuid
-"""
-
-FIRST_SEEN_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT uuid, min(rectime) AS first_seen, count(*) AS messages FROM act GROUP BY uuid
-"""
-
-DAILY_ACTIVE_USERS_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT day, count(DISTINCT uuid) AS users, count(*) AS messages FROM act WHERE day IS NOT NULL GROUP BY day
-"""
-
-# The table after the upsert: merged rows for active users, stored rows otherwise.
-_PROFILE_TABLE = r"""
-agg AS (
-  SELECT md5(uuid) AS rowkey, uuid,
-    arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
-    arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
-    arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel,
-    min(rectime) AS first_seen,
-    list(day) FILTER (WHERE day IS NOT NULL) AS day_list
-  FROM act GROUP BY uuid
-), merged AS (
-  SELECT a.rowkey, a.uuid, a.pkg, a.channel, a.bdModel,
-    coalesce(s.f1.registerTime, CAST(a.first_seen AS VARCHAR)) AS registerTime,
-    array_to_string(list_sort(list_distinct(list_concat(
-      coalesce(a.day_list, []),
-      list_filter(coalesce(string_split(s.f1.activeDates, ','), []), lambda x: x <> '')))), ',') AS activeDates
-  FROM agg a LEFT JOIN user_profiles s ON a.rowkey = s.rowkey
-)
-"""
-
-PROFILE_MERGE_SQL = "WITH " + ACTIVITY_CTE + "," + _PROFILE_TABLE + "SELECT * FROM merged"
-
-BUILD_USER_PROFILES_SQL = "WITH " + ACTIVITY_CTE + "," + _PROFILE_TABLE + r"""
-SELECT * FROM merged
-UNION ALL
-SELECT s.rowkey, s.f1.uuid, s.f1.pkg, s.f1.channel, s.f1.bdModel, s.f1.registerTime, s.f1.activeDates
-FROM user_profiles s WHERE s.rowkey NOT IN (SELECT rowkey FROM merged)
-"""
-
-# Passing envelopes in arrival order with their 10-second window and batch.
-_BATCHES = r"""
-env AS (
-  SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM router_messages
-), passing AS (
-  SELECT * FROM (
-    SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM env
-  ) WHERE t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT'
-    AND json_exists(t, '$.project') AND json_exists(t, '$.table') AND json_exists(t, '$.data')
-), windowed AS (
-  SELECT *, time_bucket(INTERVAL 10 SECOND, timezone('UTC', msg_time), TIMESTAMP '1970-01-01') AS window_start
-  FROM passing
-), ranked AS (
-  SELECT *, (row_number() OVER (PARTITION BY window_start ORDER BY msg_time, part_no, msg_offset) - 1) AS rn
-  FROM windowed
-)
-"""
-
-COUNT_BATCHES_SQL = "WITH " + _BATCHES + r"""
-SELECT window_start, CAST(rn // 100 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS rows,
-  arg_min(part_no, rn) AS first_part_no, arg_min(msg_offset, rn) AS first_msg_offset
-FROM ranked GROUP BY ALL
-"""
-
-TUMBLING_WINDOWS_SQL = "WITH " + _BATCHES + r"""
-SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS messages
-FROM windowed GROUP BY window_start
-"""
-
-_STORED_PAIRS = r"""
-pairs AS (
-  SELECT rowkey, f1.activeDates AS s1, lead(f1.activeDates) OVER (ORDER BY rowkey) AS s2 FROM user_profiles
-)
-"""
-
-LIST_MERGE_DISTINCT_SQL = "WITH " + _STORED_PAIRS + r"""
-SELECT rowkey, s1, s2,
-  CASE WHEN s1 IS NULL AND s2 IS NULL THEN NULL ELSE
-    array_to_string(list_sort(list_distinct(list_filter(list_concat(
-      coalesce(string_split(s1, ','), []), coalesce(string_split(s2, ','), [])), lambda x: x <> ''))), ',')
-  END AS merged
-FROM pairs
-"""
-
-LIST_MERGE_ALL_SQL = "WITH " + _STORED_PAIRS + r"""
-SELECT rowkey, s1, s2,
-  CASE WHEN s1 IS NULL THEN s2 WHEN s2 IS NULL THEN s1 ELSE
-    array_to_string(list_sort(string_split(regexp_replace(s1 || ',' || s2, ',+$', ''), ',')), ',')
-  END AS merged
-FROM pairs
-"""
-
-SET_FROM_CHANGES_SQL = r"""
-WITH kept AS (
-  SELECT * FROM active_day_ops
-  WHERE op IN ('add', 'remove') AND uuid IS NOT NULL AND day IS NOT NULL AND day <> ''
-), last AS (
-  SELECT uuid, day, arg_max(op, op_seq) AS op FROM kept GROUP BY uuid, day
-)
-SELECT uuid,
-  coalesce(array_to_string(list_sort(list(day) FILTER (WHERE op = 'add')), ','), '') AS days,
-  CAST(count(*) FILTER (WHERE op = 'add') AS INTEGER) AS members
-FROM last GROUP BY uuid
-"""
-
-_TOPIC_UNION = r"""
-dumps AS (
-  SELECT 'user_activity' AS table_name, * FROM user_activity
-  UNION ALL SELECT 'user_daily_activity', * FROM user_daily_activity
-  UNION ALL SELECT 'router_messages', * FROM router_messages
-  UNION ALL SELECT 'subscriber_lines', * FROM subscriber_lines
-  UNION ALL SELECT 'person_messages', * FROM person_messages
-)
-"""
-
-OFFSET_GAPS_SQL = "WITH " + _TOPIC_UNION + r""",
-m AS (SELECT DISTINCT table_name, topic, part_no, msg_offset, msg_time FROM dumps),
-l AS (
-  SELECT *, lag(msg_time) OVER (PARTITION BY table_name, topic, part_no ORDER BY msg_offset) AS prev_time FROM m
-)
-SELECT table_name, topic, part_no, count(*) AS messages, min(msg_offset) AS min_offset,
-  max(msg_offset) AS max_offset, max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing,
-  min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time,
-  count(*) FILTER (WHERE msg_time < prev_time) AS out_of_order
-FROM l GROUP BY ALL
-"""
-
-DUPLICATE_DELIVERIES_SQL = "WITH " + _TOPIC_UNION + r"""
-SELECT table_name, count(*) AS rows,
-  count(DISTINCT (topic, part_no, msg_offset)) AS messages,
-  count(*) - count(DISTINCT (topic, part_no, msg_offset)) AS replayed_rows,
-  count(DISTINCT (topic, part_no, msg_offset)) - count(DISTINCT (coalesce(msg_key, chr(0)) || chr(1) || coalesce(value, chr(0)), msg_key IS NULL, value IS NULL)) AS retried
-FROM dumps GROUP BY table_name
-"""
-
-# Subscriber lines typed the way Java's split/parseInt/parseDouble would.
-_SUBSCRIBERS = r"""
-lines AS (SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM subscriber_lines),
-f AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS fs FROM lines),
-typed AS (
-  SELECT *,
-    CASE WHEN len(fs) >= 7 AND regexp_full_match(fs[2], '[+-]?[0-9]+') THEN TRY_CAST(fs[2] AS INTEGER) END AS age_v,
-    CASE WHEN len(fs) >= 7 THEN
-      CASE WHEN regexp_full_match(lower(trim(fs[5], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?nan') THEN 'NaN'::DOUBLE
-           WHEN regexp_full_match(lower(trim(fs[5], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)')
-             THEN TRY_CAST(trim(fs[5], ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END END AS nt_v,
-    CASE WHEN len(fs) >= 7 THEN
-      CASE WHEN regexp_full_match(lower(trim(fs[6], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?nan') THEN 'NaN'::DOUBLE
-           WHEN regexp_full_match(lower(trim(fs[6], ' ' || chr(9) || chr(10) || chr(13))), '[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)')
-             THEN TRY_CAST(trim(fs[6], ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END END AS rc_v
-  FROM f
-), judged AS (
-  SELECT *, CASE WHEN value IS NULL THEN 'null value' WHEN len(fs) < 7 THEN 'too few fields'
-    WHEN age_v IS NULL THEN 'bad age' WHEN nt_v IS NULL THEN 'bad networktime'
-    WHEN rc_v IS NULL THEN 'bad receive' END AS reason
-  FROM typed
-)
-"""
-
-SUBSCRIBER_PARSE_SQL = "WITH " + _SUBSCRIBERS + r"""
-SELECT part_no, msg_offset, reason IS NULL AS accepted,
-  CASE WHEN reason IS NULL THEN fs[1] END AS name, CASE WHEN reason IS NULL THEN age_v END AS age,
-  CASE WHEN reason IS NULL THEN fs[3] END AS sex, CASE WHEN reason IS NULL THEN fs[4] END AS tel,
-  CASE WHEN reason IS NULL THEN nt_v END AS networktime, CASE WHEN reason IS NULL THEN rc_v END AS receive,
-  CASE WHEN reason IS NULL THEN fs[7] END AS city
-FROM judged
-"""
-
-SUBSCRIBER_REJECTS_SQL = "WITH " + _SUBSCRIBERS + r"""
-SELECT part_no, msg_offset, reason, value FROM judged WHERE reason IS NOT NULL
-"""
-
-# Person messages decoded; statdate day from the date forms only.
-_PERSONS = r"""
-pm AS (SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM person_messages),
-po AS (
-  SELECT *, CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
-  FROM (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM pm)
-), persons AS (
-  SELECT part_no, msg_offset, msg_time,
-    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.id') AS INTEGER)
-         WHEN json_type(j, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.id'), '[+-]?[0-9]+')
-           THEN TRY_CAST(json_extract_string(j, '$.id') AS INTEGER) END AS id,
-    CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
-    CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER)
-         WHEN json_type(j, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.age'), '[+-]?[0-9]+')
-           THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age,
-    CASE WHEN json_type(j, '$.statdate') = 'VARCHAR' THEN json_extract_string(j, '$.statdate') END AS statdate_text
-  FROM po WHERE j IS NOT NULL
-), landed AS (
-  SELECT *, CASE WHEN regexp_full_match(statdate_text, '([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?)?')
-                 AND TRY_CAST(substr(statdate_text, 1, 10) AS DATE) IS NOT NULL
-            THEN substr(statdate_text, 1, 10) END AS statdate
-  FROM persons
-)
-"""
-
-PERSON_DECODE_SQL = "WITH " + _PERSONS + "SELECT part_no, msg_offset, id, name, age, statdate_text FROM landed"
-
-LANDED_PARTITION_COMMITS_SQL = "WITH " + _PERSONS + r"""
-SELECT statdate, count(*) AS rows, min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
-FROM landed GROUP BY statdate
-"""
-
-SUBSCRIBER_FIELD_FAILURES_SQL = "WITH " + _SUBSCRIBERS + r"""
-SELECT topic, part_no, CAST(timezone('UTC', msg_time) AS DATE) AS day, count(*) AS lines,
-  count(*) FILTER (WHERE value IS NULL) AS null_values,
-  count(*) FILTER (WHERE value IS NOT NULL AND len(fs) < 7) AS short_lines,
-  count(*) FILTER (WHERE len(fs) >= 7 AND age_v IS NULL) AS bad_age,
-  count(*) FILTER (WHERE len(fs) >= 7 AND nt_v IS NULL) AS bad_networktime,
-  count(*) FILTER (WHERE len(fs) >= 7 AND rc_v IS NULL) AS bad_receive
-FROM typed GROUP BY ALL
-"""
-
-DESTINATION_NAME_COLLISIONS_SQL = r"""
-WITH env AS (
-  SELECT DISTINCT topic, part_no, msg_offset, value FROM router_messages
-), obj AS (
-  SELECT CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
-  FROM (SELECT trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM env)
-), names AS (
-  SELECT json_extract_string(j, '$.project') AS project, json_extract_string(j, '$.table') AS table_name,
-         1 AS env, false AS known
-  FROM obj
-  WHERE json_exists(j, '$.project') AND json_exists(j, '$.table') AND json_exists(j, '$.data')
-    AND json_type(j, '$.project') = 'VARCHAR' AND json_type(j, '$.table') = 'VARCHAR'
-  UNION ALL
-  SELECT namespace, table_name, 0, true FROM known_tables
-), per_name AS (
-  SELECT project, table_name, sum(env) AS envelopes, bool_or(known) AS known FROM names GROUP BY ALL
-)
-SELECT lower(project) AS folded_project, lower(table_name) AS folded_table,
-  CAST(count(*) AS INTEGER) AS spellings, list_sort(list(project || ':' || table_name)) AS names,
-  sum(envelopes) AS envelopes, bool_or(known) AS known
-FROM per_name GROUP BY ALL HAVING count(*) > 1
-"""
-
-LATEST_ATTRIBUTES_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT uuid,
-  arg_max(pkg, ord) FILTER (WHERE pkg IS NOT NULL) AS pkg,
-  arg_max(channel, ord) FILTER (WHERE channel IS NOT NULL) AS channel,
-  arg_max(bdModel, ord) FILTER (WHERE bdModel IS NOT NULL) AS bdModel
-FROM act GROUP BY uuid
-"""
-
-ACTIVE_DAYS_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT uuid,
-  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days,
-  CAST(count(DISTINCT day) AS INTEGER) AS n_days
-FROM act GROUP BY uuid
-"""
-
-ACTIVE_DAYS_ROLLUP_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT uuid,
-  coalesce(array_to_string(list_sort(list_distinct(list(day) FILTER (WHERE day IS NOT NULL))), ','), '') AS days,
-  CAST(count(DISTINCT source) AS INTEGER) AS partials
-FROM act GROUP BY uuid
-"""
-
-DORMANT_PROFILES_SQL = "WITH " + ACTIVITY_CTE + r"""
-SELECT s.rowkey, s.f1.uuid AS uuid, s.f1.pkg AS pkg, s.f1.channel AS channel, s.f1.bdModel AS bdModel,
-  s.f1.registerTime AS registerTime, s.f1.activeDates AS activeDates
-FROM user_profiles s WHERE s.rowkey NOT IN (SELECT md5(uuid) FROM act)
-"""
-
-PROFILE_KEY_CHECK_SQL = r"""
-WITH p AS (
-  SELECT rowkey, f1, string_split(f1.activeDates, ',') AS parts FROM user_profiles
-), judged AS (
-  SELECT rowkey, CASE
-    WHEN f1 IS NULL THEN 'no profile'
-    WHEN f1.uuid IS NULL OR rowkey <> md5(f1.uuid) THEN 'key mismatch'
-    WHEN f1.registerTime IS NULL OR NOT regexp_full_match(f1.registerTime, '[0-9]+') THEN 'bad registerTime'
-    WHEN f1.activeDates IS NULL THEN 'bad activeDates'
-    WHEN f1.activeDates = '' THEN NULL
-    WHEN len(list_filter(parts, lambda x: NOT regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                                     OR TRY_STRPTIME(x, '%Y-%m-%d') IS NULL)) > 0 THEN 'bad activeDates'
-    WHEN list_sort(list_distinct(parts)) <> parts THEN 'bad activeDates'
-  END AS reason
-  FROM p
-)
-SELECT rowkey, reason FROM judged WHERE reason IS NOT NULL
-"""
-
-REGISTRATION_AFTER_FIRST_SEEN_SQL = "WITH " + ACTIVITY_CTE + r""",
-seen AS (SELECT md5(uuid) AS rowkey, uuid, min(rectime) AS first_seen FROM act GROUP BY uuid),
-s AS (
-  SELECT rowkey, TRY_CAST(f1.registerTime AS BIGINT) AS stored_register FROM user_profiles
-  WHERE f1 IS NOT NULL AND regexp_full_match(f1.registerTime, '[0-9]+')
-)
-SELECT s.rowkey, seen.uuid, s.stored_register, seen.first_seen, s.stored_register - seen.first_seen AS gap_ms
-FROM s JOIN seen ON s.rowkey = seen.rowkey WHERE s.stored_register > seen.first_seen
-"""
-
-UUID_SPELLING_VARIANTS_SQL = "WITH " + ACTIVITY_CTE + r""",
-per AS (SELECT uuid, count(*) AS n FROM act GROUP BY uuid),
-normed AS (
-  SELECT *, translate(trim(uuid, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS norm FROM per
-)
-SELECT norm, CAST(count(*) AS INTEGER) AS spellings, sum(n) AS messages,
-  arg_min(uuid, (-n, uuid)) AS canonical
-FROM normed GROUP BY norm HAVING count(*) > 1
-"""
-
-TOP_ACTIVE_DEVICES_SQL = "WITH " + ACTIVITY_CTE + r""",
-per AS (SELECT uuid, count(*) AS messages FROM act GROUP BY uuid),
-ranked AS (
-  SELECT *, row_number() OVER (ORDER BY messages DESC, uuid) AS rnk,
-    messages / sum(messages) OVER () AS share
-  FROM per
-)
-SELECT CAST(rnk AS INTEGER) AS rank, uuid, messages, share FROM ranked WHERE rnk <= 20
-"""
-
-INGEST_LAG_HOURLY_SQL = "WITH " + ACTIVITY_CTE + r""",
-l AS (SELECT *, (epoch_us(msg_time) // 1000) - rectime AS lag_ms FROM act)
-SELECT source, date_trunc('hour', timezone('UTC', msg_time)) AS hour_start, count(*) AS messages,
-  count(rectime) AS with_rectime, count(*) FILTER (WHERE lag_ms > 3600000) AS late, max(lag_ms) AS max_lag_ms
-FROM l GROUP BY ALL
-"""
-
-LATE_ACTIVITY_ROWS_SQL = "WITH " + ACTIVITY_CTE + r""",
-d AS (SELECT *, CAST(timezone('UTC', msg_time) AS DATE) AS msg_day FROM act)
-SELECT msg_day, day AS event_day, count(*) AS messages, count(DISTINCT uuid) AS users
-FROM d WHERE day IS NOT NULL AND day < strftime(msg_day, '%Y-%m-%d') GROUP BY ALL
-"""
-
-_MERGED_TABLE = "WITH " + ACTIVITY_CTE + "," + _PROFILE_TABLE + r""",
-profiles AS (
-  SELECT * FROM merged
-  UNION ALL
-  SELECT s.rowkey, s.f1.uuid, s.f1.pkg, s.f1.channel, s.f1.bdModel, s.f1.registerTime, s.f1.activeDates
-  FROM user_profiles s WHERE s.rowkey NOT IN (SELECT rowkey FROM merged)
-)
-"""
-
-ACTIVE_DAY_HISTOGRAM_SQL = _MERGED_TABLE + r"""
-SELECT CAST(len(list_filter(coalesce(string_split(activeDates, ','), []), lambda x: x <> '')) AS INTEGER) AS n_days,
-  count(*) AS users
-FROM profiles GROUP BY ALL
-"""
-
-CHANNEL_USER_COUNTS_SQL = _MERGED_TABLE + r"""
-SELECT channel, pkg, count(*) AS users FROM profiles GROUP BY ALL
-"""
-
-NEW_USERS_PER_DAY_SQL = _MERGED_TABLE + r"""
-SELECT CASE WHEN regexp_full_match(registerTime, '[0-9]+')
-            THEN CAST(epoch_ms((TRY_CAST(registerTime AS BIGINT) // 1000) * 1000) AS DATE) END AS register_day,
-  count(*) AS users
-FROM profiles GROUP BY ALL
-"""
-
-REGISTER_COHORT_RETENTION_SQL = _MERGED_TABLE + r""",
-reg AS (
-  SELECT rowkey, CAST(epoch_ms((TRY_CAST(registerTime AS BIGINT) // 1000) * 1000) AS DATE) AS register_day,
-    unnest(list_filter(coalesce(string_split(activeDates, ','), []), lambda x: x <> '')) AS d
-  FROM profiles WHERE regexp_full_match(registerTime, '[0-9]+')
-), valid AS (
-  SELECT DISTINCT rowkey, register_day, CAST(TRY_STRPTIME(d, '%Y-%m-%d') AS DATE) AS dd FROM reg
-  WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(d, '%Y-%m-%d') IS NOT NULL
-)
-SELECT register_day, CAST(dd - register_day AS INTEGER) AS day_offset, count(DISTINCT rowkey) AS users
-FROM valid WHERE dd >= register_day GROUP BY ALL
-"""
-
-PROFILE_SNAPSHOT_AS_OF_SQL = BUILD_USER_PROFILES_SQL.replace(
-    "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL",
-    "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL AND msg_time < TIMESTAMPTZ '2024-03-15 00:00:00+00'",
-)
-
-SUBSCRIBER_LOAD_AUDIT_SQL = "WITH " + _SUBSCRIBERS + r""",
-raw AS (SELECT topic, part_no, count(*) AS rows FROM subscriber_lines GROUP BY ALL),
-typed_counts AS (
-  SELECT topic, part_no, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS accepted,
-    count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
-  FROM judged GROUP BY ALL
-)
-SELECT raw.topic, raw.part_no, rows, messages, accepted, rejected
-FROM raw JOIN typed_counts USING (topic, part_no)
-"""
-
-PERSON_REJECTS_SQL = "WITH " + _PERSONS + r"""
-SELECT part_no, msg_offset, CASE WHEN value IS NULL THEN 'null value' ELSE 'malformed' END AS reason, value
-FROM po WHERE j IS NULL
-"""
-
-DAY_PARTITION_KEY_SQL = "WITH " + _PERSONS + r"""
-SELECT statdate_text, any_value(statdate) AS day, count(*) AS messages FROM landed GROUP BY statdate_text
-"""
-
-PERSONS_AFTER_START_SQL = "WITH " + _PERSONS + r"""
-SELECT part_no, msg_offset, id, name, age, statdate FROM landed
-WHERE msg_time >= TIMESTAMPTZ '2024-03-15 00:00:00+00'
-"""
-
-LATE_PERSON_EVENTS_SQL = "WITH " + _PERSONS + r""",
-l AS (
-  SELECT *, CAST(timezone('UTC', msg_time) AS DATE) - CAST(statdate AS DATE) AS delay FROM landed
-  WHERE statdate IS NOT NULL
-)
-SELECT statdate, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days, max(msg_time) AS last_msg_time
-FROM l WHERE delay > 0 GROUP BY statdate
-"""
-
-LANDED_SINCE_CURSOR_SQL = "WITH " + _PERSONS + r"""
-SELECT statdate, timezone('UTC', CAST(statdate AS TIMESTAMP)) AS partition_time, part_no, msg_offset, id, name, age
-FROM landed WHERE statdate > '2024-03-20'
-"""
-
-MIRRORED_DUPLICATES_SQL = r"""
-WITH m AS (
-  SELECT DISTINCT 'user_activity' AS table_name, topic, part_no, msg_offset, value FROM user_activity WHERE value IS NOT NULL
-  UNION ALL
-  SELECT DISTINCT 'user_daily_activity', topic, part_no, msg_offset, value FROM user_daily_activity WHERE value IS NOT NULL
-), v AS (
-  SELECT value, count(*) FILTER (WHERE table_name = 'user_activity') AS n_a,
-    count(*) FILTER (WHERE table_name = 'user_daily_activity') AS n_b
-  FROM m GROUP BY value
-)
-SELECT 'user_activity' AS table_name, sum(n_a) AS messages, count(*) FILTER (WHERE n_a > 0) AS distinct_values,
-  count(*) FILTER (WHERE n_a > 0 AND n_b > 0) AS shared_values, sum(n_a) FILTER (WHERE n_b > 0) AS shared_messages
-FROM v
-UNION ALL
-SELECT 'user_daily_activity', sum(n_b), count(*) FILTER (WHERE n_b > 0),
-  count(*) FILTER (WHERE n_a > 0 AND n_b > 0), sum(n_b) FILTER (WHERE n_a > 0)
-FROM v
-"""
-
-RAW_TOPIC_SNAPSHOT_SQL = "WITH " + _TOPIC_UNION + r"""
-SELECT DISTINCT table_name, topic, part_no, msg_offset, msg_time, msg_key, value FROM dumps
-"""
+from streamland.plans.audit import (
+    DUPLICATE_DELIVERIES_SQL,
+    MIRRORED_DUPLICATES_SQL,
+    OFFSET_GAPS_SQL,
+    RAW_TOPIC_SNAPSHOT_SQL,
+)
+from streamland.plans.lander import (
+    DAY_PARTITION_KEY_SQL,
+    LANDED_PARTITION_COMMITS_SQL,
+    LANDED_SINCE_CURSOR_SQL,
+    LATE_PERSON_EVENTS_SQL,
+    PERSONS_AFTER_START_SQL,
+    PERSON_DECODE_SQL,
+    PERSON_REJECTS_SQL,
+)
+from streamland.plans.loader import (
+    SUBSCRIBER_FIELD_FAILURES_SQL,
+    SUBSCRIBER_LOAD_AUDIT_SQL,
+    SUBSCRIBER_PARSE_SQL,
+    SUBSCRIBER_REJECTS_SQL,
+)
+from streamland.plans.profiler import (
+    ACTIVE_DAYS_ROLLUP_SQL,
+    ACTIVE_DAYS_SQL,
+    ACTIVE_DAY_HISTOGRAM_SQL,
+    ACTIVITY_CTE,
+    ACTIVITY_DECODE_SQL,
+    ACTIVITY_REJECTS_SQL,
+    ACTIVITY_UNION_SQL,
+    BUILD_USER_PROFILES_SQL,
+    CHANNEL_USER_COUNTS_SQL,
+    DAILY_ACTIVE_USERS_SQL,
+    DORMANT_PROFILES_SQL,
+    FIRST_SEEN_SQL,
+    INGEST_LAG_HOURLY_SQL,
+    LATEST_ATTRIBUTES_SQL,
+    LATE_ACTIVITY_ROWS_SQL,
+    LIST_MERGE_ALL_SQL,
+    LIST_MERGE_DISTINCT_SQL,
+    NEW_USERS_PER_DAY_SQL,
+    PROFILE_AGGREGATE_SQL,
+    PROFILE_KEY_CHECK_SQL,
+    PROFILE_MERGE_SQL,
+    PROFILE_SNAPSHOT_AS_OF_SQL,
+    REGISTER_COHORT_RETENTION_SQL,
+    REGISTRATION_AFTER_FIRST_SEEN_SQL,
+    SET_FROM_CHANGES_SQL,
+    TOP_ACTIVE_DEVICES_SQL,
+    UUID_SPELLING_VARIANTS_SQL,
+)
+from streamland.plans.router import (
+    COUNT_BATCHES_SQL,
+    DESTINATION_NAME_COLLISIONS_SQL,
+    TUMBLING_WINDOWS_SQL,
+)
+
+__all__ = ["ACTIVITY_CTE", "ALL"]
 
 ALL: dict[str, str] = {
     "activity_decode": ACTIVITY_DECODE_SQL,

@@ -286,3 +286,58 @@ def destination_name_collisions(spark: SparkSession, tables_dir: str) -> DataFra
         F.max("known").alias("known"),
     )
     return folded.where(F.col("spellings") > 1)
+
+
+# --- reference SQL (DuckDB) stating what jobs of this module return; used by tests ---
+
+# Passing envelopes in arrival order with their 10-second window and batch.
+BATCHES_CTE = r"""
+env AS (
+  SELECT DISTINCT topic, part_no, msg_offset, msg_time, value FROM router_messages
+), passing AS (
+  SELECT * FROM (
+    SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM env
+  ) WHERE t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT'
+    AND json_exists(t, '$.project') AND json_exists(t, '$.table') AND json_exists(t, '$.data')
+), windowed AS (
+  SELECT *, time_bucket(INTERVAL 10 SECOND, timezone('UTC', msg_time), TIMESTAMP '1970-01-01') AS window_start
+  FROM passing
+), ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY window_start ORDER BY msg_time, part_no, msg_offset) - 1) AS rn
+  FROM windowed
+)
+"""
+
+COUNT_BATCHES_SQL = "WITH " + BATCHES_CTE + r"""
+SELECT window_start, CAST(rn // 100 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS rows,
+  arg_min(part_no, rn) AS first_part_no, arg_min(msg_offset, rn) AS first_msg_offset
+FROM ranked GROUP BY ALL
+"""
+
+TUMBLING_WINDOWS_SQL = "WITH " + BATCHES_CTE + r"""
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS messages
+FROM windowed GROUP BY window_start
+"""
+
+DESTINATION_NAME_COLLISIONS_SQL = r"""
+WITH env AS (
+  SELECT DISTINCT topic, part_no, msg_offset, value FROM router_messages
+), obj AS (
+  SELECT CASE WHEN t LIKE '{%}' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM env)
+), names AS (
+  SELECT json_extract_string(j, '$.project') AS project, json_extract_string(j, '$.table') AS table_name,
+         1 AS env, false AS known
+  FROM obj
+  WHERE json_exists(j, '$.project') AND json_exists(j, '$.table') AND json_exists(j, '$.data')
+    AND json_type(j, '$.project') = 'VARCHAR' AND json_type(j, '$.table') = 'VARCHAR'
+  UNION ALL
+  SELECT namespace, table_name, 0, true FROM known_tables
+), per_name AS (
+  SELECT project, table_name, sum(env) AS envelopes, bool_or(known) AS known FROM names GROUP BY ALL
+)
+SELECT lower(project) AS folded_project, lower(table_name) AS folded_table,
+  CAST(count(*) AS INTEGER) AS spellings, list_sort(list(project || ':' || table_name)) AS names,
+  sum(envelopes) AS envelopes, bool_or(known) AS known
+FROM per_name GROUP BY ALL HAVING count(*) > 1
+"""
