@@ -406,6 +406,33 @@ def set_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _set_from_changes(read_table(spark, tables_dir, "active_day_ops"))
 
 
+PROFILE_FIELDS_COMPARED = ("uuid", "pkg", "channel", "bdModel", "registerTime", "activeDates")
+
+
+def profile_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profile field: how many stored profiles touched by activity the merge changes.
+
+    Compares each stored row with its merged row (null equals null), so a
+    team can see how much of the table an upsert rewrites and which fields
+    drive it.
+    """
+    agg = aggregate_activity(inputs.activity(spark, tables_dir))
+    stored = inputs.stored_flat(spark, tables_dir)
+    merged = merge_profiles(agg, stored)
+    pairs = merged.alias("m").join(stored.alias("s"), "rowkey")
+    flags = pairs.select(
+        *[(~F.col(f"m.{f}").eqNullSafe(F.col(f"s.{f}"))).alias(f) for f in PROFILE_FIELDS_COMPARED]
+    )
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("profiles"),
+        *[F.count_if(F.col(f)).alias(f) for f in PROFILE_FIELDS_COMPARED],
+    )
+    stacked = ", ".join(f"'{f}', `{f}`" for f in PROFILE_FIELDS_COMPARED)
+    return counts.select(
+        F.expr(f"stack({len(PROFILE_FIELDS_COMPARED)}, {stacked}) AS (field, changed)"), "profiles"
+    ).select("field", "profiles", "changed")
+
+
 # --- reference SQL (DuckDB) stating what jobs of this module return; used by tests ---
 
 # Usable activity messages of both topics, one row per (source, message).
@@ -684,3 +711,15 @@ PROFILE_SNAPSHOT_AS_OF_SQL = BUILD_USER_PROFILES_SQL.replace(
     "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL",
     "FROM decoded WHERE j IS NOT NULL AND uuid IS NOT NULL AND msg_time < TIMESTAMPTZ '2024-03-15 00:00:00+00'",
 )
+
+PROFILE_FIELD_CHANGES_SQL = "WITH " + ACTIVITY_CTE + "," + PROFILE_TABLE_CTE + r""",
+pairs AS (
+  SELECT m.*, s.f1 AS sf FROM merged m JOIN user_profiles s ON m.rowkey = s.rowkey
+)
+SELECT 'uuid' AS field, count(*) AS profiles, count(*) FILTER (WHERE uuid IS DISTINCT FROM sf.uuid) AS changed FROM pairs
+UNION ALL SELECT 'pkg', count(*), count(*) FILTER (WHERE pkg IS DISTINCT FROM sf.pkg) FROM pairs
+UNION ALL SELECT 'channel', count(*), count(*) FILTER (WHERE channel IS DISTINCT FROM sf.channel) FROM pairs
+UNION ALL SELECT 'bdModel', count(*), count(*) FILTER (WHERE bdModel IS DISTINCT FROM sf.bdModel) FROM pairs
+UNION ALL SELECT 'registerTime', count(*), count(*) FILTER (WHERE registerTime IS DISTINCT FROM sf.registerTime) FROM pairs
+UNION ALL SELECT 'activeDates', count(*), count(*) FILTER (WHERE activeDates IS DISTINCT FROM sf.activeDates) FROM pairs
+"""

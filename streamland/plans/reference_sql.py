@@ -49,6 +49,7 @@ from streamland.plans.profiler import (
     NEW_USERS_PER_DAY_SQL,
     PROFILE_AGGREGATE_SQL,
     PROFILE_KEY_CHECK_SQL,
+    PROFILE_FIELD_CHANGES_SQL,
     PROFILE_MERGE_SQL,
     PROFILE_SNAPSHOT_AS_OF_SQL,
     REGISTER_COHORT_RETENTION_SQL,
@@ -110,4 +111,5 @@ ALL: dict[str, str] = {
     "landed_since_cursor": LANDED_SINCE_CURSOR_SQL,
     "mirrored_duplicates": MIRRORED_DUPLICATES_SQL,
     "raw_topic_snapshot": RAW_TOPIC_SNAPSHOT_SQL,
+    "profile_field_changes": PROFILE_FIELD_CHANGES_SQL,
 }

@@ -52,6 +52,7 @@ JOBS = {
     "landed_since_cursor": lander.landed_since_cursor,
     "mirrored_duplicates": audit.mirrored_duplicates,
     "raw_topic_snapshot": audit.raw_topic_snapshot,
+    "profile_field_changes": profiler.profile_field_changes,
 }
 
 
