@@ -255,3 +255,38 @@ def test_ranked_batches_equal_table_batching_on_a_burst(spark, tmp_dir):
     want = batch_summary(count_batches(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     cols = ["window_start", "batch_no", "rows", "first_part_no", "first_msg_offset"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_aggregate_stream_resumes_after_stop(spark, sf0001, tmp_dir):
+    from streamland.streaming.profiles import latest_aggregate, start_aggregate_stream
+
+    main_dir, mirror_dir = f"{tmp_dir}/main", f"{tmp_dir}/mirror"
+    main = read_topic_dump(spark, table_path(sf0001, "user_activity"))
+    mirror = read_topic_dump(spark, table_path(sf0001, "user_daily_activity"))
+    cut = F.lit("2024-03-10").cast("timestamp")
+    main.where(F.col("msg_time") < cut).write.parquet(main_dir)
+    mirror.where(F.col("msg_time") < cut).write.parquet(mirror_dir)
+
+    def run():
+        q = start_aggregate_stream(
+            spark, read_topic_stream(spark, main_dir), read_topic_stream(spark, mirror_dir),
+            f"{tmp_dir}/changes", f"{tmp_dir}/ck", trigger={"availableNow": True}, rocksdb=False,
+        )
+        q.awaitTermination()
+
+    run()
+    main.where(F.col("msg_time") >= cut).write.mode("append").parquet(main_dir)
+    mirror.where(F.col("msg_time") >= cut).write.mode("append").parquet(mirror_dir)
+    run()
+    got = latest_aggregate(spark, f"{tmp_dir}/changes").select(*profiler.profile_aggregate(spark, sf0001).columns)
+    assert _same(got, profiler.profile_aggregate(spark, sf0001))
+
+
+def test_lander_stream_reads_from_the_start_position(spark, sf0001, tmp_dir):
+    q = start_lander_stream(
+        spark, read_topic_stream(spark, table_path(sf0001, "person_messages")), "start_test", "persons",
+        f"{tmp_dir}/table", f"{tmp_dir}/rejects", f"{tmp_dir}/ck", start=lander.PERSONS_START,
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    assert _same(read_landed(spark, "start_test.persons"), lander.persons_after_start(spark, sf0001))
