@@ -290,3 +290,29 @@ def test_lander_stream_reads_from_the_start_position(spark, sf0001, tmp_dir):
     )
     q.awaitTermination()
     assert _same(read_landed(spark, "start_test.persons"), lander.persons_after_start(spark, sf0001))
+
+
+def test_router_stream_writes_rejects_with_reasons(spark, sf0001, tmp_dir):
+    from streamland.plans import router
+    from streamland.sources.topics import TOPIC_SCHEMA
+    from streamland.streaming.router import start_router_stream
+
+    dump = read_topic_dump(spark, table_path(sf0001, "router_messages"))
+    src = f"{tmp_dir}/in"
+    dump.write.parquet(src)
+    last = dump.agg(F.max("msg_time")).first()[0]
+    # A made-up marker message a day after the last one moves the watermark
+    # past every window; it is itself a reject (null value).
+    marker = spark.createDataFrame([("end", 0, 0, last, None, None)], TOPIC_SCHEMA).withColumn(
+        "msg_time", F.col("msg_time") + F.expr("INTERVAL 1 DAY")
+    )
+    marker.write.mode("append").parquet(src)
+    q = start_router_stream(
+        spark, read_topic_stream(spark, src), f"{tmp_dir}/cells", f"{tmp_dir}/rejects", f"{tmp_dir}/late",
+        f"{tmp_dir}/ck", trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(f"{tmp_dir}/rejects").where(F.col("topic") != "end").select(
+        "part_no", "msg_offset", "reason", "value"
+    )
+    assert _same(got, router.envelope_rejects(spark, sf0001))
