@@ -122,6 +122,9 @@ def batch_stream(
         else:
             emitted, pending = 0, rows.iloc[0:0]
         if not len(rows):
+            if state.exists:
+                # Only uncounted rows arrived: keep the window's flush armed.
+                state.setTimeoutTimestamp(int(end_ms))
             return
         todo = pd.concat([pending, rows], ignore_index=True).sort_values(order, kind="stable")
         todo = todo.reset_index(drop=True)
