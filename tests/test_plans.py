@@ -32,3 +32,19 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 def test_no_single_partition_exchange_in_profile_jobs(spark, sf0001):
     for job in (profiler.profile_aggregate, profiler.profile_merge, profiler.daily_profile_changes):
         assert "SinglePartition" not in _plan(job(spark, sf0001)), job.__name__
+
+
+def test_numeric_summaries_plan_as_hash_aggregates(spark, sf0001):
+    from streamland.plans import lander as lander_jobs
+
+    for job in (router.count_batches, profiler.set_from_changes, lander_jobs.day_partition_key):
+        assert "SortAggregate" not in _plan(job(spark, sf0001)), job.__name__
+
+
+def test_profile_merge_is_a_sort_merge_join_without_broadcast_hints(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(profiler.merged_profile_table(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "FullOuter" in plan
