@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from streamland.llm.tables import staged, table
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHARD_ROWS = 20_000
+SHARD_ROWS = 2_000
 SLOT_STRETCH = 1 << 16
 
 
