@@ -25,7 +25,7 @@ CLASSES = 128
 END, START = CLASSES - 2, CLASSES - 1
 PAIR_BUCKETS = 4096
 ADDED = 0.1
-ENTRIES_AT_ONCE = 1 << 21
+ENTRIES_AT_ONCE = 1 << 20
 WORD_EVENT, CONTEXT_EVENT = 0, 1
 
 
@@ -150,7 +150,7 @@ def fit_classes(events: DataFrame, steps: int = 30, rate: float = 0.3, tasks: in
     for step in range(1, steps + 1):
         flat = sum(
             np.frombuffer(row.slope, np.float32).astype(np.float64)
-            for row in spread.mapInArrow(_gradient(model), "loss double, slope binary").collect()
+            for row in spread.coalesce(tasks).mapInArrow(_gradient(model), "loss double, slope binary").collect()
         )
         slopes = np.split((flat / total).astype(np.float32), np.cumsum([part.size for part in model.parts()])[:-1])
         for part, slope, mean, square in zip(model.parts(), slopes, means, squares):
