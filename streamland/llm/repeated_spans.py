@@ -200,7 +200,8 @@ def remove_repeats(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame
     found = keyed.filter(F.octet_length("text") >= WINDOW).mapInArrow(
         _anchor_rows, "anchor long, text_id binary, place int, first int, last int"
     )
-    again = found.groupBy(F.col("anchor").alias("same")).count().filter("count > 1")
+    # Written first, so that the join can split an anchor found in very many places.
+    again = staged(found.groupBy(F.col("anchor").alias("same")).count().filter("count > 1").select("same"), "repeated-anchors")
     hit = F.struct("anchor", "place", "first", "last")
     hits = found.join(again, F.col("anchor") == F.col("same")).groupBy(F.col("text_id").alias("of")).agg(F.collect_set(hit).alias("hits"))
     distinct = keyed.groupBy("text_id").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
