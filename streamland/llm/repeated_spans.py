@@ -28,6 +28,7 @@ ANCHOR = 50
 PLACE_BITS = np.uint64(28)
 GROUP_LIMIT = 50_000
 ROWS_AT_ONCE = 100_000
+NAMES_KEPT = 500_000
 
 
 def anchors(texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -63,11 +64,14 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The string around each repeated anchor; its bytes go with the first row of a batch that has it."""
+    """The string around each repeated anchor; its bytes go with the first row of a task that has it."""
     names = ["text_id", "copies", "start", "anchor", "before", "string_id", "body"]
     kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    met: set[bytes] = set()
     for batch in batches:
-        rows, met = [], set()
+        rows = []
+        if len(met) > NAMES_KEPT:
+            met.clear()
         for row in batch.to_pylist():
             text = row["text"].encode()
             for hit in row["hits"]:
@@ -78,7 +82,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 met.add(name)
             if len(rows) > ROWS_AT_ONCE:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
-                rows, met = [], set()
+                rows = []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 

@@ -8,8 +8,23 @@ from pyspark.sql import functions as F
 from streamland.session import scratch_path
 
 
+# Texts differ in length by orders of magnitude, so what a task hands to Python
+# at a time is bounded in bytes as well as in rows.
+BATCH_BOUNDS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Apply the bounds to the session; safe to call often."""
+    for key, value in BATCH_BOUNDS.items():
+        spark.conf.set(key, value)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -19,6 +34,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later jobs then start from files every executor can reach, so a lost
     executor costs a re-read and not a recomputation.
     """
+    bound_batches(df.sparkSession)
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
