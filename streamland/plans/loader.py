@@ -78,7 +78,7 @@ def run_loader(
         ).write.mode("append").parquet(rejects_path)
         accepted = typed.where("accepted").select(*POSITION, *SUBSCRIBER_COLUMNS)
         if jdbc_url is not None:
-            jdbc_append(accepted, jdbc_url, table, properties)
+            jdbc_append(accepted.select(*SUBSCRIBER_COLUMNS), jdbc_url, table, properties)
         if table_path is not None:
             accepted.write.mode("append").parquet(table_path)
     finally:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from streamland.operators.envelopes import NAME_PATTERN
 
 CELL_COLUMNS = ("project", "table_name", "rowkey", "family", "qualifier", "value")
-# Upper bound on destinations created in one run; more means bad input.
-MAX_NEW_DESTINATIONS = 10_000
+# Stated on reading, or a destination named 007 would come back as a number.
+CELL_SCHEMA = ", ".join(f"{name} STRING" for name in CELL_COLUMNS)
 
 
 def write_cells(cells: DataFrame, root: str, mode: str = "append") -> None:
@@ -26,7 +26,7 @@ def write_cells(cells: DataFrame, root: str, mode: str = "append") -> None:
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
     """Read every destination's cells back."""
-    return spark.read.parquet(root).select(*CELL_COLUMNS)
+    return spark.read.schema(CELL_SCHEMA).parquet(root).select(*CELL_COLUMNS)
 
 
 def missing_destinations(destinations: DataFrame, known: DataFrame) -> DataFrame:
@@ -52,12 +52,10 @@ def create_destinations(
     """Create missing namespaces and tables in the catalog, pointing at ``root``.
 
     ``to_create`` holds validated ``project, table_name`` pairs; only the
-    distinct pairs (a handful per run) reach the driver. Names are checked
+    distinct pairs reach the driver, a partition at a time. Names are checked
     again before any DDL is issued.
     """
-    rows = to_create.select("project", "table_name").distinct().limit(MAX_NEW_DESTINATIONS + 1).collect()
-    if len(rows) > MAX_NEW_DESTINATIONS:
-        raise ValueError(f"more than {MAX_NEW_DESTINATIONS} new destinations in one run")
+    rows = to_create.select("project", "table_name").distinct().toLocalIterator()
     import re
 
     name_ok = re.compile(NAME_PATTERN.replace(r"\z", "") + "$")

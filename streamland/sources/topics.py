@@ -122,7 +122,6 @@ def kafka_options(
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if user is not None:
         login = "org.apache.kafka.common.security.scram.ScramLoginModule"

@@ -18,7 +18,6 @@ def start_loader_stream(
     rejects_path: str,
     checkpoint: str,
     tap_path: str | None = None,
-    tap_console: bool = False,
     trigger: dict | None = None,
     jdbc_url: str | None = None,
     jdbc_table: str = "brtl_pd_rtl",
@@ -27,22 +26,19 @@ def start_loader_stream(
     """Start the loader on a stream of subscriber lines.
 
     Each micro-batch is read once and used twice: the raw lines go to the
-    tap (files under ``tap_path``, or the driver console with
-    ``tap_console``) as a second consumer of the same batch, and the typed
-    rows to the table. Rows keep their source position and are written under their
+    tap (files under ``tap_path``) as a second consumer of the same batch,
+    and the typed rows to the table. Rows keep their source position and are written under their
     batch id, so a replayed batch replaces its own rows. No row is dropped
     for arriving late. Copies of a message inside a batch collapse here;
     copies in different batches (overlapping dumps) collapse when the table
     is read with ``read_loaded``. With ``jdbc_url`` the accepted rows are
-    also appended to ``jdbc_table`` (at-least-once: a relational target
-    needs a unique key on the position to be exact).
+    also appended to ``jdbc_table``, which has the subscriber columns alone
+    (at-least-once: a batch repeated after a failure is appended again).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.distinct().persist()
         try:
-            if tap_console:
-                batch.select("value").show(truncate=False)
             if tap_path is not None:
                 overwrite_batch(batch.select("topic", "part_no", "msg_offset", "value"), tap_path, batch_id)
             typed = parse_subscribers(batch)
@@ -54,7 +50,7 @@ def start_loader_stream(
                 batch_id,
             )
             if jdbc_url is not None:
-                jdbc_append(accepted, jdbc_url, jdbc_table, jdbc_properties)
+                jdbc_append(accepted.select(*SUBSCRIBER_COLUMNS), jdbc_url, jdbc_table, jdbc_properties)
         finally:
             batch.unpersist()
 

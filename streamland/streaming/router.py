@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamland.operators.envelopes import decode_envelopes, payload_cells, routable
 from streamland.session import prepare
-from streamland.sinks.cells import CELL_COLUMNS, create_destinations, missing_destinations
+from streamland.sinks.cells import CELL_COLUMNS, CELL_SCHEMA, create_destinations, missing_destinations
 from streamland.sources.topics import MESSAGE_KEY
 from streamland.streaming.batching import BATCH_ROWS, WATERMARK, WINDOW_SECONDS, batch_stream
 from streamland.streaming.ranked_batches import start_ranked_batches
@@ -134,7 +134,7 @@ def start_router_stream(
 
 def read_stream_cells(spark: SparkSession, cell_root: str) -> DataFrame:
     """Cells written by the router stream, all batches."""
-    return spark.read.parquet(cell_root).select(*CELL_COLUMNS)
+    return spark.read.schema(CELL_SCHEMA).parquet(cell_root).select(*CELL_COLUMNS)
 
 
 def _delay_ms(delay: str) -> int:
