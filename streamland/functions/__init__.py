@@ -1,7 +1,6 @@
 """Column functions: JVM-side expressions used inside the table operators."""
 
 from streamland.functions.json import (
-    field_is_null,
     field_variant,
     int_field,
     int_value,

@@ -26,12 +26,25 @@ def trim_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(_WS))
 
 
+def _one_value(t: Column) -> Column:
+    """True when the JSON text ``t``, which starts with an object, holds nothing after it.
+
+    Spark's readers stop at the end of the first value and ignore the rest.
+    Where the first closing brace is also the last character there is no
+    rest. Otherwise the text is read as the first item of an array whose
+    second item is the text's own hash: only a single value leaves the hash
+    in second place.
+    """
+    digest = F.xxhash64(t).cast("string")
+    wrapped = F.concat(F.lit("["), t, F.lit(","), digest, F.lit("]"))
+    return (F.instr(t, "}") == F.length(t)) | (F.get_json_object(wrapped, "$[1]") == digest)
+
+
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when its trimmed form is a JSON object, else null.
 
-    Null text, malformed text, arrays and scalars all give null. The brace
-    checks reject text that merely starts with an object and carries more
-    after it.
+    Null text, malformed text, arrays, scalars and an object with more text
+    after it all give null.
     """
     # Repeated keys must resolve to their last value; the parser reads that
     # choice from the session when the plan is built.
@@ -40,7 +53,7 @@ def json_object(text: Column) -> Column:
         prepare(session)
     t = trim_ws(text)
     return F.when(
-        t.startswith("{") & t.endswith("}"), F.try_parse_json(t)
+        t.startswith("{") & t.endswith("}") & _one_value(t), F.try_parse_json(t)
     ).otherwise(F.lit(None).cast("variant"))
 
 
@@ -69,7 +82,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
         "allowNonNumericNumbers": "false",
     }
     parsed = F.from_json(t, ddl, options)
-    ok = t.startswith("{") & t.endswith("}") & parsed[_CORRUPT].isNull()
+    ok = t.startswith("{") & t.endswith("}") & parsed[_CORRUPT].isNull() & _one_value(t)
     return F.when(ok, F.struct(*[parsed[n].alias(n) for n in names]))
 
 
@@ -100,11 +113,6 @@ def field_variant(v: Column, name: str) -> Column:
     return F.variant_get(v, _path(name), "variant")
 
 
-def field_is_null(v: Column, name: str) -> Column:
-    """True when key ``name`` is present with a JSON null value."""
-    return F.coalesce(F.is_variant_null(field_variant(v, name)), F.lit(False))
-
-
 def string_field(v: Column, name: str) -> Column:
     """String value of key ``name``; null when missing, JSON null or not a string."""
     x = field_variant(v, name)

@@ -46,6 +46,12 @@ ENVELOPE_COLUMNS = (
 )
 
 
+def is_envelope(text: Column) -> Column:
+    """True when ``text`` is a JSON object with the three keys; null values count as present."""
+    j = object_fields(text, REQUIRED_KEYS)
+    return F.coalesce(j["project"].isNotNull() & j["table"].isNotNull() & j["data"].isNotNull(), F.lit(False))
+
+
 def _payload_object(d: Column) -> Column:
     """VARIANT object of ``data``: itself, or the object a string holds."""
     kind = F.schema_of_variant(d)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import uuid as _uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamland.functions.times import epoch_millis, utc_date
 from streamland.operators.batching import (
@@ -25,15 +27,17 @@ from streamland.operators.envelopes import (
     payload_cells as _payload_cells,
     routable,
 )
+from streamland.operators.ordering import join_null_safe
 from streamland.plans import inputs
 from streamland.session import scratch_path
 from streamland.sinks.cells import (
+    CELL_SCHEMA,
     create_destinations,
     missing_destinations,
     read_cells,
     write_cells,
 )
-from streamland.sources.topics import distinct_messages, read_table
+from streamland.sources.topics import MESSAGE_KEY, distinct_messages, read_table
 
 ROUTER_TOPIC = "router_messages"
 
@@ -208,6 +212,18 @@ def batch_destination_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the router ---------------------------------------------------------------------
 
 
+REJECT_COLUMNS = (*MESSAGE_KEY, "msg_time", "reason", "value")
+
+
+def _without(new: DataFrame, path: str, schema: StructType | str, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose keys are not stored under ``path`` yet."""
+    try:
+        stored = new.sparkSession.read.schema(schema).parquet(path).select(*keys)
+    except AnalysisException:  # nothing written yet
+        return new
+    return join_null_safe(new, stored, keys, "left_anti")
+
+
 def run_router(
     spark: SparkSession,
     messages: DataFrame,
@@ -222,14 +238,19 @@ def run_router(
     namespaces and tables (only from routable rows, and only when
     ``database_prefix`` is given), and writes all cells in one partitioned
     write - one set of files per destination. Row keys come from message
-    positions, so a rerun rewrites the same cells. Returns the cells.
+    positions, so a run started again into the same folders, after a failure
+    or over a longer topic, adds only the cells and rejects that are not
+    there yet. Returns the cells.
     """
     decoded = decode_envelopes(distinct_messages(messages)).persist()
     try:
-        decoded.where(F.col("reason").isNotNull()).select(
-            "topic", "part_no", "msg_offset", "msg_time", "reason", "value"
-        ).write.mode("errorifexists").parquet(rejects_path)
-        cells = _payload_cells(routable(decoded))
+        rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+        _without(rejects, rejects_path, rejects.schema, [*MESSAGE_KEY, "msg_time"]).write.mode("append").parquet(
+            rejects_path
+        )
+        cells = _without(
+            _payload_cells(routable(decoded)), cell_root, CELL_SCHEMA, ["project", "table_name", "rowkey", "qualifier"]
+        )
         if database_prefix is not None:
             dest = routable(decoded).select("project", "table_name").distinct()
             if known is not None:

@@ -20,8 +20,12 @@ CELL_SCHEMA = ", ".join(f"{name} STRING" for name in CELL_COLUMNS)
 
 
 def write_cells(cells: DataFrame, root: str, mode: str = "append") -> None:
-    """Write cells under ``root``, one folder per destination."""
-    cells.select(*CELL_COLUMNS).write.mode(mode).partitionBy("project", "table_name").parquet(root)
+    """Write cells under ``root``, one folder per destination.
+
+    Rebalancing gives a small destination one file and splits a busy one.
+    """
+    spread = cells.select(*CELL_COLUMNS).hint("rebalance", "project", "table_name")
+    spread.write.mode(mode).partitionBy("project", "table_name").parquet(root)
 
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -47,21 +51,25 @@ def missing_destinations(destinations: DataFrame, known: DataFrame) -> DataFrame
 
 
 def create_destinations(
-    spark: SparkSession, to_create: DataFrame, root: str, database_prefix: str = ""
+    spark: SparkSession, to_create: DataFrame, root: str, database_prefix: str = "", made: set | None = None
 ) -> list[tuple[str, str]]:
     """Create missing namespaces and tables in the catalog, pointing at ``root``.
 
     ``to_create`` holds validated ``project, table_name`` pairs; only the
     distinct pairs reach the driver, a partition at a time. Names are checked
-    again before any DDL is issued.
+    again before any DDL is issued. Pairs in ``made`` are passed over, and new
+    ones are added to it.
     """
     rows = to_create.select("project", "table_name").distinct().toLocalIterator()
     import re
 
     name_ok = re.compile(NAME_PATTERN.replace(r"\z", "") + "$")
+    made = set() if made is None else made
     created = []
     for r in rows:
         project, table = r["project"], r["table_name"]
+        if (project, table) in made:
+            continue
         if not (name_ok.match(project) and name_ok.match(table)):
             raise ValueError(f"refusing to create destination {project!r}:{table!r}")
         db = f"{database_prefix}{project}"
@@ -72,7 +80,9 @@ def create_destinations(
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` "
             "(rowkey STRING, family STRING, qualifier STRING, value STRING) "
-            f"USING parquet LOCATION '{location}'"
+            # Files of a stream lie in one folder per micro-batch, which is not a column.
+            f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
         )
+        made.add((project, table))
         created.append((project, table))
     return created

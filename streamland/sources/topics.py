@@ -55,14 +55,14 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: T.StructType = TOPIC_SCHEMA
 ) -> DataFrame:
     """Read topic-dump files as a stream with the topic schema.
 
     ``path`` may be a folder (new files are picked up as they land) or a
     single file, which the file source accepts only as a glob.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_path(spark, path))
@@ -78,21 +78,6 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def spread_small_input(df: DataFrame, keys: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
-    """Hash-partition an input that arrives in fewer partitions than there are cores.
-
-    A small dump stored as one row group is read by one task, which then
-    decodes every message alone. Below the cluster's parallelism the rows
-    are spread by message key; a large input, already read by many tasks,
-    passes through untouched. Spreading by the message key also means a
-    later ``distinct`` of messages needs no further shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message.
 
@@ -103,6 +88,19 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def distinct_message_stream(df: DataFrame) -> DataFrame:
+    """One row per message of a stream, however late a copy arrives.
+
+    Set no watermark before this step: Spark drops rows behind it. The state
+    store keeps the position and a hash of every message seen, not its text.
+    """
+    return (
+        df.withColumn("_digest", F.xxhash64(*df.columns))
+        .dropDuplicates([*MESSAGE_KEY, "_digest"])
+        .drop("_digest")
+    )
+
+
 def kafka_options(
     brokers: str,
     topic: str,

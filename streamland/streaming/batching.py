@@ -2,18 +2,24 @@
 
 State per (keys, window) holds how many rows were already emitted and the
 rows of the unfinished batch (always fewer than ``n``). Full batches are
-emitted as soon as they fill; the remainder is emitted when the watermark
-passes the window end (an event-time timeout), and the state is dropped.
-Rows whose window was already flushed are emitted as late and not batched.
+emitted as soon as they fill; the remainder is emitted once the watermark has
+passed the window end, and the state is dropped. Rows whose window was
+already flushed are emitted as late and not batched.
 
-Only the stateful step runs in Python, on Arrow batches; decoding before it
-and writing after it stay in the JVM.
+Timers run on the processing clock and look at the watermark: with an
+event-time timeout Spark would drop late rows before this step sees them.
+Such a query runs a micro-batch at every trigger, with or without new data,
+so a bounded run is ended by ``finish_batches`` and not by ``availableNow``.
+
+Each window is one group, so pass narrow columns: positions, not payloads.
+Only the stateful step runs in Python, on Arrow batches.
 """
 
 from __future__ import annotations
 
 import pickle
 import sys
+import time
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -21,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # The stateful step runs in Python workers; ship this module's code with it so
@@ -30,6 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_ROWS = 100
 WINDOW_SECONDS = 10
 WATERMARK = "1 minute"
+POLL_MS = 1_000  # how often an idle window looks at the watermark
 ORDER = ("_ms", "part_no", "msg_offset", "topic")
 
 _STATE = T.StructType(
@@ -52,12 +60,13 @@ def batch_stream(
     Adds ``window_start`` (TIMESTAMP), ``batch_no`` and ``seq_in_window``
     (null for rows not batched) and ``kind``: 'batched', 'late', or 'passed'
     for rows where the boolean column ``counted`` is false (they go straight
-    through without being counted). Output mode is append. Pass
+    through without being counted). Rows without a time belong to no window
+    and are left out, as in a table's windows. Output mode is append. Pass
     ``watermark=None`` when the input already carries a watermark on
     ``time_col``.
 
-    With ``flush_after_ms`` the remainder is flushed on a wall-clock timer
-    instead: once no row has reached a window for that long, its partial
+    With ``flush_after_ms`` the remainder is also flushed on a wall-clock
+    timer: once no row has reached a window for that long, its partial
     batch is emitted; the window's counter is kept until the watermark
     passes its end, so later rows continue the numbering.
     """
@@ -65,7 +74,7 @@ def batch_stream(
     ms = F.unix_millis(F.col(time_col))
     if watermark is not None:
         df = df.withWatermark(time_col, watermark)
-    staged = df.withColumn("_ms", ms).withColumn(
+    staged = df.where(F.col(time_col).isNotNull()).withColumn("_ms", ms).withColumn(
         "_window_ms", ms - F.pmod(ms, F.lit(width_ms))
     )
     if counted is None:
@@ -83,75 +92,84 @@ def batch_stream(
     )
     names = [f.name for f in payload]
     order = [c for c in ORDER if c in names]
+    timer_ms = flush_after_ms or POLL_MS
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_ms = int(key[-1])
-        end_ms = window_ms + width_ms
-        if flush_after_ms is not None:
-            yield from _step_on_timer(frames, state, end_ms, n, order, flush_after_ms)
-            return
-        if state.hasTimedOut:
+        emitted, pending = 0, None
+        if state.exists:
             emitted, blob = state.get
-            state.remove()
             pending = pickle.loads(blob)
-            if len(pending):
-                yield _emit(pending, emitted, n, "batched")
+        watermark_ms = state.getCurrentWatermarkMs()  # 0 until the first rows have set it
+        closed = watermark_ms > 0 and watermark_ms >= int(key[-1]) + width_ms
+        if state.hasTimedOut:
+            if len(pending) and (closed or flush_after_ms is not None):
+                yield _emit(pending, emitted, n)
+                emitted += len(pending)
+                pending = pending.iloc[0:0]
+            if closed:
+                state.remove()
+            else:
+                state.update((int(emitted), pickle.dumps(pending)))
+                state.setTimeoutDuration(timer_ms)
             return
         rows = pd.concat(list(frames), ignore_index=True)
-        passed = rows[~rows["_counted"].astype(bool)]
-        if len(passed):
-            yield _mark(passed, "passed")
-        rows = rows[rows["_counted"].astype(bool)]
-        watermark_ms = state.getCurrentWatermarkMs()
-        closed = watermark_ms > 0 and end_ms <= watermark_ms
+        counted_rows = rows["_counted"].astype(bool)
+        if not counted_rows.all():
+            yield _mark(rows[~counted_rows], "passed")
+        rows = rows[counted_rows]
         if closed:
-            # The watermark passed the window end: whatever it still holds is
-            # its final batch, and rows arriving now are late.
-            if state.exists:
-                emitted, blob = state.get
-                pending = pickle.loads(blob)
+            # Whatever the window still holds is its final batch.
+            if pending is not None:
                 state.remove()
                 if len(pending):
-                    yield _emit(pending, emitted, n, "batched")
+                    yield _emit(pending, emitted, n)
             if len(rows):
                 yield _mark(rows, "late")
             return
-        if state.exists:
-            emitted, blob = state.get
-            pending = pickle.loads(blob)
-        else:
-            emitted, pending = 0, rows.iloc[0:0]
-        if not len(rows):
-            if state.exists:
-                # Only uncounted rows arrived: keep the window's flush armed.
-                state.setTimeoutTimestamp(int(end_ms))
+        if pending is None and not len(rows):
             return
-        todo = pd.concat([pending, rows], ignore_index=True).sort_values(order, kind="stable")
-        todo = todo.reset_index(drop=True)
+        todo = rows if pending is None else pd.concat([pending, rows], ignore_index=True)
+        todo = todo.sort_values(order, kind="stable").reset_index(drop=True)
         full = (len(todo) // n) * n
         if full:
-            yield _emit(todo.iloc[:full], emitted, n, "batched")
-        emitted += full
-        state.update((int(emitted), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
-        state.setTimeoutTimestamp(int(end_ms))
-
-    timeout = GroupStateTimeout.EventTimeTimeout
-    if flush_after_ms is not None:
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
+            yield _emit(todo.iloc[:full], emitted, n)
+        state.update((int(emitted + full), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
+        state.setTimeoutDuration(timer_ms)
+
     out = staged.groupBy(*keys, "_window_ms").applyInPandasWithState(
-        step, out_schema, _STATE, "append", timeout
+        step, out_schema, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     return out.withColumn("window_start", F.timestamp_millis(F.col("_window_ms"))).drop(
         "_ms", "_window_ms", "_counted"
     )
 
 
-def _emit(rows: pd.DataFrame, first_seq: int, n: int, kind: str) -> pd.DataFrame:
+def finish_batches(query: StreamingQuery) -> None:
+    """Wait until a batching query has read its input and holds no open window, then stop it.
+
+    Windows close as the watermark passes them, so the last rows of the input
+    must lie beyond the windows of interest.
+    """
+    try:
+        while query.isActive:
+            seen = query.lastProgress
+            if seen is not None and seen["numInputRows"] == 0:
+                steps = [o for o in seen["stateOperators"] if o["operatorName"] == "applyInPandasWithState"]
+                if steps and all(o["numRowsTotal"] == 0 for o in steps):
+                    break
+            time.sleep(0.5)
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        query.stop()
+
+
+def _emit(rows: pd.DataFrame, first_seq: int, n: int) -> pd.DataFrame:
     out = rows.copy()
     seq = pd.Series(range(first_seq, first_seq + len(out)), index=out.index)
     out["batch_no"] = (seq // n).astype("int32")
     out["seq_in_window"] = seq.astype("int32")
-    out["kind"] = kind
+    out["kind"] = "batched"
     return out
 
 
@@ -161,50 +179,3 @@ def _mark(rows: pd.DataFrame, kind: str) -> pd.DataFrame:
     out["seq_in_window"] = pd.array([None] * len(out), dtype="Int32")
     out["kind"] = kind
     return out
-
-
-def _step_on_timer(frames, state, end_ms: int, n: int, order: list, flush_after_ms: int):
-    """Batching step when partial batches flush on a processing-time timer."""
-    watermark_ms = state.getCurrentWatermarkMs()
-    closed = watermark_ms > 0 and end_ms <= watermark_ms
-    if state.hasTimedOut:
-        emitted, blob = state.get
-        pending = pickle.loads(blob)
-        if len(pending):
-            yield _emit(pending, emitted, n, "batched")
-            emitted += len(pending)
-        if closed:
-            state.remove()
-            return
-        state.update((int(emitted), pickle.dumps(pending.iloc[0:0])))
-        state.setTimeoutDuration(flush_after_ms)
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    passed = rows[~rows["_counted"].astype(bool)]
-    if len(passed):
-        yield _mark(passed, "passed")
-    rows = rows[rows["_counted"].astype(bool)]
-    if closed:
-        if state.exists:
-            emitted, blob = state.get
-            pending = pickle.loads(blob)
-            state.remove()
-            if len(pending):
-                yield _emit(pending, emitted, n, "batched")
-        if len(rows):
-            yield _mark(rows, "late")
-        return
-    if state.exists:
-        emitted, blob = state.get
-        pending = pickle.loads(blob)
-    else:
-        emitted, pending = 0, rows.iloc[0:0]
-    todo = pd.concat([pending, rows], ignore_index=True).sort_values(order, kind="stable")
-    todo = todo.reset_index(drop=True)
-    full = (len(todo) // n) * n
-    if full:
-        yield _emit(todo.iloc[:full], emitted, n, "batched")
-    emitted += full
-    state.update((int(emitted), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
-    state.setTimeoutDuration(flush_after_ms)
-

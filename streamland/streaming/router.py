@@ -1,4 +1,9 @@
-"""The router as a stream: validate, batch by count or time, write cells."""
+"""The router as a stream: validate envelopes, write cells, log arrivals.
+
+Every message is written in the micro-batch that brings it, before any step
+with a watermark, so a message that arrives late loses nothing but its place
+in a batch. What arrived late is read from the log of arrivals.
+"""
 
 from __future__ import annotations
 
@@ -7,129 +12,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamland.operators.envelopes import decode_envelopes, payload_cells, routable
+from streamland.operators.lateness import late_per_window, with_clock
 from streamland.session import prepare
 from streamland.sinks.cells import CELL_COLUMNS, CELL_SCHEMA, create_destinations, missing_destinations
-from streamland.sources.topics import MESSAGE_KEY
-from streamland.streaming.batching import BATCH_ROWS, WATERMARK, WINDOW_SECONDS, batch_stream
-from streamland.streaming.ranked_batches import start_ranked_batches
+from streamland.sources.topics import MESSAGE_KEY, distinct_message_stream
+from streamland.streaming.batching import batch_stream
+from streamland.streaming.profiles import use_rocksdb
 from streamland.streaming.writes import overwrite_batch
 
+ARRIVAL_SCHEMA = "topic STRING, part_no INT, msg_offset BIGINT, msg_time TIMESTAMP, batch_id BIGINT"
+# Tasks that share one destination's cells of a micro-batch, so that a busy
+# destination is not one task and a quiet one not hundreds of small files.
+WRITERS_PER_DESTINATION = 8
+
 
 def start_router_stream(
     spark: SparkSession,
     messages: DataFrame,
     cell_root: str,
     rejects_path: str,
-    late_path: str,
+    arrivals_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    n: int = BATCH_ROWS,
-    window_seconds: int = WINDOW_SECONDS,
-    watermark: str = WATERMARK,
     known: DataFrame | None = None,
     database_prefix: str | None = None,
-    by_destination: bool = False,
-    batcher: str = "state",
-    state_root: str | None = None,
 ) -> StreamingQuery:
     """Start the router on a stream of topic messages.
 
-    Copies of a message within the watermark are dropped; passing envelopes
-    are batched (at most ``n`` per window); each micro-batch then writes its
-    cells in one partitioned write (one set of files per destination),
-    rejects with their reason and late rows, each under its batch id.
-    Missing namespaces and tables are created for routable rows only.
-
-    With ``by_destination`` batches are counted per destination and window
-    instead of per window, so a burst spread over many destinations is
-    batched by many tasks rather than one. ``batcher="ranked"`` batches each
-    micro-batch with a parallel ranking instead of per-window state (see
-    ``streaming.ranked_batches``), for bursts that fill single windows; its
-    carried-over state lives under ``state_root``.
+    Envelopes are written in bulk by time or by count: the trigger interval
+    sets the first, the source's limit per trigger the second. Each
+    micro-batch writes its cells in one partitioned write, its rejects with
+    their reason and the positions of its envelopes, each under its batch id,
+    so a batch replayed after a restart replaces its own files. Copies of a
+    message are dropped however far apart they arrive. With
+    ``database_prefix`` missing namespaces and tables are created, for
+    routable rows only.
     """
     prepare(spark)
-    unique = messages.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-    # Only what the writes need passes through the Python batching step; the
-    # raw text is kept for rejects alone.
-    decoded = decode_envelopes(unique).select(
-        "topic",
-        "part_no",
-        "msg_offset",
-        "msg_time",
-        "passes",
-        "project",
-        "table_name",
-        "cells",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-    )
-    keys = ("project", "table_name") if by_destination else ()
-    created: set[tuple[str, str]] = set()
-
-    def write_batches(batched: DataFrame, late: DataFrame, passed: DataFrame, batch_id: int) -> None:
-        rejects = batched.where(F.col("reason").isNotNull()).select(
-            "topic", "part_no", "msg_offset", "msg_time", "reason", "value"
-        ).unionByName(passed.select("topic", "part_no", "msg_offset", "msg_time", "reason", "value"))
-        overwrite_batch(rejects, rejects_path, batch_id)
-        overwrite_batch(
-            late.select("topic", "part_no", "msg_offset", "msg_time").withColumn("window_start", F.lit(None).cast("timestamp")),
-            late_path,
-            batch_id,
-        )
-        ok = routable(batched)
-        if database_prefix is not None:
-            dest = ok.select("project", "table_name").distinct()
-            if known is not None:
-                dest = missing_destinations(dest, known).where(~F.col("exists"))
-            new = [d for d in dest.collect() if (d["project"], d["table_name"]) not in created]
-            if new:
-                created.update(create_destinations(spark, spark.createDataFrame(new), cell_root, database_prefix))
-        overwrite_batch(payload_cells(ok).select(*CELL_COLUMNS), cell_root, batch_id, ("project", "table_name"))
-
-    if batcher == "ranked":
-        return start_ranked_batches(
-            spark,
-            decoded,
-            write_batches,
-            state_root or checkpoint.rstrip("/") + "-batches",
-            checkpoint,
-            n=n,
-            window_seconds=window_seconds,
-            delay_ms=_delay_ms(watermark),
-            keys=keys,
-            trigger=trigger or {"processingTime": "10 seconds"},
-        )
-    batched = batch_stream(decoded, n, window_seconds, None, keys=keys, counted="passes")
+    use_rocksdb(spark)
+    decoded = decode_envelopes(distinct_message_stream(messages))
+    made: set[tuple[str, str]] = set()  # as many names as the catalog gains tables
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.persist()
         try:
-            rejects = batch.where(F.col("reason").isNotNull() & (F.col("kind") != "late"))
-            overwrite_batch(
-                rejects.select("topic", "part_no", "msg_offset", "msg_time", "reason", "value"),
-                rejects_path,
-                batch_id,
-            )
-            late = batch.where(F.col("kind") == "late")
-            overwrite_batch(late.select("topic", "part_no", "msg_offset", "msg_time", "window_start"), late_path, batch_id)
-            ok = routable(batch.where(F.col("kind") == "batched"))
+            rejects = batch.where(F.col("reason").isNotNull())
+            overwrite_batch(rejects.select(*MESSAGE_KEY, "msg_time", "reason", "value"), rejects_path, batch_id)
+            overwrite_batch(batch.where("passes").select(*MESSAGE_KEY, "msg_time"), arrivals_path, batch_id)
+            ok = routable(batch)
             if database_prefix is not None:
-                dest = ok.select("project", "table_name").distinct()
+                found = ok.select("project", "table_name").distinct()
                 if known is not None:
-                    dest = missing_destinations(dest, known).where(~F.col("exists"))
-                new = [d for d in dest.collect() if (d["project"], d["table_name"]) not in created]
-                if new:
-                    created.update(
-                        create_destinations(spark, spark.createDataFrame(new), cell_root, database_prefix)
-                    )
-            cells = payload_cells(ok).select(*CELL_COLUMNS)
+                    found = missing_destinations(found, known).where(~F.col("exists"))
+                create_destinations(spark, found, cell_root, database_prefix, made)
+            writer = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(WRITERS_PER_DESTINATION))
+            cells = payload_cells(ok.repartition("project", "table_name", writer)).select(*CELL_COLUMNS)
             overwrite_batch(cells, cell_root, batch_id, ("project", "table_name"))
         finally:
             batch.unpersist()
 
-    writer = batched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.start()
+    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def start_envelope_batches(
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    flush_after_ms: int | None = None,
+) -> StreamingQuery:
+    """Start a stream that numbers passing envelopes in batches and writes their positions.
+
+    Rows carry ``kind``: 'batched' or 'late'. See ``batch_stream``.
+    """
+    prepare(messages.sparkSession)
+    positions = decode_envelopes(distinct_message_stream(messages)).select(*MESSAGE_KEY, "msg_time", "passes")
+    batched = batch_stream(positions, counted="passes", flush_after_ms=flush_after_ms)
+    writer = batched.where("passes").drop("passes").writeStream.format("parquet")
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start(path)
 
 
 def read_stream_cells(spark: SparkSession, cell_root: str) -> DataFrame:
@@ -137,8 +98,10 @@ def read_stream_cells(spark: SparkSession, cell_root: str) -> DataFrame:
     return spark.read.schema(CELL_SCHEMA).parquet(cell_root).select(*CELL_COLUMNS)
 
 
-def _delay_ms(delay: str) -> int:
-    """Milliseconds of a delay such as '1 minute' or '30 seconds'."""
-    amount, unit = delay.split()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
+def late_arrivals(spark: SparkSession, arrivals_path: str) -> DataFrame:
+    """Envelopes the router stream received after their window had ended, per window.
+
+    Rows of one micro-batch arrived together.
+    """
+    log = spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals_path)
+    return late_per_window(with_clock(log, "batch_id", F.floor(F.col("batch_id") / F.lit(10_000))))

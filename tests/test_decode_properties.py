@@ -32,7 +32,7 @@ def _render(pairs, wrap):
 
 message = st.one_of(
     st.builds(_render, st.lists(st.tuples(keys, value), max_size=6),
-              st.sampled_from([("", ""), ("  ", "\n"), ("\t", " "), ("", " x"), ("[", "]")])),
+              st.sampled_from([("", ""), ("  ", "\n"), ("\t", " "), ("", " x"), ("[", "]"), ("", "}"), ("", " x}"), ("", "{}"), ("", ',"b":{}'), ("", ", 0] {}")])),
     st.sampled_from(["{bad", "[1]", "null", '"s"', "{'uuid':'a'}", '{"uuid":"a",}', '{"rectime":NaN}', "", "  "]),
     st.none(),
 )
@@ -109,8 +109,8 @@ name = st.sampled_from(["shop", "crm", "a_1", "Shop", "shop;x", " page_view", ""
 payload_value = st.one_of(value, st.dictionaries(st.sampled_from(["a", "b", "c"]), value, max_size=3))
 
 
-def _envelope(project, table, data, data_as_text, drop, wrap):
-    parts = {"project": project, "table": table, "data": json.dumps(data) if data_as_text else data}
+def _envelope(project, table, data, data_as_text, tail, drop, wrap):
+    parts = {"project": project, "table": table, "data": json.dumps(data) + tail if data_as_text else data}
     pairs = [(k, v) for k, v in parts.items() if k != drop]
     return wrap[0] + "{" + ",".join(json.dumps(k) + ":" + json.dumps(v) for k, v in pairs) + "}" + wrap[1]
 
@@ -121,6 +121,7 @@ envelope = st.builds(
     st.one_of(st.none(), name),
     payload_value,
     st.booleans(),
+    st.sampled_from(["", "", "}", " x}", "{}", ", 0] {}"]),
     st.sampled_from([None, None, None, "data", "project"]),
     st.sampled_from([("", ""), (" ", "\n")]),
 )

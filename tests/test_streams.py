@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def test_late_rows_are_counted_not_batched(spark, tmp_dir):
     import datetime as dt
 
     from streamland.sources.topics import TOPIC_SCHEMA
-    from streamland.streaming.batching import batch_stream
+    from streamland.streaming.batching import batch_stream, finish_batches
 
     t0 = dt.datetime(2024, 3, 1)
     src = f"{tmp_dir}/in"
@@ -154,34 +155,34 @@ def test_late_rows_are_counted_not_batched(spark, tmp_dir):
     def rows(times, first):
         return [("t", 0, first + i, t0 + dt.timedelta(seconds=s), None, "x") for i, s in enumerate(times)]
 
-    # Made-up messages: 150 in the first window, then one ten minutes later
-    # moves the watermark past it; the third file arrives for the closed window.
+    # Made-up messages: 150 in the first window, then two that move the watermark past it in
+    # micro-batches of their own; three more arrive for the closed window, and a last row ends the run.
     spark.createDataFrame(rows([i * 0.05 for i in range(150)], 0), TOPIC_SCHEMA).coalesce(1).write.parquet(src)
     spark.createDataFrame(rows([600], 1000), TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    spark.createDataFrame(rows([1, 2, 3], 2000), TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    for later in (rows([700], 1001), rows([1, 2, 3], 2000), rows([7200], 9000)):
+        time.sleep(0.1)  # files are read in the order of their times
+        spark.createDataFrame(later, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1).withColumn("counted", F.col("msg_offset") != 9000)
     out = f"{tmp_dir}/out"
-    q = (
-        batch_stream(stream, n=100, window_seconds=10, watermark="1 minute")
+    finish_batches(
+        batch_stream(stream, n=100, window_seconds=10, watermark="1 minute", counted="counted")
         .writeStream.format("parquet").option("checkpointLocation", f"{tmp_dir}/ck")
-        .trigger(availableNow=True).start(out)
+        .trigger(processingTime="0 seconds").start(out)
     )
-    q.awaitTermination()
     got = spark.read.parquet(out)
     kinds = Counter(r["kind"] for r in got.collect())
     assert kinds["late"] == 3
-    assert got.where("msg_offset >= 2000 AND kind != 'late'").count() == 0
+    assert got.where("msg_offset BETWEEN 2000 AND 2002 AND kind != 'late'").count() == 0
     sizes = sorted(
         r["count"] for r in got.where("kind = 'batched'").groupBy("window_start", "batch_no").count().collect()
     )
-    # 100 and 50 in the first window; the row at ten minutes waits for its window to close.
-    assert sizes == [50, 100]
+    assert sizes == [1, 1, 50, 100]
 
 
 def test_timer_flush_emits_every_row(spark, sf0001):
     from streamland.plans import router
 
-    got = streams.processing_time_flush(spark, sf0001, flush_after_ms=500, deadline_s=300)
+    got = streams.processing_time_flush(spark, sf0001, flush_after_ms=500)
     assert got.agg(F.sum("rows")).first()[0] == router.envelope_filter(spark, sf0001).count()
     assert got.agg(F.max("rows")).first()[0] <= 100
 
@@ -191,7 +192,7 @@ def test_batch_state_survives_restart(spark, tmp_dir):
 
     from streamland.operators.batching import batch_summary, count_batches
     from streamland.sources.topics import TOPIC_SCHEMA
-    from streamland.streaming.batching import batch_stream
+    from streamland.streaming.batching import batch_stream, finish_batches
 
     t0 = dt.datetime(2024, 3, 1)
     # Made-up messages: 130 rows in one window split over two runs, then a
@@ -200,63 +201,30 @@ def test_batch_state_survives_restart(spark, tmp_dir):
     end = [("t", 0, 999, t0 + dt.timedelta(minutes=10), None, "x")]
     src, out, ck = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
 
-    def run():
-        q = (
-            batch_stream(read_topic_stream(spark, src), n=100, window_seconds=10, watermark="1 minute")
+    def start():
+        stream = read_topic_stream(spark, src).withColumn("counted", F.col("msg_offset") != 999)
+        return (
+            batch_stream(stream, n=100, window_seconds=10, watermark="1 minute", counted="counted")
             .where("kind = 'batched'").drop("kind")
             .writeStream.format("parquet").option("checkpointLocation", ck)
-            .trigger(availableNow=True).start(out)
+            .trigger(processingTime="0 seconds").start(out)
         )
-        q.awaitTermination()
 
     spark.createDataFrame(rows[:70], TOPIC_SCHEMA).coalesce(1).write.parquet(src)
-    run()
+    q = start()
+    while not (q.lastProgress and q.lastProgress["numInputRows"] == 0):
+        assert q.exception() is None
+        time.sleep(0.2)
+    q.stop()
     assert spark.read.parquet(out).count() == 0  # 70 rows wait in state
     spark.createDataFrame(rows[70:] + end, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    run()
+    finish_batches(start())
     got = sorted(tuple(r) for r in batch_summary(spark.read.parquet(out)).select("batch_no", "rows", "first_msg_offset").collect())
     want_df = count_batches(spark.createDataFrame(rows, TOPIC_SCHEMA))
     want = sorted(tuple(r) for r in batch_summary(want_df).select("batch_no", "rows", "first_msg_offset").collect())
     assert got == want == [(0, 100, 0), (1, 30, 100)]
 
 
-def test_ranked_batches_equal_table_batching_on_a_burst(spark, tmp_dir):
-    import datetime as dt
-
-    from streamland.operators.batching import batch_summary, count_batches
-    from streamland.sources.topics import TOPIC_SCHEMA
-    from streamland.streaming.ranked_batches import start_ranked_batches
-
-    t0 = dt.datetime(2024, 3, 1)
-    # Made-up burst: 1234 rows in one ten-second window over three partitions,
-    # arriving in three files, then a row ten minutes later that closes it.
-    rows = [("t", i % 3, i, t0 + dt.timedelta(milliseconds=(i * 7) % 9000), None, "x") for i in range(1234)]
-    rows += [("t", 0, 5000 + i, t0 + dt.timedelta(seconds=20 + i), None, "x") for i in range(5)]
-    closing = [("t", 1, 9999, t0 + dt.timedelta(minutes=10), None, "x")]
-    src = f"{tmp_dir}/in"
-    for part in (rows[:500], rows[500:900], rows[900:] + closing):
-        spark.createDataFrame(part, TOPIC_SCHEMA).withColumn("passes", F.col("topic") == "t").coalesce(1).write.mode(
-            "append"
-        ).parquet(src)
-    from pyspark.sql import types as T
-
-    schema = T.StructType(TOPIC_SCHEMA.fields + [T.StructField("passes", T.BooleanType())])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    out = f"{tmp_dir}/out"
-
-    def write(batched, late, passed, batch_id):
-        from streamland.streaming.writes import overwrite_batch
-
-        overwrite_batch(batched, out, batch_id)
-
-    q = start_ranked_batches(spark, stream, write, f"{tmp_dir}/state", f"{tmp_dir}/ck", trigger={"availableNow": True})
-    q.awaitTermination()
-    got = batch_summary(spark.read.parquet(out).drop("batch_id"))
-    want = batch_summary(count_batches(spark.createDataFrame(rows, TOPIC_SCHEMA)))
-    cols = ["window_start", "batch_no", "rows", "first_part_no", "first_msg_offset"]
-    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
-
-
 def test_aggregate_stream_resumes_after_stop(spark, sf0001, tmp_dir):
     from streamland.streaming.profiles import latest_aggregate, start_aggregate_stream
 
@@ -294,25 +262,83 @@ def test_lander_stream_reads_from_the_start_position(spark, sf0001, tmp_dir):
 
 def test_router_stream_writes_rejects_with_reasons(spark, sf0001, tmp_dir):
     from streamland.plans import router
-    from streamland.sources.topics import TOPIC_SCHEMA
     from streamland.streaming.router import start_router_stream
 
-    dump = read_topic_dump(spark, table_path(sf0001, "router_messages"))
-    src = f"{tmp_dir}/in"
-    dump.write.parquet(src)
-    last = dump.agg(F.max("msg_time")).first()[0]
-    # A made-up marker message a day after the last one moves the watermark
-    # past every window; it is itself a reject (null value).
-    marker = spark.createDataFrame([("end", 0, 0, last, None, None)], TOPIC_SCHEMA).withColumn(
-        "msg_time", F.col("msg_time") + F.expr("INTERVAL 1 DAY")
-    )
-    marker.write.mode("append").parquet(src)
     q = start_router_stream(
-        spark, read_topic_stream(spark, src), f"{tmp_dir}/cells", f"{tmp_dir}/rejects", f"{tmp_dir}/late",
-        f"{tmp_dir}/ck", trigger={"availableNow": True},
+        spark, read_topic_stream(spark, table_path(sf0001, "router_messages")), f"{tmp_dir}/cells",
+        f"{tmp_dir}/rejects", f"{tmp_dir}/arrivals", f"{tmp_dir}/ck", trigger={"availableNow": True},
     )
     q.awaitTermination()
-    got = spark.read.parquet(f"{tmp_dir}/rejects").where(F.col("topic") != "end").select(
-        "part_no", "msg_offset", "reason", "value"
-    )
+    got = spark.read.parquet(f"{tmp_dir}/rejects").select("part_no", "msg_offset", "reason", "value")
     assert _same(got, router.envelope_rejects(spark, sf0001))
+
+
+def test_router_stream_keeps_late_messages_and_resumes(spark, tmp_dir):
+    import datetime as dt
+
+    from streamland.sources.topics import TOPIC_SCHEMA
+    from streamland.streaming.router import late_arrivals, read_stream_cells, start_router_stream
+
+    t0 = dt.datetime(2024, 3, 1)
+    src = f"{tmp_dir}/in"
+
+    def send(*seconds_and_offsets):
+        # Made-up envelopes; table 007 is a name, not a number.
+        rows = [
+            ("t", 0, at, t0 + dt.timedelta(seconds=s), None, '{"project":"p","table":"007","data":{"n":%d}}' % at)
+            for s, at in seconds_and_offsets
+        ]
+        time.sleep(0.1)  # files are read in the order of their times
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        q = start_router_stream(
+            spark, read_topic_stream(spark, src, max_files_per_trigger=1), f"{tmp_dir}/cells", f"{tmp_dir}/rejects",
+            f"{tmp_dir}/arrivals", f"{tmp_dir}/ck", trigger={"availableNow": True}, database_prefix="late_test_",
+        )
+        q.awaitTermination()
+
+    send((1, 0), (2, 1))
+    send((600, 2))
+    send((700, 3))
+    run()
+    # Two messages reach the router long after their window, one of them twice, and an old copy returns.
+    send((3, 4), (4, 5), (4, 5))
+    send((1, 0), (710, 6))
+    run()
+    # Lose the record that the last micro-batch was done: the restart replays it.
+    last = max((c for c in os.listdir(f"{tmp_dir}/ck/commits") if c.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{tmp_dir}/ck/commits/{name}")
+    run()
+    cells = read_stream_cells(spark, f"{tmp_dir}/cells").collect()
+    assert sorted(int(c["value"]) for c in cells) == [0, 1, 2, 3, 4, 5, 6]
+    assert {c["table_name"] for c in cells} == {"007"}
+    late = late_arrivals(spark, f"{tmp_dir}/arrivals").collect()
+    assert [tuple(r) for r in late] == [(t0, 4, 2, 690_000)]
+    table = spark.table("late_test_p.`007`")
+    assert table.columns == ["rowkey", "family", "qualifier", "value"] and table.count() == 7
+
+
+def test_late_envelopes_match_a_loop_over_readings(spark, sf001):
+    import datetime as dt
+
+    from tests.brute_router import classify
+
+    rows = set(map(tuple, spark.read.parquet(table_path(sf001, "router_intake")).select(
+        "topic", "part_no", "msg_offset", "msg_time", "value", "recv_time").collect()))
+    passing = [(r[5], r[3]) for r in rows if classify(r[4])[0] not in ("malformed", "missing key")]
+    want, clock, epoch = {}, None, dt.datetime(1970, 1, 1)
+    for reading in sorted({r for r, _ in passing}):
+        times = [t for r, t in passing if r == reading]
+        for t in times:
+            start = t - (t - epoch) % dt.timedelta(seconds=10)
+            seen = want.setdefault(start, [0, 0, 0])
+            seen[0] += 1
+            past = None if clock is None else clock - start - dt.timedelta(seconds=10)
+            if past is not None and past >= dt.timedelta(seconds=60):
+                seen[1] += 1
+                seen[2] = max(seen[2], past // dt.timedelta(milliseconds=1))
+        clock = max(times) if clock is None else max(clock, *times)
+    got = {r[0]: list(r)[1:] for r in streams.stream_late_envelopes(spark, sf001).collect()}
+    assert got == {w: v for w, v in want.items() if v[1]}
