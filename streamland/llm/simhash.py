@@ -26,6 +26,7 @@ BITS = 64
 HASH_SEED = 42
 BUCKET_ROWS = 8192
 ROWS_AT_ONCE = 1 << 17
+HITS_AT_ONCE = 1 << 13
 PLANES_BETWEEN_CHECKS = 8
 ALL_LANES = np.uint64((1 << 64) - 1)
 
@@ -148,13 +149,16 @@ def linked(keys: np.ndarray, values: np.ndarray, radius: int) -> np.ndarray:
         words = rows // 64 + ahead
         lanes = _low_bits(ends[rows] - words * 64) & ~_low_bits(rows + 1 - words * 64)
         near = _within(values[rows], planes, words, lanes, radius)
-        hits = np.flatnonzero(near)
-        bits = np.unpackbits(near[hits].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        hit, lane = np.nonzero(bits)
-        pairs = np.stack([root[rows[hits[hit]]], root[words[hits[hit]] * 64 + lane]], axis=1)
-        for a, b in np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0).tolist():
-            a, b = top(a), top(b)
-            root[max(a, b)] = min(a, b)
+        found = np.flatnonzero(near)
+        # In a large group of near copies every lane may hit, so lanes are listed for some rows at a time.
+        for start in range(0, len(found), HITS_AT_ONCE):
+            hits = found[start : start + HITS_AT_ONCE]
+            bits = np.unpackbits(near[hits].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            hit, lane = np.nonzero(bits)
+            pairs = np.stack([root[rows[hits[hit]]], root[words[hits[hit]] * 64 + lane]], axis=1)
+            for a, b in np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0).tolist():
+                a, b = top(a), top(b)
+                root[max(a, b)] = min(a, b)
         while (root[root] != root).any():
             root = root[root]
         ahead += 1
