@@ -133,17 +133,12 @@ def linked(keys: np.ndarray, values: np.ndarray, radius: int) -> np.ndarray:
 
     ``keys`` is sorted. All rows are compared with the 64 rows of their own
     word of the bit planes, then with the next word, and so on while their
-    bucket reaches that far. Returns for each row the first row of its group.
+    bucket reaches that far and isn't connected yet. Returns for each row the
+    first row of its group.
     """
     root = np.arange(len(keys))
-
-    def top(row: int) -> int:
-        while root[row] != row:
-            row = root[row]
-        return row
-
     planes = _planes(values)
-    ends = np.searchsorted(keys, keys, "right")
+    firsts, ends = np.searchsorted(keys, keys), np.searchsorted(keys, keys, "right")
     rows, ahead = np.arange(len(keys)), 0
     while len(rows := rows[(rows // 64 + ahead) * 64 < ends[rows]]):
         words = rows // 64 + ahead
@@ -155,12 +150,16 @@ def linked(keys: np.ndarray, values: np.ndarray, radius: int) -> np.ndarray:
             hits = found[start : start + HITS_AT_ONCE]
             bits = np.unpackbits(near[hits].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             hit, lane = np.nonzero(bits)
-            pairs = np.stack([root[rows[hits[hit]]], root[words[hits[hit]] * 64 + lane]], axis=1)
-            for a, b in np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0).tolist():
-                a, b = top(a), top(b)
-                root[max(a, b)] = min(a, b)
-        while (root[root] != root).any():
-            root = root[root]
+            pairs = root[np.stack([rows[hits[hit]], words[hits[hit]] * 64 + lane])]
+            while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                pairs = root[pairs]
+        # A bucket that is one group already has no further link to find.
+        apart = np.zeros(len(keys), bool)
+        apart[firsts[root != firsts]] = True
+        rows = rows[apart[firsts[rows]]]
         ahead += 1
     return root
 
