@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamland.llm.tables import staged, table
-from streamland.operators.barrier import computed_once
 
 SPACES = r"[\x20\x09-\x0D]+"
 BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
@@ -124,12 +123,10 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose quality score is at least ``threshold``, with all their columns."""
-    model = train(docs.select(docs["doc_id"], statistics(docs["text"]).alias("s")).select("doc_id", "s.*"), labels)
     row = F.struct(*[docs[name] for name in docs.columns]).alias("row")
-    # Without this the optimizer repeats the statistics in every rule.
-    measured = computed_once(docs.select(row, statistics(docs["text"]).alias("s")))
-    scored = measured.select("row", "s.*")
-    return scored.filter(model.score() >= threshold).select("row.*")
+    measured = staged(docs.select(row, statistics(docs["text"]).alias("s")), "measured")
+    model = train(measured.select("row.doc_id", "s.*"), labels)
+    return measured.select("row", "s.*").filter(model.score() >= threshold).select("row.*")
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
