@@ -214,6 +214,18 @@ def near_links(fingerprints: DataFrame, radius: int, bucket_rows: int = BUCKET_R
     return dealt.mapInArrow(_links(radius), "a long, b long").distinct()
 
 
+def _components_of(printed: DataFrame, radius: int) -> DataFrame:
+    """The group of every fingerprint in (doc_id, value): of (the fingerprint) and component_id."""
+    distinct = staged(printed.groupBy("value").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    groups = components(near_links(distinct, radius))
+    member = distinct.join(groups, F.col("value") == F.col("node"), "left").select(
+        "value", "least_id", F.coalesce("component", "value").alias("component")
+    )
+    least = member.groupBy(F.col("component").alias("of")).agg(F.min("least_id").alias("component_id"))
+    joined = member.join(least, F.col("component") == F.col("of"))
+    return staged(joined.select(F.col("value").alias("of"), "component", "component_id"), "groups")
+
+
 def group_by_simhash(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Fingerprint every text and group those linked by nearly equal fingerprints.
 
@@ -225,28 +237,29 @@ def group_by_simhash(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     null), one row per input row.
     """
     printed = staged(docs.select(docs["doc_id"], fingerprint_column(docs["text"], shingle_words).alias("value")), "fingerprints")
-    distinct = staged(printed.groupBy("value").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    groups = components(near_links(distinct, radius))
-    member = distinct.join(groups, F.col("value") == F.col("node"), "left").select(
-        "value", "least_id", F.coalesce("component", "value").alias("component")
-    )
-    least = member.groupBy(F.col("component").alias("of")).agg(F.min("least_id").alias("component_id"))
-    answer = staged(
-        member.join(least, F.col("component") == F.col("of")).select(F.col("value").alias("of"), "component_id"), "groups"
-    )
-    return printed.join(answer, F.col("value") == F.col("of")).select(
+    return printed.join(_components_of(printed, radius), F.col("value") == F.col("of")).select(
         "doc_id", "value", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Keep one whole row of every group of near copies, the one with the smallest doc_id."""
-    groups = group_by_simhash(docs, shingle_words, radius).select(F.col("value").alias("of"), "component_id").distinct()
-    keyed = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), fingerprint_column(docs["text"], shingle_words).alias("value"))
-    grouped = keyed.join(groups, F.col("value") == F.col("of"))
-    # Groups without any doc_id are told apart by their fingerprint.
-    name = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("value")))
-    return one_per(grouped, name, F.min_by, F.col("row.doc_id")).select("row.*")
+    """Keep one whole row of every group of near copies, the one with the smallest doc_id.
+
+    A row without doc_id stays only if its whole group has none. Every text is
+    fingerprinted once; the rows to keep are chosen from narrow columns and
+    then looked up by doc_id and a hash of the text.
+    """
+    name = [F.coalesce(docs["doc_id"], F.lit(0)).alias("id"), F.xxhash64(docs["text"]).alias("hash")]
+    printed = staged(
+        docs.select(docs["doc_id"], *name, fingerprint_column(docs["text"], shingle_words).alias("value")), "fingerprints"
+    )
+    grouped = printed.join(_components_of(printed, radius), F.col("value") == F.col("of"))
+    order = F.struct(F.col("doc_id").isNull(), "id", "hash")
+    chosen = staged(grouped.groupBy("component").agg(F.min(order).alias("first")).select("first.id", "first.hash"), "chosen")
+    row = F.struct(*[docs[name] for name in docs.columns]).alias("row")
+    kept = docs.select(row, *name).join(chosen, ["id", "hash"])
+    # The same document may stand in several rows.
+    return one_per(kept, F.struct("id", "hash"), F.min_by, F.col("row.doc_id")).select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

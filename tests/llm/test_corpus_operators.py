@@ -94,7 +94,12 @@ def test_simhash_groups(docs, rows, nothing):
             group[i] = min(group[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 3)
     for row in simhash.group_by_simhash(docs).filter("doc_id IS NOT NULL").collect():
         assert (row.fingerprint, row.component_id) == (f"{prints[row.doc_id]:016x}", group[row.doc_id])
-    assert simhash.group_by_simhash(nothing).count() == 0
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    # The text without doc_id is like no other, so it stays as well.
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(group.values()))
+    assert kept.count() == len(set(group.values())) + 1
+    assert simhash.group_by_simhash(nothing).count() == simhash.one_of_each_group(nothing).count() == 0
 
 
 def test_bit_sliced_links_equal_counted_bits():
