@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamland.operators.activity import activity_from_topics, decode_activity
@@ -21,11 +21,15 @@ def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_topic_dump(spark, table_path(tables_dir, name))
 
 
-def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable activity messages of both topics (source 0 and 1), copies kept."""
-    return activity_from_topics(
-        topic(spark, tables_dir, MAIN_ACTIVITY), topic(spark, tables_dir, MIRROR_ACTIVITY)
-    )
+def activity(spark: SparkSession, tables_dir: str, before: Column | None = None) -> DataFrame:
+    """Usable activity messages of both topics (source 0 and 1), copies kept.
+
+    With ``before``, only messages that arrived earlier are read and decoded.
+    """
+    topics = [topic(spark, tables_dir, name) for name in (MAIN_ACTIVITY, MIRROR_ACTIVITY)]
+    if before is not None:
+        topics = [t.where(F.col("msg_time") < before) for t in topics]
+    return activity_from_topics(*topics)
 
 
 def decoded_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

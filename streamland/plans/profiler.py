@@ -239,8 +239,7 @@ def profile_snapshot_as_of(
     spark: SparkSession, tables_dir: str, cutoff: str = PROFILE_SNAPSHOT_CUTOFF
 ) -> DataFrame:
     """The profile table as it stood at ``cutoff`` (UTC): only earlier arrivals merged."""
-    act = inputs.activity(spark, tables_dir).where(F.col("msg_time") < utc_timestamp(cutoff))
-    agg = aggregate_activity(act)
+    agg = aggregate_activity(inputs.activity(spark, tables_dir, before=utc_timestamp(cutoff)))
     return upserted_profiles(agg, inputs.stored_flat(spark, tables_dir))
 
 

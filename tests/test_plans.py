@@ -24,6 +24,7 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf0001):
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(lander.persons_after_start(spark, sf0001))
     assert "PushedFilters: [IsNotNull(msg_time), GreaterThanOrEqual(msg_time," in plan
+    assert "LessThan(msg_time," in _plan(profiler.profile_snapshot_as_of(spark, sf0001))
     scan = _plan(profiler.registration_after_first_seen(spark, sf0001))
     # Only the two profile fields the report needs are read from the family.
     assert "ReadSchema: struct<rowkey:string,f1:struct<registerTime:string>>" in scan
