@@ -24,11 +24,21 @@ WORD_BYTES[48:58] = True
 STEP = np.uint64(0x9FB21C651E98DF25)
 FILTER_BITS = 22
 PRIME = (1 << 61) - 1
+# Lower-case letters that share their capitals with others: ß is written SS, and i and ı can both be I.
+SAME_CAPITALS = {"ß": "ss", "ς": "σ", "i\u0307": "i", "ı": "i"}
 MATCH_TYPE = "array<struct<item_id:bigint,coverage:double,tiles:int>>"
 
 
+def case_folded(text: Column) -> Column:
+    """The text in lower case, whatever its script, with one spelling for letters that capitals do not tell apart."""
+    folded = F.lower(text)
+    for variant, kept in SAME_CAPITALS.items():
+        folded = F.replace(folded, F.lit(variant), F.lit(kept))
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(folded)
+
+
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every word (letters and digits, lower case)."""
+    """Text number and hash of every word (letters and digits) of texts in one case."""
     starts, ends, owner = texts.runs(WORD_BYTES)
     return owner, span_hash(texts.sums(), starts, ends)
 
@@ -140,7 +150,7 @@ class Items:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())]))
             return pa.array([hit for _, texts in slices(column) for hit in self.matches(texts)], kind)
 
-        return contained(text)
+        return contained(case_folded(text))
 
 
 def item_blocks(items: DataFrame, shortest: int, coverage: float, block_chars: int) -> Iterator[Items]:
@@ -148,7 +158,7 @@ def item_blocks(items: DataFrame, shortest: int, coverage: float, block_chars: i
     ids: list[int] = []
     texts: list[str] = []
     size = 0
-    for row in items.filter("text IS NOT NULL").select("item_id", "text").toLocalIterator():
+    for row in items.filter("text IS NOT NULL").select("item_id", case_folded(F.col("text")).alias("text")).toLocalIterator():
         if ids and size + len(row.text) > block_chars:
             yield Items(ids, texts, shortest, coverage)
             ids, texts, size = [], [], 0

@@ -149,6 +149,13 @@ def test_reordered_benchmark_passage_is_found(spark):
     assert [(r.doc_id, r.item_id, r.coverage, r.tiles) for r in found] == [(1, 7, 1.0, 2)]
 
 
+def test_benchmark_passage_in_accented_capitals_is_found(spark):
+    item = "die größte straße führt über zwölf brücken zum schönen café"
+    texts = spark.createDataFrame([(1, f"so: {item.upper()}!"), (2, item.title()), (3, "ÜBER ZWÖLF")], "doc_id long, text string")
+    found = decontamination.find_leaks(texts, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.coverage) for r in found.collect()) == [(1, 1.0), (2, 1.0)]
+
+
 def test_token_counts_equal_the_library(spark, docs, rows, tmp_dir):
     from tokenizers import Tokenizer
 
