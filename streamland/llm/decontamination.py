@@ -26,6 +26,9 @@ FILTER_BITS = 22
 PRIME = (1 << 61) - 1
 # Lower-case letters that share their capitals with others: ß is written SS, and i and ı can both be I.
 SAME_CAPITALS = {"ß": "ss", "ς": "σ", "i\u0307": "i", "ı": "i"}
+# Scripts written without spaces between words: each of their characters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\u30FC]"
+PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 MATCH_TYPE = "array<struct<item_id:bigint,coverage:double,tiles:int>>"
 
 
@@ -37,8 +40,15 @@ def case_folded(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(folded)
 
 
+def spaced_words(text: Column) -> Column:
+    """The text in one case, with its words apart: runs of letters and digits, or characters of unspaced scripts."""
+    folded = case_folded(text)
+    apart = F.regexp_replace(F.regexp_replace(folded, PUNCTUATION, " "), UNSPACED, " $0 ")
+    return F.when(F.octet_length(text) == F.char_length(text), folded).otherwise(apart)
+
+
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every word (letters and digits) of texts in one case."""
+    """Text number and hash of every word of texts from ``spaced_words``."""
     starts, ends, owner = texts.runs(WORD_BYTES)
     return owner, span_hash(texts.sums(), starts, ends)
 
@@ -110,13 +120,38 @@ class Items:
         first, seeds = seed_hashes(owner, words, shortest)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.item, self.place = seeds[order], owner[first][order], (first - bounds[owner[first]])[order]
+        self.short = self.short_items(owner, words)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.seeds & np.uint64((1 << FILTER_BITS) - 1)] = True
 
+    def short_items(self, owner: np.ndarray, words: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each length below that of a seed, the sorted hashes of the items of so many words, and their numbers."""
+        sizes = np.bincount(owner, minlength=len(self.ids))
+        short = {}
+        for length in np.unique(sizes[(sizes > 0) & (sizes < self.shortest)]).tolist():
+            own = sizes[owner] == length
+            first, hashes = seed_hashes(owner[own], words[own], length)
+            order = np.argsort(hashes, kind="stable")
+            short[length] = hashes[order], owner[own][first][order]
+        return short
+
+    def short_matches(self, owner: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
+        """Text and item number where all words of a short item stand in a row in the text."""
+        found = set()
+        for length, (hashes, items) in self.short.items():
+            first, runs = seed_hashes(owner, words, length)
+            low, high = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+            hit = low < high
+            for text, a, b in np.unique(np.stack([owner[first[hit]], low[hit], high[hit]], axis=1), axis=0).tolist():
+                found.update((text, item) for item in items[a:b].tolist())
+        return found
+
     def matches(self, texts: Texts) -> list[list[dict]]:
         """For each text the items it contains, with the share of words covered and the number of tiles."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         owner, words = word_hashes(texts)
+        for text, item in sorted(self.short_matches(owner, words)):
+            found[text].append({"item_id": self.ids[item], "coverage": 1.0, "tiles": 1})
         first, seeds = seed_hashes(owner, words, self.shortest)
         maybe = np.flatnonzero(self.filter[seeds & np.uint64((1 << FILTER_BITS) - 1)])
         low, high = np.searchsorted(self.seeds, seeds[maybe]), np.searchsorted(self.seeds, seeds[maybe], "right")
@@ -150,7 +185,7 @@ class Items:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())]))
             return pa.array([hit for _, texts in slices(column) for hit in self.matches(texts)], kind)
 
-        return contained(case_folded(text))
+        return contained(spaced_words(text))
 
 
 def item_blocks(items: DataFrame, shortest: int, coverage: float, block_chars: int) -> Iterator[Items]:
@@ -158,7 +193,7 @@ def item_blocks(items: DataFrame, shortest: int, coverage: float, block_chars: i
     ids: list[int] = []
     texts: list[str] = []
     size = 0
-    for row in items.filter("text IS NOT NULL").select("item_id", case_folded(F.col("text")).alias("text")).toLocalIterator():
+    for row in items.filter("text IS NOT NULL").select("item_id", spaced_words(F.col("text")).alias("text")).toLocalIterator():
         if ids and size + len(row.text) > block_chars:
             yield Items(ids, texts, shortest, coverage)
             ids, texts, size = [], [], 0
@@ -175,9 +210,11 @@ def contained_items(
 
     ``items`` has item_id and text. A match is a run of at least ``shortest``
     equal words, whatever their case and punctuation; an item is contained if
-    non-overlapping matches cover at least ``coverage`` of its words. Items
-    with fewer than ``shortest`` words cannot be told from chance and never
-    match; null and empty texts contain nothing. Only a block of items is sent
+    non-overlapping matches cover at least ``coverage`` of its words. An item
+    with fewer than ``shortest`` words is contained where all its words stand
+    in a row, so an item of one word is in every text with that word. Each
+    character of a script without spaces, such as Chinese, counts as a word.
+    Null and empty texts contain nothing. Only a block of items is sent
     to the tasks at a time, and each document is compared with every block.
     """
     return F.concat(*[block.column(text) for block in item_blocks(items, shortest, coverage, block_chars)])

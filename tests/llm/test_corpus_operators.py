@@ -156,6 +156,16 @@ def test_benchmark_passage_in_accented_capitals_is_found(spark):
     assert sorted((r.doc_id, r.coverage) for r in found.collect()) == [(1, 1.0), (2, 1.0)]
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    long = "今天天气很好我们一起去公园散步吧"
+    items = [(1, "Forty-two apples"), (2, long), (3, "東京"), (4, "?!"), (5, "forty two apples more")]
+    texts = [(1, "forty two apples"), (2, f"他说：「{long[:8]}，{long[8:]}。」"), (3, "I like 東京タワー"), (4, "two apples, forty"), (5, "")]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_token_counts_equal_the_library(spark, docs, rows, tmp_dir):
     from tokenizers import Tokenizer
 
