@@ -5,7 +5,8 @@ into blocks of equal length. The schedule has one slot per block to take. Slots
 get van der Corput points, and cumulative target weights map each point to a
 source, so at any moment the sources are near their shares. A slot's rank among
 its source's slots says which block it takes; ranks beyond the last block start
-another pass over the source.
+another pass over the source. The mix is written in the order of the slots, so
+every stretch of it is near the target shares too.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from streamland.llm.tables import staged, table
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_ROWS = 2_000
 SLOT_STRETCH = 1 << 16
+DOCUMENT = ["source", "shard", "row", "doc_id", "size", "source_size", "target"]
 
 
 def n_words(text: Column) -> Column:
@@ -57,8 +59,8 @@ def _reversed_bits(number: Column, bits: int) -> Column:
     return F.conv(F.reverse(F.lpad(F.bin(number), bits, "0")), 2, 10).cast("long")
 
 
-def block_uses(sources: DataFrame) -> DataFrame:
-    """Run the schedule; returns how often it takes each block: source, block, uses.
+def block_slots(sources: DataFrame) -> DataFrame:
+    """Run the schedule; returns when it takes each block: source, block, slots (ascending, one for each pass).
 
     ``sources`` has source, blocks and slots. Point v of the schedule belongs
     to the source whose stretch of the cumulative slot counts holds v, and it
@@ -92,20 +94,14 @@ def block_uses(sources: DataFrame) -> DataFrame:
         shifts, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at"))
     )
     block = (F.col("rank") + F.col("shift")) % F.col("blocks")
-    return ranked.groupBy("source", block.alias("block")).agg(F.count(F.lit(1)).alias("uses"))
+    return ranked.groupBy("source", block.alias("block")).agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
 
-def mix_sources(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, min_blocks: int = 1000) -> DataFrame:
-    """Decide how many words of every document the mix takes.
+def scheduled_parts(docs: DataFrame, max_passes: int, block_words: int, min_blocks: int) -> DataFrame:
+    """Cut documents where blocks end, and give each part the slots that take its block.
 
-    Needs doc_id, text and source; other columns are ignored. A source is cut
-    into blocks of ``block_words`` words, or shorter ones if it would have
-    fewer than ``min_blocks``, so what it gives is within a block of its
-    target. The order of documents in a source follows a hash of doc_id, so
-    reruns agree. A null source is a source of its own; null and empty texts
-    have size 0 and nothing is taken. Returns doc_id, size, source_size,
-    target and taken (repeats counted, at most ``max_passes`` times size), one
-    row per input row.
+    Returns the columns of ``DOCUMENT``, which tell input rows apart, and for
+    each part its words and slots; slots is null if its block is never taken.
     """
     sized = staged(docs.select(docs["doc_id"], docs["source"], n_words(docs["text"]).alias("size")), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -117,7 +113,7 @@ def mix_sources(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, m
         .withColumn("slots", F.least(F.round(F.col("target") / F.col("length")).cast("long"), F.col("blocks") * max_passes)),
         "sources",
     )
-    uses = staged(block_uses(sources), "block-uses")
+    slots = staged(block_slots(sources), "block-slots")
 
     # Place documents in their source's shuffled line: running sums inside
     # shards of the hash range, shifted by the shards before.
@@ -152,14 +148,33 @@ def mix_sources(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, m
     overlap = F.least(F.col("start") + F.col("size"), (F.col("part") + 1) * F.col("length")) - F.greatest(
         F.col("start"), F.col("part") * F.col("length")
     )
-    used = uses.select(F.col("source").alias("from"), "block", "uses")
-    taken = parts.withColumn("words", overlap).join(
+    used = slots.select(F.col("source").alias("from"), "block", "slots")
+    return parts.withColumn("words", overlap).join(
         used, F.col("source").eqNullSafe(F.col("from")) & (F.col("part") == F.col("block")), "left"
-    )
+    ).select(*DOCUMENT, "words", "slots")
+
+
+def mix_sources(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, min_blocks: int = 1000) -> DataFrame:
+    """Decide how many words of every document the mix takes, and where in the mix it first comes.
+
+    Needs doc_id, text and source; other columns are ignored. A source is cut
+    into blocks of ``block_words`` words, or shorter ones if it would have
+    fewer than ``min_blocks``, so what it gives is within a block of its
+    target. The order of documents in a source follows a hash of doc_id, so
+    reruns agree. A null source is a source of its own; null and empty texts
+    have size 0 and nothing is taken. Returns doc_id, size, source_size,
+    target, taken (repeats counted, at most ``max_passes`` times size) and
+    mix_position (the first slot that takes words of it, null if none does),
+    one row per input row.
+    """
+    parts = scheduled_parts(docs, max_passes, block_words, min_blocks)
     return (
-        taken.groupBy("source", "shard", "row", "doc_id", "size", "source_size", "target")
-        .agg(F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
+        parts.groupBy(*DOCUMENT)
+        .agg(
+            F.sum(F.col("words") * F.coalesce(F.array_size("slots"), F.lit(0))).alias("taken"),
+            F.min(F.when(F.col("words") > 0, F.col("slots")[0])).alias("mix_position"),
+        )
+        .select("doc_id", "size", "source_size", "target", "taken", "mix_position")
     )
 
 
@@ -168,19 +183,25 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(table(spark, folder, "documents"))
 
 
-def mixed_documents(docs: DataFrame, max_passes: int = 3) -> DataFrame:
-    """The mix itself: a row of ``docs`` for every pass in which words of it are taken.
+def mixed_documents(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, min_blocks: int = 1000) -> DataFrame:
+    """The mix itself: a row of ``docs`` for every pass in which words of it are taken, in the order of the schedule.
 
-    All columns stay, and two follow: ``mix_pass`` (from 1) and ``mix_words``,
-    how many words of the text that pass takes. Rows that share a doc_id are
-    taken alike. Documents the mix does not reach are left out.
+    All columns stay, and three follow: ``mix_pass`` (from 1), ``mix_words``,
+    how many words of the text that pass takes, and ``mix_position``, the slot
+    at which it takes the first of them. Rows are range-partitioned and sorted
+    by mix_position. Rows that share a doc_id are taken alike. Documents the
+    mix does not reach are left out.
     """
-    taken = mix_sources(docs, max_passes).filter("taken > 0")
+    parts = scheduled_parts(docs, max_passes, block_words, min_blocks).filter("words > 0")
+    taken = parts.select(*DOCUMENT, "words", F.posexplode("slots").alias("pass", "slot"))
     passes = (
-        taken.groupBy(F.col("doc_id").alias("of"), F.col("size").alias("words"))
-        .agg(F.max("taken").alias("taken"))
-        .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("words")).cast("int"))))
-        .withColumn("mix_words", F.least("words", F.col("taken") - (F.col("mix_pass") - 1) * F.col("words")))
+        taken.groupBy(*DOCUMENT, "pass")
+        .agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+        .groupBy(F.col("doc_id").alias("of"), F.col("size").alias("of_size"), (F.col("pass") + 1).alias("mix_pass"))
+        .agg(F.max("words").alias("mix_words"), F.min("slot").alias("mix_position"))
     )
-    same = docs["doc_id"].eqNullSafe(passes["of"]) & (n_words(docs["text"]) == passes["words"])
-    return docs.join(passes, same).select(*[docs[name] for name in docs.columns], passes["mix_pass"], passes["mix_words"])
+    passes = staged(passes, "mix-passes")
+    same = docs["doc_id"].eqNullSafe(passes["of"]) & (n_words(docs["text"]) == passes["of_size"])
+    added = [passes[name] for name in ("mix_pass", "mix_words", "mix_position")]
+    mixed = docs.join(passes, same).select(*[docs[name] for name in docs.columns], *added)
+    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")

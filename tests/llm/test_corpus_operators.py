@@ -132,6 +132,19 @@ def test_mix_reaches_targets(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_every_part_of_the_mix_is_near_the_target_shares(spark):
+    texts = [(i, "some words " * 5, "abc"[i % 3]) for i in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mix = [(r.source, r.mix_words, r.mix_position) for r in mixing.mixed_documents(docs).collect()]
+    assert [position for *_, position in mix] == sorted(position for *_, position in mix)
+    taken = {(r.doc_id, r.taken) for r in mixing.mix_sources(docs).collect()}
+    assert sum(words for _, words, _ in mix) == sum(words for _, words in taken)
+    for first in range(0, len(mix) - 120, 120):
+        part = mix[first : first + 120]
+        for source, share in zip("abc", (1 / 6, 2 / 6, 3 / 6)):
+            assert abs(sum(words for of, words, _ in part if of == source) / sum(words for _, words, _ in part) - share) < 0.05
+
+
 def test_licenses(spark):
     mit = "Copyright (c) 2020 A. Person\n" + licenses.KNOWN_TEXTS[0][1].upper().replace(",", " ,")
     texts = [(1, mit), (2, "some text\nlicensed under the apache licence version 2.0\nmore"), (3, None), (4, "MIT"), (5, "")]
