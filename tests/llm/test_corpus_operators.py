@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -152,6 +153,19 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license_id, r.whole_text) for r in found.collect()} == {(1, "MIT", True), (2, "Apache-2.0", False)}
 
 
+def test_full_licenses_are_found_whole_and_inside_documents(spark):
+    full = dict(reversed(licenses.KNOWN_TEXTS[-30:]))
+    apache = next(text for name, text in licenses.KNOWN_TEXTS if name == "Apache-2.0" and len(text) > 9000)
+    mit = textwrap.fill(licenses.KNOWN_TEXTS[0][1], 37)
+    comment = "#!/bin/sh\n" + textwrap.indent(mit, "# ") + "\necho done"
+    gpl = "Our terms:\n" + textwrap.fill(full["GPL-2.0"], 90) + "\nThat is all.\n\n" + mit
+    texts = [(1, apache), (2, comment), (3, gpl), (4, full["BSD-2-Clause"]), (5, mit[:-20] + "\nand more")]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string"), licenses.known_digests(spark)).collect()
+    got = {(r.doc_id, r.license_id, r.whole_text) for r in found if r.whole_text or r.doc_id != 1}
+    assert got == {(1, "Apache-2.0", True), (2, "MIT", False), (3, "GPL-2.0", False), (3, "MIT", False), (4, "BSD-2-Clause", True)}
+    assert [r.line for r in found if r.doc_id == 2] == [2]
+
+
 def test_reordered_benchmark_passage_is_found(spark):
     rng = random.Random(9)
     item = [f"word{i}" for i in range(40)]
