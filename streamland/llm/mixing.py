@@ -155,7 +155,7 @@ def scheduled_parts(docs: DataFrame, max_passes: int, block_words: int, min_bloc
 
 
 def mix_sources(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, min_blocks: int = 1000) -> DataFrame:
-    """Decide how many words of every document the mix takes, and where in the mix it first comes.
+    """Decide how many words of every document the mix takes.
 
     Needs doc_id, text and source; other columns are ignored. A source is cut
     into blocks of ``block_words`` words, or shorter ones if it would have
@@ -163,18 +163,14 @@ def mix_sources(docs: DataFrame, max_passes: int = 3, block_words: int = 4096, m
     target. The order of documents in a source follows a hash of doc_id, so
     reruns agree. A null source is a source of its own; null and empty texts
     have size 0 and nothing is taken. Returns doc_id, size, source_size,
-    target, taken (repeats counted, at most ``max_passes`` times size) and
-    mix_position (the first slot that takes words of it, null if none does),
-    one row per input row.
+    target and taken (repeats counted, at most ``max_passes`` times size), one
+    row per input row.
     """
     parts = scheduled_parts(docs, max_passes, block_words, min_blocks)
     return (
         parts.groupBy(*DOCUMENT)
-        .agg(
-            F.sum(F.col("words") * F.coalesce(F.array_size("slots"), F.lit(0))).alias("taken"),
-            F.min(F.when(F.col("words") > 0, F.col("slots")[0])).alias("mix_position"),
-        )
-        .select("doc_id", "size", "source_size", "target", "taken", "mix_position")
+        .agg(F.sum(F.col("words") * F.coalesce(F.array_size("slots"), F.lit(0))).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "taken")
     )
 
 
