@@ -1,12 +1,16 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Frequent phrases are mined by partitioning (SON). Each task cuts its texts into
-shards and mines every shard completely, at a support lowered in proportion to
-the shard's share of the corpus: a phrase that is frequent overall is frequent
-in some shard. What the shards found is united, and a second pass over all
-texts counts every occurrence of each candidate. The candidates travel to that
-pass as a bit table of fixed size. A phrase that shares a bit with a candidate
-is counted too and falls out again by its exact count.
+Frequent phrases are mined by partitioning (SON). The texts are dealt to a
+fixed number of shards. Every shard is mined completely, by all tasks together,
+at a support lowered in proportion to the shard's share of the corpus: a phrase
+that is frequent overall is frequent in some shard. What the shards found is
+united, and a last pass over all texts counts every occurrence of each
+candidate. Longer phrases are mined only where all their word pairs are
+frequent in some shard.
+
+What is known so far travels to the next pass as a bit table of fixed size. A
+phrase that shares a bit with another may be mined or counted needlessly, and
+falls out again by its exact count.
 """
 
 from __future__ import annotations
@@ -15,14 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamland.llm.tables import staged, table
 from streamland.llm.text_bytes import MIX, Texts, slices, span_hash
 
-SHARD_BYTES = 24 << 20
+SHARDS = 10
+HELD_BYTES = 24 << 20
 SLICE_BYTES = 2 << 20
 TABLE_BITS = 27
 
@@ -72,40 +77,49 @@ def _cut(batch: pa.RecordBatch) -> Iterator[tuple[int, Phrases, np.ndarray]]:
         yield first, Phrases(texts), languages[first : first + len(texts)]
 
 
-def _mine(min_count: int, max_words: int, corpus_bytes: int, shard_bytes: int):
-    """Hashes of the phrases that are frequent in a shard.
+def _known(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Whether the bit of each name is set."""
+    slot = names >> np.uint64(64 - TABLE_BITS)
+    return bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) != 0
 
-    ``needed`` occurrences make a phrase frequent there. What a phrase has
-    beyond the most it could have unseen is its ``surplus``. A row without a
-    name holds what every phrase could have in this shard without being seen.
-    """
 
-    def mined(found: list[list[np.ndarray]], size: int) -> Iterator[pa.RecordBatch]:
-        needed = max(1, -(-min_count * size // corpus_bytes))
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([needed - 1])], ["name", "surplus"])
-        for names in found:
+def _mine(sizes: range, pairs: Broadcast | None = None):
+    """How often each phrase of ``sizes`` words occurs in each shard; with ``pairs``, only where all its pairs are known."""
+
+    def counted(found: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for shard, names in found.items():
             name, count = np.unique(np.concatenate(names), return_counts=True)
-            often = count >= needed
-            columns = [pa.array(name[often].view(np.int64)), pa.array(count[often] - (needed - 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["name", "surplus"])
+            columns = [pa.array(np.full(len(name), shard, np.int32)), pa.array(name.view(np.int64)), pa.array(count)]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "name", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [[] for _ in range(max_words)], 0
+        found, held = {}, 0
         for batch in batches:
-            for _, phrases, languages in _cut(batch):
-                for words in range(1, max_words + 1):
-                    found[words - 1].append(phrases.names(phrases.first_words(words), words, languages))
-            size += pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
-            if size >= shard_bytes:
-                yield from mined(found, size)
-                found, size = [[] for _ in range(max_words)], 0
-        if size:
-            yield from mined(found, size)
+            shards = batch.column("shard").to_numpy(zero_copy_only=False)
+            for start, phrases, languages in _cut(batch):
+                shard = shards[start + phrases.text]
+                if pairs:
+                    first = phrases.first_words(2)
+                    linked = np.zeros(len(shard) + 1, np.int64)
+                    linked[first + 1] = _known(pairs.value, phrases.names(first, 2, languages))
+                    linked = np.cumsum(linked)
+                for words in sizes:
+                    first = phrases.first_words(words)
+                    if pairs:
+                        first = first[linked[first + words - 1] - linked[first] == words - 1]
+                    names = phrases.names(first, words, languages)
+                    for one in np.unique(shard):
+                        found.setdefault(int(one), []).append(names[shard[first] == one])
+            held += batch.nbytes
+            if held >= HELD_BYTES:
+                yield from counted(found)
+                found, held = {}, 0
+        yield from counted(found)
 
     return run
 
 
-def _count(bits: np.ndarray, max_words: int):
+def _count(bits: Broadcast, max_words: int):
     """Occurrences of every phrase whose bit is set; a row without a phrase counts the words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +132,7 @@ def _count(bits: np.ndarray, max_words: int):
                 for words in range(1, max_words + 1):
                     first = phrases.first_words(words)
                     name = phrases.names(first, words, languages)
-                    slot = name >> np.uint64(64 - TABLE_BITS)
-                    known = bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) != 0
+                    known = _known(bits.value, name)
                     _, where, count = np.unique(name[known], return_index=True, return_counts=True)
                     first = first[known][where]
                     columns = [lang.take(pa.array(phrases.text[first])), phrases.spelled(first, words), pa.array(count)]
@@ -128,38 +141,40 @@ def _count(bits: np.ndarray, max_words: int):
     return run
 
 
-def _bit_table(names: DataFrame) -> np.ndarray:
+def _bit_table(names: DataFrame) -> Broadcast:
     """A table of 2**TABLE_BITS bits with the bit of every name set; its size doesn't depend on their number."""
     slot = F.shiftrightunsigned("name", 64 - TABLE_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
     words = names.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return bits
+    return names.sparkSession.sparkContext.broadcast(bits)
 
 
-def frequent_phrases(
-    docs: DataFrame, min_count: int = 100, max_words: int = 5, shard_bytes: int = SHARD_BYTES
-) -> DataFrame:
+def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, shards: int = SHARDS) -> DataFrame:
     """Count the phrases of up to ``max_words`` words that occur at least ``min_count`` times in a language.
 
     Needs lang and text. Returns lang, phrase, n; the row of a language with a
     null phrase holds its number of words.
     """
-    spark = docs.sparkSession
     lang = F.coalesce(docs["lang"].cast("string"), F.lit("und"))
-    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), docs["text"])
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    mine = _mine(min_count, max_words, corpus_bytes, shard_bytes)
-    found = texts.select("language", "text").mapInArrow(mine, "name long, surplus long")
-    found = staged(found.groupBy("name").agg(F.sum("surplus").alias("surplus")), "mined-phrases")
-    unseen = found.filter("name IS NULL").agg(F.sum("surplus")).first()[0] or 0
-    bits = spark.sparkContext.broadcast(_bit_table(found.filter(F.col("name").isNotNull() & (F.col("surplus") + unseen >= min_count))))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count(bits.value, max_words)(batches)
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, n long")
+    shard = F.pmod(F.xxhash64(docs["text"]), F.lit(shards)).cast("int")
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), shard.alias("shard"), docs["text"])
+    size = dict(texts.groupBy("shard").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).collect())
+    corpus = max(1, sum(size.values()))
+    support = F.array(*[F.lit(max(1, -(-min_count * size.get(i, 0) // corpus))) for i in range(shards)])
+
+    def mined(sizes: range, pairs: Broadcast | None = None) -> DataFrame:
+        found = texts.select("language", "shard", "text").mapInArrow(_mine(sizes, pairs), "shard int, name long, n long")
+        often = found.groupBy("shard", "name").agg(F.sum("n").alias("n")).filter(F.col("n") >= F.get(support, F.col("shard")))
+        return staged(often.select("name"), "mined-phrases")
+
+    names = mined(range(1, min(max_words, 2) + 1))
+    if max_words > 2:
+        names = names.unionByName(mined(range(3, max_words + 1), _bit_table(names)))
+    counted = texts.select("lang", "language", "text").mapInArrow(
+        _count(_bit_table(names), max_words), "lang string, phrase string, n long"
+    )
     total = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return staged(total.filter(F.col("phrase").isNull() | (F.col("n") >= min_count)), "frequent-phrases")
 

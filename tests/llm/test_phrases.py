@@ -60,9 +60,9 @@ def test_collocations_equal_plain_counts(spark, rows, min_count, top):
     assert {tuple(row) for row in got} == expected(rows, min_count, top)
 
 
-def test_every_size_of_shard_finds_the_same(spark, rows):
+def test_any_number_of_shards_finds_the_same(spark, rows):
     docs = spark.createDataFrame(rows, COLUMNS).repartition(2)
-    whole, small = (set(map(tuple, phrases.frequent_phrases(docs, 20, 5, size).collect())) for size in (1 << 30, 500))
+    whole, small = (set(map(tuple, phrases.frequent_phrases(docs, 20, 5, size).collect())) for size in (1, 40))
     assert whole == small
 
 
