@@ -53,6 +53,8 @@ def rank_within_groups(
     group: Sequence[str],
     order: Sequence[Column | str],
     rank_col: str = "rank",
+    size_col: str | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 0-based position of each row inside its group, by ``order``.
 
@@ -61,11 +63,18 @@ def rank_within_groups(
     group is found per (partition, group) - a table no larger than the number
     of partitions plus groups - and joined back on (partition, group), so even
     that join has no hot key.
+
+    ``size_col`` adds the number of rows of the group, and ``facts`` the other
+    columns of a table with at most one row per group (null without one). Both
+    travel with the first positions.
     """
     indexed = with_global_index(df, [*group, *order], "_idx")
-    per_part = indexed.groupBy("_pid", *group).agg(F.min("_idx").alias("_pfirst"))
-    first = per_part.groupBy(*group).agg(F.min("_pfirst").alias("_first"))
-    per_part = join_null_safe(per_part, first, list(group)).drop("_pfirst")
+    per_part = indexed.groupBy("_pid", *group).agg(F.min("_idx").alias("_pfirst"), F.count(F.lit(1)).alias("_rows"))
+    sizes = [F.sum("_rows").alias(size_col)] if size_col else []
+    first = per_part.groupBy(*group).agg(F.min("_pfirst").alias("_first"), *sizes)
+    if facts is not None:
+        first = join_null_safe(first, facts, list(group), "left")
+    per_part = join_null_safe(per_part, first, list(group)).drop("_pfirst", "_rows")
     out = join_null_safe(indexed, per_part, ["_pid", *group])
     return out.withColumn(rank_col, F.col("_idx") - F.col("_first")).drop("_idx", "_first", "_pid")
 

@@ -10,6 +10,7 @@ from streamland.functions.times import utc_timestamp
 from streamland.operators.persons import decode_persons, landed
 from streamland.sinks.partitions import mark_committed, register_partitions
 from streamland.sources.topics import starting_at
+from streamland.streaming.seen import new_messages
 from streamland.streaming.writes import overwrite_batch
 
 LANDED = ("part_no", "msg_offset", "id", "name", "age", "statdate")
@@ -53,8 +54,8 @@ def start_lander_stream(
     """Start the lander: every 20 s by default, land the batch's rows and commit them.
 
     Rows go to their own day partition however late they arrive: nothing
-    is dropped for lateness. Copies inside a batch collapse; copies in
-    different batches collapse when read with ``read_landed``. Each
+    is dropped for lateness. Copies of a message are dropped however far
+    apart they arrive. Each
     micro-batch writes under its batch id (replays replace their own files),
     then registers the new partitions in the catalog and writes a
     ``_SUCCESS`` marker in every day folder it touched. ``start`` (UTC
@@ -64,7 +65,8 @@ def start_lander_stream(
     src = messages if start is None else starting_at(messages, utc_timestamp(start))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_persons(batch.distinct()).persist()
+        new = new_messages(batch, batch_id, f"{checkpoint}/seen")
+        decoded = decode_persons(new).persist()
         try:
             rows = landed(decoded).select(*LANDED)
             overwrite_batch(rows, location, batch_id, ("statdate",))
@@ -78,6 +80,7 @@ def start_lander_stream(
             mark_committed(spark, location, days)
         finally:
             decoded.unpersist()
+            new.unpersist()
 
     writer = src.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "20 seconds"})).start()
@@ -85,4 +88,4 @@ def start_lander_stream(
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
     """The landed table, one row per source position."""
-    return spark.table(table).select(*LANDED).distinct()
+    return spark.table(table).select(*LANDED)

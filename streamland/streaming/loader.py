@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamland.operators.subscribers import SUBSCRIBER_COLUMNS, parse_subscribers
 from streamland.sinks.jdbc import jdbc_append
+from streamland.streaming.seen import new_messages
 from streamland.streaming.writes import overwrite_batch
 
 
@@ -29,15 +30,14 @@ def start_loader_stream(
     tap (files under ``tap_path``) as a second consumer of the same batch,
     and the typed rows to the table. Rows keep their source position and are written under their
     batch id, so a replayed batch replaces its own rows. No row is dropped
-    for arriving late. Copies of a message inside a batch collapse here;
-    copies in different batches (overlapping dumps) collapse when the table
-    is read with ``read_loaded``. With ``jdbc_url`` the accepted rows are
+    for arriving late. Copies of a message are dropped however far apart they
+    arrive (overlapping dumps). With ``jdbc_url`` the accepted rows are
     also appended to ``jdbc_table``, which has the subscriber columns alone
     (at-least-once: a batch repeated after a failure is appended again).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct().persist()
+        batch = new_messages(batch, batch_id, f"{checkpoint}/seen")
         try:
             if tap_path is not None:
                 overwrite_batch(batch.select("topic", "part_no", "msg_offset", "value"), tap_path, batch_id)
@@ -60,4 +60,4 @@ def start_loader_stream(
 
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded table, one row per source position."""
-    return spark.read.parquet(table_path).drop("batch_id").distinct()
+    return spark.read.parquet(table_path).drop("batch_id")

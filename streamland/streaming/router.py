@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamland.operators.envelopes import decode_envelopes, payload_cells, routable
+from streamland.operators.envelopes import decode_envelopes, is_envelope, payload_cells, routable
 from streamland.operators.lateness import late_per_window, with_clock
 from streamland.session import prepare
 from streamland.sinks.cells import CELL_COLUMNS, CELL_SCHEMA, create_destinations, missing_destinations
 from streamland.sources.topics import MESSAGE_KEY, distinct_message_stream
 from streamland.streaming.batching import batch_stream
-from streamland.streaming.profiles import use_rocksdb
+from streamland.streaming.numbering import number_rows
+from streamland.streaming.seen import new_messages
 from streamland.streaming.writes import overwrite_batch
 
 ARRIVAL_SCHEMA = "topic STRING, part_no INT, msg_offset BIGINT, msg_time TIMESTAMP, batch_id BIGINT"
@@ -44,17 +45,17 @@ def start_router_stream(
     micro-batch writes its cells in one partitioned write, its rejects with
     their reason and the positions of its envelopes, each under its batch id,
     so a batch replayed after a restart replaces its own files. Copies of a
-    message are dropped however far apart they arrive. With
+    message are dropped however far apart they arrive; the ranges of offsets
+    read so far are kept beside the checkpoint. With
     ``database_prefix`` missing namespaces and tables are created, for
     routable rows only.
     """
     prepare(spark)
-    use_rocksdb(spark)
-    decoded = decode_envelopes(distinct_message_stream(messages))
     made: set[tuple[str, str]] = set()  # as many names as the catalog gains tables
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        new = new_messages(messages, batch_id, f"{checkpoint}/seen")
+        batch = decode_envelopes(new).persist()
         try:
             rejects = batch.where(F.col("reason").isNotNull())
             overwrite_batch(rejects.select(*MESSAGE_KEY, "msg_time", "reason", "value"), rejects_path, batch_id)
@@ -70,8 +71,9 @@ def start_router_stream(
             overwrite_batch(cells, cell_root, batch_id, ("project", "table_name"))
         finally:
             batch.unpersist()
+            new.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
@@ -84,13 +86,28 @@ def start_envelope_batches(
 ) -> StreamingQuery:
     """Start a stream that numbers passing envelopes in batches and writes their positions.
 
-    Rows carry ``kind``: 'batched' or 'late'. See ``batch_stream``.
+    Rows carry ``kind``: 'batched' or 'late'. See ``number_rows``. With
+    ``flush_after_ms`` unfinished batches are also written on a wall-clock
+    timer; a window is then one group of a stateful step, see ``batch_stream``.
     """
     prepare(messages.sparkSession)
-    positions = decode_envelopes(distinct_message_stream(messages)).select(*MESSAGE_KEY, "msg_time", "passes")
-    batched = batch_stream(positions, counted="passes", flush_after_ms=flush_after_ms)
-    writer = batched.where("passes").drop("passes").writeStream.format("parquet")
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start(path)
+    columns = [*MESSAGE_KEY, "msg_time"]
+    if flush_after_ms is not None:
+        positions = decode_envelopes(distinct_message_stream(messages)).select(*columns, "passes")
+        batched = batch_stream(positions, counted="passes", flush_after_ms=flush_after_ms)
+        writer = batched.where("passes").drop("passes").writeStream.format("parquet").option("path", path)
+    else:
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            new = new_messages(batch, batch_id, f"{checkpoint}/seen")
+            try:
+                number_rows(new, "passes", batch_id, path, f"{checkpoint}/windows")
+            finally:
+                new.unpersist()
+
+        positions = messages.select(*columns, is_envelope(F.col("value")).alias("passes"))
+        writer = positions.writeStream.foreachBatch(write)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
 def read_stream_cells(spark: SparkSession, cell_root: str) -> DataFrame:
