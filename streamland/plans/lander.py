@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from streamland.functions.times import day_number, partition_time, statdate_day, utc_date, utc_timestamp
 from streamland.operators.persons import decode_persons, landed
+from streamland.operators.ordering import join_null_safe
 from streamland.plans import inputs
 from streamland.session import scratch_path
 from streamland.sinks.partitions import (
     create_partitioned_table,
-    mark_committed,
-    register_partitions,
+    mark_folder,
+    partition_folders,
     touched_partitions,
     write_partitions,
 )
@@ -71,26 +72,28 @@ def persons_after_start(spark: SparkSession, tables_dir: str, start: str = PERSO
 
 
 def landed_partition_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day partitions the lander writes, with row counts and arrival range."""
+    """Land the topic dump; return the committed day partitions with row counts and arrival range."""
+    committed = land_person_events(spark, tables_dir).select("statdate").distinct()
     p = landed(persons(spark, tables_dir))
-    return p.groupBy("statdate").agg(
+    days = p.groupBy("statdate").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("msg_time").alias("first_msg_time"),
         F.max("msg_time").alias("last_msg_time"),
     )
+    return join_null_safe(days, committed, ["statdate"], "left_semi")
 
 
 LANDED_CURSOR = "2024-03-20"
 
 
 def landed_since_cursor(spark: SparkSession, tables_dir: str, cursor: str = LANDED_CURSOR) -> DataFrame:
-    """Landed rows of partitions after ``cursor``, with the partition's time.
+    """Land the topic dump; return the rows of partitions after ``cursor``, with the partition's time.
 
-    On a written table the filter on the partition column prunes folders at
-    the scan, so only partitions after the cursor are read.
+    The filter on the partition column prunes folders at the scan, so only
+    partitions after the cursor are read.
     """
-    p = landed(persons(spark, tables_dir)).where(F.col("statdate") > F.lit(cursor))
-    return p.select(
+    table = land_person_events(spark, tables_dir)
+    return table.where(F.col("statdate") > F.lit(cursor)).select(
         "statdate",
         partition_time(F.col("statdate")).alias("partition_time"),
         "part_no",
@@ -131,8 +134,8 @@ def run_lander(
     session's current catalog is used.
 
     Creates the table (Parquet, partitioned by ``statdate``; dropped first
-    only when asked), appends the landed rows, registers every written
-    partition in the catalog and writes a ``_SUCCESS`` marker in each.
+    and made empty only when asked), appends the landed rows, which registers
+    every written partition in the catalog, and writes a ``_SUCCESS`` marker in each.
     Rejected messages go to ``rejects_path`` with the reason. Returns the
     table as read from the catalog.
     """
@@ -153,9 +156,9 @@ def run_lander(
             drop_first=drop_first,
             database_location=database_location,
         )
-        write_partitions(rows, location)
-        register_partitions(spark, name)
-        mark_committed(spark, location, touched_partitions(rows))
+        write_partitions(rows, name)
+        for folder in partition_folders(spark, name, touched_partitions(rows)):
+            mark_folder(spark, folder)
     finally:
         decoded.unpersist()
     return spark.table(name)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamland.functions.times import utc_timestamp
 from streamland.operators.persons import decode_persons, landed
-from streamland.sinks.partitions import mark_committed, register_partitions
+from streamland.sinks.partitions import mark_committed, register_partitions, table_location, unused_location
 from streamland.sources.topics import starting_at
 from streamland.streaming.seen import new_messages
 from streamland.streaming.writes import overwrite_batch
@@ -24,12 +24,17 @@ def create_stream_table(
     drop_first: bool = False,
     database_location: str | None = None,
 ) -> str:
-    """The landed table: Parquet, partitioned by day and then by batch id."""
+    """The landed table: Parquet, partitioned by day and then by batch id.
+
+    With ``drop_first`` the new table starts empty, in an unused folder beside
+    ``location``.
+    """
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
     if drop_first:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        location = unused_location(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (part_no INT, msg_offset BIGINT, id INT, name STRING, "
         "age INT, statdate STRING, batch_id BIGINT) USING parquet "
@@ -62,6 +67,7 @@ def start_lander_stream(
     'yyyy-MM-dd HH:mm:ss') skips messages appended before it.
     """
     name = create_stream_table(spark, database, table, location, drop_first, database_location)
+    location = table_location(spark, name)
     src = messages if start is None else starting_at(messages, utc_timestamp(start))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
+from streamland.sinks.compaction import pack_partitions
 from streamland.sinks.keyed import latest_per_key, upsert
 from streamland.sinks.partitions import (
     committed_partitions,
     create_partitioned_table,
     mark_committed,
-    register_partitions,
     write_partitions,
 )
 from streamland.sources.topics import kafka_options
@@ -32,8 +32,7 @@ def test_partitioned_table_commit(spark, tmp_dir):
     rows = spark.createDataFrame(
         [(1, "a", 3, "2024-01-01"), (2, "b", 4, None)], "id int, name string, age int, statdate string"
     )
-    write_partitions(rows, loc)
-    register_partitions(spark, name)
+    write_partitions(rows, name)
     mark_committed(spark, loc, ["2024-01-01", None])
     assert committed_partitions(spark, loc) == ["2024-01-01", "__HIVE_DEFAULT_PARTITION__"]
     assert spark.table(name).count() == 2
@@ -43,6 +42,36 @@ def test_partitioned_table_commit(spark, tmp_dir):
     create_partitioned_table(spark, "commit_test", "t", loc)
     assert spark.table(name).count() == 2
     assert os.path.exists(f"{loc}/statdate=2024-01-01/_SUCCESS")
+    create_partitioned_table(spark, "commit_test", "t", loc, drop_first=True)
+    assert spark.table(name).count() == 0
+    write_partitions(rows, name)
+    assert spark.table(name).count() == 2
+
+
+def test_packing_keeps_rows_and_readers(spark, tmp_dir):
+    name = create_partitioned_table(spark, "pack_test", "t", f"{tmp_dir}/t", drop_first=True)
+    days = ["2024-01-01", "2024-01-02", None, "it's"]  # the last one is no day and is left alone
+    rows = [(i, "made up", i % 7, days[i % 4]) for i in range(400)]
+    schema = "id int, name string, age int, statdate string"
+    for first in range(0, 400, 100):
+        write_partitions(spark.createDataFrame(rows[first : first + 100], schema), name)
+    write_partitions(spark.createDataFrame([(1000, "x", 1, "2024-01-03")], schema), name)
+    before = spark.table(name)
+    planned = before.groupBy("statdate").count()
+    planned.explain()  # lists its files now, as a reader that began before the switch
+    report = {r.statdate: tuple(r)[1:5] for r in pack_partitions(spark, name).collect()}
+    assert report == {day: (100, 100, 4, 1) for day in days[:3]} | {"it's": (100, 100, 4, 4), "2024-01-03": (1, 1, 1, 1)}
+    assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, before.collect()))
+    assert {r["count"] for r in planned.collect()} == {100, 1}
+    assert len(spark.table(name).inputFiles()) == 8
+    again = pack_partitions(spark, name).collect()
+    assert all(r.files_before == r.files_after and r.old_folder is None for r in again)
+    # Rows that land later join the packed ones.
+    write_partitions(spark.createDataFrame([(2000, "late", 1, None)], schema), name)
+    assert spark.table(name).count() == 402
+    assert {r.statdate for r in pack_partitions(spark, name).collect() if r.old_folder} == {None}
+    small = {r.statdate: r.files_after for r in pack_partitions(spark, name, target_bytes=1).collect()}
+    assert small[None] == 1 and spark.table(name).count() == 402
 
 
 def test_upsert_and_latest(spark):
