@@ -30,6 +30,7 @@ from streamland.operators.activity import (
     with_event_day,
 )
 from streamland.operators.ordering import with_next
+from streamland.operators.history import attribute_history
 from streamland.operators.profiles import (
     aggregate_activity,
     daily_changes,
@@ -89,6 +90,15 @@ def latest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def profile_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's pkg, channel and bdModel over time, as versions with validity periods.
+
+    Joined on uuid and time, it tells which attributes a past event had.
+    """
+    order = ("msg_time", "source", "part_no", "msg_offset", "topic")
+    return attribute_history(inputs.activity(spark, tables_dir), "uuid", ATTRIBUTES, order, "msg_time")
+
+
 def first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uuid: smallest rectime and the number of distinct messages."""
     act = distinct_activity(inputs.activity(spark, tables_dir).select(
