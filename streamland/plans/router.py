@@ -37,6 +37,7 @@ from streamland.sinks.cells import (
     read_cells,
     write_cells,
 )
+from streamland.sinks.wide import publish_tables
 from streamland.sources.topics import MESSAGE_KEY, distinct_messages, read_table
 
 ROUTER_TOPIC = "router_messages"
@@ -280,6 +281,18 @@ def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_destination_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each destination as a wide table with typed columns; return a row per column.
+
+    Tables are named ``published_<run>_<project>.<table_name>``.
+    """
+    routed = _routable(spark, tables_dir).persist()
+    try:
+        return publish_tables(spark, routed, scratch_path(spark, "published"), f"published_{_uuid.uuid4().hex[:8]}_")
+    finally:
+        routed.unpersist()
+
+
 def destination_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination names that become one name once case is folded.
 
