@@ -39,7 +39,7 @@ from streamland.operators.profiles import (
     upserted_profiles,
 )
 from streamland.operators.profiles import profile_aggregate as _profile_aggregate
-from streamland.operators.sets import rollup_partial_sets
+from streamland.operators.sets import corrected_days, last_changes, rollup_partial_sets
 from streamland.operators.sets import set_from_changes as _set_from_changes
 from streamland.plans import inputs
 from streamland.session import scratch_path
@@ -181,6 +181,34 @@ def run_profiler(
     return read_profile_table(spark, output_path)
 
 
+def run_corrections(
+    spark: SparkSession, profiles: DataFrame, changes: DataFrame, output_path: str, unmatched_path: str
+) -> DataFrame:
+    """Apply a log of added and removed active days to the profile table.
+
+    ``profiles`` is flat, ``changes`` has op_seq, uuid, day and op. The
+    corrected table is written as a new version at ``output_path``. Changes of
+    users without a profile create none; the last one per uuid and day goes to
+    ``unmatched_path``. Applying the log again changes nothing.
+    """
+    last = last_changes(changes).withColumn("rowkey", F.md5(F.col("uuid")))
+    corrections = last.groupBy("rowkey").agg(
+        F.collect_set(F.when(F.col("added"), F.col("day"))).alias("added"),
+        F.collect_set(F.when(~F.col("added"), F.col("day"))).alias("removed"),
+    )
+    write_profile_table(corrected_days(profiles, corrections), output_path)
+    last.join(profiles.select("rowkey"), "rowkey", "left_anti").write.mode("errorifexists").parquet(unmatched_path)
+    return read_profile_table(spark, output_path)
+
+
+def apply_day_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the active days of the merged profile table by the change log; return the new version."""
+    root = scratch_path(spark, "corrected")
+    changes = read_table(spark, tables_dir, "active_day_ops")
+    profiles = build_user_profiles(spark, tables_dir)
+    return run_corrections(spark, profiles, changes, f"{root}/profiles", f"{root}/unmatched")
+
+
 def dormant_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored profiles that no usable activity touches, as stored."""
     keys = inputs.activity(spark, tables_dir).select("uuid").distinct().select(

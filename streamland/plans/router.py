@@ -220,8 +220,10 @@ def _without(new: DataFrame, path: str, schema: StructType | str, keys: list[str
     """Rows of ``new`` whose keys are not stored under ``path`` yet."""
     try:
         stored = new.sparkSession.read.schema(schema).parquet(path).select(*keys)
-    except AnalysisException:  # nothing written yet
-        return new
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return new  # nothing written yet
     return join_null_safe(new, stored, keys, "left_anti")
 
 
@@ -263,6 +265,23 @@ def run_router(
     return read_cells(spark, cell_root)
 
 
+def recover_cells(spark: SparkSession, messages: DataFrame, cell_root: str) -> DataFrame:
+    """Write the cells of routable envelopes that are missing under ``cell_root``; return just those.
+
+    Repairs the tables after a run that lost messages. Row keys come from
+    message positions, so stored cells are recognised and left untouched, and a
+    second run finds nothing to write.
+    """
+    cells = _payload_cells(routable(decode_envelopes(distinct_messages(messages))))
+    missing = _without(cells, cell_root, CELL_SCHEMA, ["project", "table_name", "rowkey", "qualifier"])
+    # What is missing must be known before writing, as the write changes the answer.
+    found = scratch_path(spark, "missing_cells")
+    missing.write.parquet(found)
+    missing = spark.read.schema(missing.schema).parquet(found)
+    write_cells(missing, cell_root)
+    return missing
+
+
 def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route the topic dump into per-destination cell tables and read the cells back.
 
