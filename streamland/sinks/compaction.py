@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamland.sinks.partitions import DEFAULT_PARTITION, PACKED, mark_folder, partition_folders, partition_spec, table_location
+from streamland.sinks.partitions import DEFAULT_PARTITION, PACKED, partition_folders, partition_spec, switch_partition, table_location
 
 TARGET_BYTES = 128 << 20
 # Files that one packing wrote share the id of its write.
@@ -83,8 +83,7 @@ def pack_partitions(
         old = dict(zip(days, partition_folders(spark, table, days, partition_col)))
         for day in days:
             folder = f"{root}/{partition_col}={DEFAULT_PARTITION if day is None else day}"
-            mark_folder(spark, folder)
-            spark.sql(f"ALTER TABLE {table} PARTITION ({partition_spec(day, partition_col)}) SET LOCATION '{folder}'")
+            switch_partition(spark, table, partition_spec(day, partition_col), folder)
             after[day] = new[day]
     report = [
         (day, row["rows"], after[day]["rows"], row["files"], after[day]["files"], old.get(day)) for day, row in before.items()

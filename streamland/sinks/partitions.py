@@ -80,6 +80,12 @@ def partition_spec(value: str | None, partition_col: str = "statdate") -> str:
     return f"{partition_col}=null" if value is None else f"{partition_col}='{value}'"
 
 
+def switch_partition(spark: SparkSession, table: str, spec: str, folder: str) -> None:
+    """Point a partition at the complete new files in ``folder``; readers see the old files or these."""
+    mark_folder(spark, folder)
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
+
+
 def write_partitions(df: DataFrame, table: str, partition_col: str = "statdate") -> None:
     """Append rows to a table, whose columns they have in order.
 
