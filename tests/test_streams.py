@@ -144,7 +144,9 @@ def test_profile_stream_resumes_with_the_baseline_fixed_at_start(spark, sf0001,
     # Later reads start from the compacted table and leave the changes in it alone.
     after = current_profiles(spark, root)
     assert _same(after, profiler.build_user_profiles(spark, sf0001))
-    assert {os.path.basename(os.path.dirname(file)) for file in after.inputFiles()} == {"compacted"}
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan and "> 1)" in plan
+    assert "/baseline" not in plan
 
 
 def test_late_rows_are_counted_not_batched(spark, tmp_dir):
