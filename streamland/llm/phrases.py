@@ -217,9 +217,14 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     score = F.call_function("div", exact["a"] * exact["n"] * 1000, exact["l"] * exact["r"])
     scored = cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(size, "lang").withColumn("score", score)
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = weakest.select("lang", "phrase", "a", "at.l", "at.r", "n", "at.score").withColumn("rank", F.row_number().over(order))
-    return ranked.filter(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    found = weakest.select("lang", "phrase", "a", "at.l", "at.r", "n", "at.score")
+    # The first of a language are among the first of its parts, so no task ranks all of its phrases.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(tasks)))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    for group in (["lang", "part"], ["lang"]):
+        found = found.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= top)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
