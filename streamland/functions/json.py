@@ -148,5 +148,39 @@ def json_value_text(x: Column) -> Column:
     )
 
 
+# VARIANT holds up to 38 digits, and as a double any number with an exponent.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-])"
+_ROUNDED = r"[0-9.]{39}|[0-9.]{16}[eE]|[0-9][eE][+-]?[0-9]{3}"
+_LONG = rf"(?=-?[0-9.]*?(?:{_ROUNDED})){_NUMBER}"
+_UP_TO_LONG = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG})[0-9.eE+-]++)*+'
+
+
+def long_number_mark(text: Column) -> Column:
+    """A prefix that marks the long numbers of ``text``; null when it can have none.
+
+    The text's own hash is part of it, so no string in the text starts with it.
+    """
+    return F.when(text.rlike(_ROUNDED), F.concat(F.lit("number:"), F.xxhash64(text).cast("string"), F.lit(":")))
+
+
+def mark_long_numbers(text: Column, mark: Column) -> Column:
+    """JSON text whose long numbers are strings, so that parsing keeps every digit.
+
+    Long are numbers that VARIANT would round. Each becomes a string of
+    ``mark`` and the number as written. Numbers inside strings stay as they
+    are, and so does the whole text where ``mark`` is null.
+    """
+    marked = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    return F.when(
+        mark.isNotNull(), F.regexp_replace(text, F.lit(rf"(?s)\G({_UP_TO_LONG})({_LONG})"), marked)
+    ).otherwise(text)
+
+
+def unmark_long_numbers(text: Column, mark: Column) -> Column:
+    """Turn marked strings in a value's text back into the numbers as written."""
+    pattern = F.concat(F.lit('"?'), mark, F.lit('([0-9.eE+-]++)"?'))
+    return F.when(text.contains(mark), F.regexp_replace(text, pattern, F.lit("$1"))).otherwise(text)
+
+
 def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"

@@ -18,8 +18,11 @@ from streamland.functions.json import (
     is_json_null,
     json_object,
     json_value_text,
+    long_number_mark,
+    mark_long_numbers,
     object_fields,
     string_value,
+    unmark_long_numbers,
 )
 from streamland.functions.times import epoch_millis
 from streamland.operators.barrier import computed_once
@@ -52,14 +55,20 @@ def is_envelope(text: Column) -> Column:
     return F.coalesce(j["project"].isNotNull() & j["table"].isNotNull() & j["data"].isNotNull(), F.lit(False))
 
 
-def _payload_object(d: Column) -> Column:
+def _payload_object(d: Column, mark: Column) -> Column:
     """VARIANT object of ``data``: itself, or the object a string holds."""
     kind = F.schema_of_variant(d)
     return F.when(kind.startswith("OBJECT"), d).when(
-        kind == "STRING", json_object(F.try_variant_get(d, "$", "string"))
+        kind == "STRING", json_object(mark_long_numbers(F.try_variant_get(d, "$", "string"), mark))
     )
 
 
+def _name(x: Column, mark: Column) -> Column:
+    """The string ``x`` holds; null for a number, a long one too."""
+    name = string_value(x)
+    return F.when(~F.coalesce(name.startswith(mark), F.lit(False)), name)
+
+
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Classify and decode every message.
 
@@ -71,10 +80,11 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     value JSON null, for every payload key) and ``reason`` (null when the
     envelope is routable, else the first failing check).
     """
+    mark = F.col("_mark")
     parsed = messages.select(
         *[c for c in ("topic", "part_no", "msg_offset", "msg_time", "value")],
-        object_fields(F.col("value"), REQUIRED_KEYS).alias("_j"),
-    )
+        long_number_mark(F.col("value")).alias("_mark"),
+    ).select("*", object_fields(mark_long_numbers(F.col("value"), mark), REQUIRED_KEYS).alias("_j"))
     j = F.col("_j")
     passes = j.isNotNull() & j["project"].isNotNull() & j["table"].isNotNull() & j["data"].isNotNull()
     step = parsed.select(
@@ -85,8 +95,9 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
         "value",
         F.coalesce(passes, F.lit(False)).alias("passes"),
         j.isNull().alias("_malformed"),
-        string_value(j["project"]).alias("project"),
-        string_value(j["table"]).alias("table_name"),
+        "_mark",
+        _name(j["project"], mark).alias("project"),
+        _name(j["table"], mark).alias("table_name"),
         is_json_null(j["project"]).alias("_project_null"),
         is_json_null(j["table"]).alias("_table_null"),
         j["data"].alias("_d"),
@@ -94,15 +105,13 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     d = F.col("_d")
     step = step.select(
         "*",
-        F.when(F.schema_of_variant(d) == "STRING", F.try_variant_get(d, "$", "string"))
-        .when(F.is_variant_null(d), F.lit(None).cast("string"))
-        .otherwise(F.to_json(d))
-        .alias("data_text"),
-        F.try_variant_get(_payload_object(d), "$", "map<string,variant>").alias("_m"),
+        unmark_long_numbers(json_value_text(d), mark).alias("data_text"),
+        F.try_variant_get(_payload_object(d, mark), "$", "map<string,variant>").alias("_m"),
     )
     m = F.col("_m")
     cells = F.transform_values(
-        F.map_filter(m, lambda k, x: ~F.is_variant_null(x)), lambda k, x: json_value_text(x)
+        F.map_filter(m, lambda k, x: ~F.is_variant_null(x)),
+        lambda k, x: unmark_long_numbers(json_value_text(x), mark),
     )
     key_nulls = F.transform_values(m, lambda k, x: F.is_variant_null(x))
     names_ok = F.col("project").rlike(NAME_PATTERN) & F.col("table_name").rlike(NAME_PATTERN)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -78,3 +79,27 @@ def test_router_creates_only_valid_missing_destinations(spark, tmp_dir):
     assert spark.table("rt_newns.t1").count() == 1
     rejects = spark.read.parquet(f"{tmp_dir}/rejects")
     assert [r.reason for r in rejects.collect()] == ["invalid name"]
+
+
+def test_numbers_of_any_length_keep_their_digits(spark):
+    prepare(spark)
+    whole, fraction, power = "1234567" * 6, "-0." + "123456789" * 6, "1.234567890123456789e5"
+    # Made-up payloads; digits inside strings must stay strings.
+    payloads = [
+        (f'{{"a":{whole},"b":{fraction},"c":{power}}}', {"a": whole, "b": fraction, "c": power}),
+        (f'{{"a":{{"x":[{whole},"{whole}",1]}}}}', {"a": f'{{"x":[{whole},"{whole}",1]}}'}),
+        (f'{{"say \\"{whole}":"\\\\","b":"{whole}"}}', {f'say "{whole}': "\\", "b": whole}),
+        (f'{{"a":1e999,"b":[1e999, {whole}]}}', {"a": "1e999", "b": f"[1e999,{whole}]"}),
+        (f'{{"a":0{whole}}}', None),
+        (f'{{"a":{whole}x}}', None),
+        # Long texts: the search for numbers must not recurse.
+        ('{"l":[' + '"t",' * 50_000 + f'{whole}]}}', {"l": "[" + '"t",' * 50_000 + f"{whole}]"}),
+    ]
+    texts = [f'{{"project":"p","table":"t","data":{data}}}' for data, _ in payloads]
+    texts += [json.dumps({"project": "p", "table": "t", "data": data}) for data, _ in payloads]
+    texts += [f'{{"project":{whole},"table":"t","data":{{"a":1}}}}', f'{{"project":"p","table":"t","data":{whole}}}']
+    got = decode_envelopes(topic_df(spark, topic_rows(texts))).orderBy("msg_offset").collect()
+    for row, (_, cells) in zip(got, payloads * 2):
+        assert row["cells"] == cells
+    assert [r["reason"] for r in got[len(payloads) * 2 :]] == ["invalid name", "bad payload"]
+    assert got[-2]["project"] is None and got[-1]["data_text"] == whole
