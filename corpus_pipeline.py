@@ -20,7 +20,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every text."""
-    return exact_dedup.new_documents(docs, exact_dedup.create_index(spark))
+    return exact_dedup.new_documents(docs, exact_dedup.create_index(spark), "documents")
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,25 +45,27 @@ def create_index(spark: SparkSession, name: str | None = None, buckets: int | No
     return name
 
 
-def _add_batch(docs: DataFrame, index: str) -> tuple[DataFrame, DataFrame]:
-    """Append the batch's new digests; returns its groups and the index as it was before."""
-    spark = docs.sparkSession
-    batch = uuid.uuid4().hex
+def _add_batch(docs: DataFrame, index: str, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Append the batch's new digests; returns its groups and what other batches left in the index."""
     groups = staged(
         docs.groupBy(text_digest(docs["text"]).alias("digest")).agg(
             F.max(docs["doc_id"]).cast("long").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         ),
         "digest-groups",
     )
-    before = spark.table(index).filter(F.col("batch") != batch)
-    new = groups.join(before.select("digest").hint("merge"), "digest", "left_anti")
+    stored = docs.sparkSession.table(index)
+    new = groups.join(stored.select("digest").hint("merge"), "digest", "left_anti")
     new.select("digest", "keep_id", F.lit(batch).alias("batch")).write.insertInto(index)
-    return groups, before
+    return groups, docs.sparkSession.table(index).filter(F.col("batch") != batch)
 
 
-def find_copies(docs: DataFrame, index: str) -> DataFrame:
+def find_copies(docs: DataFrame, index: str, batch: str) -> DataFrame:
     """Say for every row of ``docs`` which document stays for its text.
 
+    ``batch`` names these documents. Digests that a batch itself left in the
+    index don't count against it, so a run that failed after storing them is
+    repeated under the same name and gives the answer it would have given.
+
     Needs the columns doc_id and text; others are ignored. Texts are equal
     when their UTF-8 bytes are, null counting as empty. Of equal texts in a
     batch the largest doc_id stays (null if all are null); a text the index
@@ -72,7 +74,7 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     Rows that repeat the kept doc_id and text are the same document and carry
     the same answer. An empty batch gives no rows.
     """
-    groups, before = _add_batch(docs, index)
+    groups, before = _add_batch(docs, index, batch)
     old = before.select("digest", F.col("keep_id").alias("old_id"), F.lit(True).alias("old"))
     decided = staged(
         groups.join(old, "digest", "left").select(
@@ -95,13 +97,16 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     )
 
 
-def new_documents(docs: DataFrame, index: str) -> DataFrame:
-    """The rows of ``docs`` whose text neither the index nor a kept row of the batch has.
+def new_documents(docs: DataFrame, index: str, batch: str) -> DataFrame:
+    """The rows of ``docs`` whose text neither another batch in the index nor a kept row has.
+
+    The digests are stored before the caller has written the rows. After a
+    failure, repeat the run with the same ``batch``: it returns the same rows.
 
     Whole rows with all their columns; exactly one row stays per text, the one
     with the largest doc_id.
     """
-    _, before = _add_batch(docs, index)
+    _, before = _add_batch(docs, index, batch)
     first = one_per(docs, text_digest(docs["text"]), F.max_by, docs["doc_id"])
     return first.join(
         before.select(F.col("digest").alias("known")), text_digest(first["text"]) == F.col("known"), "left_anti"
@@ -110,4 +115,4 @@ def new_documents(docs: DataFrame, index: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts in ``documents`` and the document each group keeps."""
-    return find_copies(table(spark, folder, "documents"), create_index(spark))
+    return find_copies(table(spark, folder, "documents"), create_index(spark), "documents")

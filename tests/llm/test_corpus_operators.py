@@ -47,17 +47,22 @@ def nothing(spark):
 
 def test_copies(spark, docs, rows, nothing):
     index = exact_dedup.create_index(spark, buckets=4)
-    got = {(r.doc_id, r.text_sha256): r for r in exact_dedup.find_copies(docs, index).collect()}
+    got = {(r.doc_id, r.text_sha256): r for r in exact_dedup.find_copies(docs, index, "first").collect()}
     for doc_id, text, *_ in rows:
         same = [r[0] for r in rows if (r[1] or "") == (text or "")]
         row = got[doc_id, hashlib.sha256((text or "").encode()).hexdigest()]
         keep = max((i for i in same if i is not None), default=None)
         assert (row.keep_id, row.group_size, row.kept) == (keep, len(same), doc_id == keep)
-    assert exact_dedup.new_documents(docs, index).count() == 0
-    kept = exact_dedup.new_documents(docs, exact_dedup.create_index(spark))
+    assert exact_dedup.new_documents(docs, index, "second").count() == 0
+    # A run whose result was never written is repeated under its name and loses nothing.
+    index = exact_dedup.create_index(spark)
+    exact_dedup.new_documents(docs, index, "first")
+    kept = exact_dedup.new_documents(docs, index, "first")
     assert kept.columns == docs.columns
-    assert kept.count() == len({r[1] or "" for r in rows})
-    assert exact_dedup.find_copies(nothing, index).count() == 0
+    assert kept.count() == len({r[1] or "" for r in rows}) == spark.table(index).count()
+    later = spark.createDataFrame([(900, rows[0][1]), (901, "not seen before")], "doc_id long, text string")
+    assert [r.doc_id for r in exact_dedup.new_documents(later, index, "second").collect()] == [901]
+    assert exact_dedup.find_copies(nothing, index, "third").count() == 0
 
 
 @pytest.mark.parametrize("limit", [50_000, 1])
