@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamland.functions.times import utc_date
+from streamland.operators.backlog import backlog_incidents
 from streamland.operators.ordering import with_global_index
 from streamland.plans import inputs
 from streamland.session import scratch_path
-from streamland.sources.topics import TOPIC_COLUMNS, TOPIC_TABLES
+from streamland.sources.topics import TOPIC_COLUMNS, TOPIC_TABLES, read_table
 
 
 def raw_topic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +169,11 @@ FROM v
 RAW_TOPIC_SNAPSHOT_SQL = "WITH " + TOPIC_UNION_CTE + r"""
 SELECT DISTINCT table_name, topic, part_no, msg_offset, msg_time, msg_key, value FROM dumps
 """
+
+
+def router_backlog_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times at which the router left messages of a topic partition unread for over a minute."""
+    intake = read_table(spark, tables_dir, "router_intake")
+    # A message that was read twice counts from its first reading.
+    first = intake.groupBy("topic", "part_no", "msg_offset").agg(F.min(F.struct("recv_time", "msg_time")).alias("read"))
+    return backlog_incidents(first.select("topic", "part_no", "read.*"))
