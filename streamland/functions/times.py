@@ -54,6 +54,17 @@ def utc_day_of_millis(ms: Column) -> Column:
     return F.when(secs.between(_MIN_SECONDS, _MAX_SECONDS), day.cast("string"))
 
 
+def utc_date_of_millis(ms: Column) -> Column:
+    """'yyyy-MM-dd' of the UTC day that holds epoch milliseconds, before 1970 too.
+
+    Null for null input or for instants outside the years 1 to 9999.
+    """
+    day_ms = 86_400_000
+    days = int_div(ms, day_ms) - (ms % day_ms < 0).cast("int")
+    in_range = days.between(_MIN_SECONDS // 86_400, _MAX_SECONDS // 86_400)
+    return F.when(in_range, F.date_from_unix_date(days.cast("int")).cast("string"))
+
+
 def statdate_day(text: Column) -> Column:
     """Day partition ('yyyy-MM-dd') of a statdate text, or null.
 
