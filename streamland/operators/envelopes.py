@@ -11,6 +11,8 @@ router plans as scans and projections until the destination grouping.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,6 +146,38 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     return computed_once(out.withColumn("reason", reason).drop("_m", "_malformed", "_project_null", "_table_null"))
 
 
+def repair_envelopes(messages: DataFrame) -> DataFrame:
+    """The messages with envelopes whose keys and names differ only in case and spaces put right.
+
+    A missing key takes the value of the one key that has its name in another
+    ASCII case, if there is just one. Names lose surrounding spaces and get
+    lower-case ASCII letters. ``value`` becomes an envelope of those three keys;
+    a message that isn't a JSON object keeps its text.
+    """
+    mark = F.col("_mark")
+    read = messages.withColumn("_mark", long_number_mark(F.col("value")))
+    read = read.withColumn("_keys", F.try_variant_get(json_object(mark_long_numbers(F.col("value"), mark)), "$", "map<string,variant>"))
+    names = F.map_keys("_keys")
+
+    def field(name: str) -> Column:
+        alike = F.filter(names, lambda k: _lower(k) == name)
+        only = F.when(F.size(alike) == 1, F.get(alike, F.lit(0)))
+        return F.try_element_at("_keys", F.when(F.array_contains(names, name), name).otherwise(only)).alias(name)
+
+    def cleaned(name: str) -> Column:
+        text = string_value(F.col(name))
+        return F.when(text.isNotNull(), _lower(F.btrim(text, F.lit(" "))).cast("variant")).otherwise(F.col(name)).alias(name)
+
+    read = read.select("*", *[field(name) for name in REQUIRED_KEYS])
+    envelope = F.to_json(F.struct(cleaned("project"), cleaned("table"), "data"))
+    repaired = F.when(F.col("_keys").isNotNull(), unmark_long_numbers(envelope, mark)).otherwise(F.col("value"))
+    return read.withColumn("value", repaired).select(*messages.columns)
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def routable(decoded: DataFrame) -> DataFrame:
     """Envelopes that route: valid names and at least one non-null cell."""
     return decoded.where(F.col("reason").isNull())

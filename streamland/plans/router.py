@@ -25,6 +25,7 @@ from streamland.operators.envelopes import (
     decode_envelopes,
     destination_key,
     payload_cells as _payload_cells,
+    repair_envelopes,
     routable,
 )
 from streamland.operators.ordering import join_null_safe
@@ -300,6 +301,34 @@ def route_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_reprocessing(
+    spark: SparkSession, messages: DataFrame, cell_root: str, rejects_path: str, **destinations
+) -> DataFrame:
+    """Route rejected envelopes again after putting the case and spaces of keys and names right.
+
+    Messages that were routable as sent are left out. Otherwise this is
+    ``run_router``: what is beyond repair goes to ``rejects_path`` with its
+    reason, and a second run writes nothing. Returns the cells.
+    """
+    rejected = decode_envelopes(distinct_messages(messages)).where(F.col("reason").isNotNull())
+    return run_router(
+        spark, repair_envelopes(rejected.select(*MESSAGE_KEY, "msg_time", "value")), cell_root, rejects_path, **destinations
+    )
+
+
+def reprocess_rejected_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cells of rejected envelopes that only case and spaces kept from their tables."""
+    root = scratch_path(spark, "reprocessed")
+    return run_reprocessing(
+        spark,
+        inputs.topic(spark, tables_dir, ROUTER_TOPIC),
+        f"{root}/cells",
+        f"{root}/rejects",
+        known=read_table(spark, tables_dir, "known_tables"),
+        database_prefix=f"reprocessed_{_uuid.uuid4().hex[:8]}_",
+    )
+
+
 def publish_destination_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each destination as a wide table with typed columns; return a row per column.
 
