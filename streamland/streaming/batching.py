@@ -1,22 +1,27 @@
-"""Count-or-time batching on a stream, with state per window.
+"""Count-or-time batching on a stream, with a counter per window.
 
-State per (keys, window) holds how many rows were already emitted and the
-rows of the unfinished batch (always fewer than ``n``). Full batches are
-emitted as soon as they fill; the remainder is emitted once the watermark has
-passed the window end, and the state is dropped. Rows whose window was
+For each window (and keys) the state holds how many rows were already emitted
+and the rows of the unfinished batch (always fewer than ``n``). Full batches
+are emitted as soon as they fill; the remainder is emitted once the watermark
+has passed the window end, and the window is forgotten. Rows whose window was
 already flushed are emitted as late and not batched.
 
+A topic read from its start has hundreds of thousands of windows, most with a
+few rows, and a call of the Python step costs far more than such a window. So
+windows are dealt out to ``GROUPS`` groups, and a call handles all of a group.
+
 Timers run on the processing clock and look at the watermark: with an
 event-time timeout Spark would drop late rows before this step sees them.
 Such a query runs a micro-batch at every trigger, with or without new data,
 so a bounded run is ended by ``finish_batches`` and not by ``availableNow``.
 
-Each window is one group, so pass narrow columns: positions, not payloads.
+A window is never split, so pass narrow columns: positions, not payloads.
 Only the stateful step runs in Python, on Arrow batches.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
 import time
@@ -37,11 +42,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_ROWS = 100
 WINDOW_SECONDS = 10
 WATERMARK = "1 minute"
-POLL_MS = 1_000  # how often an idle window looks at the watermark
+POLL_MS = 1_000  # how often an idle group looks at the watermark
+GROUPS = 256
 ORDER = ("_ms", "part_no", "msg_offset", "topic")
 
 _STATE = T.StructType(
-    [T.StructField("emitted", T.LongType()), T.StructField("pending", T.BinaryType())]
+    [T.StructField("windows", T.BinaryType()), T.StructField("pending", T.BinaryType())]
 )
 
 
@@ -81,6 +87,7 @@ def batch_stream(
         staged = staged.withColumn("_counted", F.lit(True))
     else:
         staged = staged.withColumn("_counted", F.coalesce(F.col(counted), F.lit(False)))
+    staged = staged.withColumn("_group", F.pmod(F.col("_window_ms") / width_ms, F.lit(GROUPS)).cast("int"))
     payload = [f for f in staged.schema.fields]
     out_schema = T.StructType(
         payload
@@ -95,52 +102,53 @@ def batch_stream(
     timer_ms = flush_after_ms or POLL_MS
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        emitted, pending = 0, None
+        # By window: how many rows were emitted, and when the last one came.
+        windows, todo = pd.DataFrame({"emitted": [], "touched": []}, dtype="int64"), None
         if state.exists:
-            emitted, blob = state.get
-            pending = pickle.loads(blob)
-        watermark_ms = state.getCurrentWatermarkMs()  # 0 until the first rows have set it
-        closed = watermark_ms > 0 and watermark_ms >= int(key[-1]) + width_ms
-        if state.hasTimedOut:
-            if len(pending) and (closed or flush_after_ms is not None):
-                yield _emit(pending, emitted, n)
-                emitted += len(pending)
-                pending = pending.iloc[0:0]
-            if closed:
-                state.remove()
-            else:
-                state.update((int(emitted), pickle.dumps(pending)))
-                state.setTimeoutDuration(timer_ms)
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        counted_rows = rows["_counted"].astype(bool)
-        if not counted_rows.all():
-            yield _mark(rows[~counted_rows], "passed")
-        rows = rows[counted_rows]
-        if closed:
-            # Whatever the window still holds is its final batch.
-            if pending is not None:
-                state.remove()
-                if len(pending):
-                    yield _emit(pending, emitted, n)
-            if len(rows):
-                yield _mark(rows, "late")
-            return
-        if pending is None and not len(rows):
-            return
-        todo = rows if pending is None else pd.concat([pending, rows], ignore_index=True)
-        todo = todo.sort_values(order, kind="stable").reset_index(drop=True)
-        full = (len(todo) // n) * n
-        if full:
-            yield _emit(todo.iloc[:full], emitted, n)
-        state.update((int(emitted + full), pickle.dumps(todo.iloc[full:].reset_index(drop=True))))
-        state.setTimeoutDuration(timer_ms)
-
-    out = staged.groupBy(*keys, "_window_ms").applyInPandasWithState(
+            windows, todo = map(pickle.loads, state.get)
+        now = state.getCurrentProcessingTimeMs()
+        # Windows that start up to here are closed; the watermark is 0 until the first rows have set it.
+        closed = state.getCurrentWatermarkMs() - width_ms if state.getCurrentWatermarkMs() > 0 else -math.inf
+        if not state.hasTimedOut:
+            rows = pd.concat(list(frames), ignore_index=True)
+            counted_rows = rows["_counted"].astype(bool)
+            if not counted_rows.all():
+                yield _mark(rows[~counted_rows], "passed")
+            rows = rows[counted_rows]
+            late = rows["_window_ms"] <= closed
+            if late.any():
+                yield _mark(rows[late], "late")
+                rows = rows[~late]
+            reached = rows["_window_ms"].unique()
+            windows = windows.reindex(windows.index.union(reached), fill_value=0)
+            windows.loc[reached, "touched"] = now
+            todo = rows if todo is None or todo.empty else pd.concat([todo, rows], ignore_index=True)
+        if len(todo):
+            todo = todo.sort_values(["_window_ms", *order], kind="stable").reset_index(drop=True)
+            at = todo["_window_ms"]
+            sizes = at.value_counts().reindex(windows.index, fill_value=0)
+            due = windows.index <= closed
+            if flush_after_ms is not None:
+                due |= windows["touched"] <= now - flush_after_ms
+            ready = sizes.where(due, sizes - sizes % n)
+            place = todo.groupby("_window_ms").cumcount()
+            full = place < at.map(ready)
+            if full.any():
+                yield _emit(todo[full], (at.map(windows["emitted"]) + place)[full], n)
+            windows["emitted"] += ready
+            todo = todo[~full].reset_index(drop=True)
+        windows = windows[windows.index > closed]
+        if len(windows):
+            state.update((pickle.dumps(windows), pickle.dumps(todo)))
+            state.setTimeoutDuration(timer_ms)
+        elif state.exists:
+            state.remove()
+
+    out = staged.groupBy(*keys, "_group").applyInPandasWithState(
         step, out_schema, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     return out.withColumn("window_start", F.timestamp_millis(F.col("_window_ms"))).drop(
-        "_ms", "_window_ms", "_counted"
+        "_ms", "_window_ms", "_counted", "_group"
     )
 
 
@@ -164,9 +172,8 @@ def finish_batches(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _emit(rows: pd.DataFrame, first_seq: int, n: int) -> pd.DataFrame:
+def _emit(rows: pd.DataFrame, seq: pd.Series, n: int) -> pd.DataFrame:
     out = rows.copy()
-    seq = pd.Series(range(first_seq, first_seq + len(out)), index=out.index)
     out["batch_no"] = (seq // n).astype("int32")
     out["seq_in_window"] = seq.astype("int32")
     out["kind"] = "batched"

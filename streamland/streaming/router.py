@@ -88,7 +88,7 @@ def start_envelope_batches(
 
     Rows carry ``kind``: 'batched' or 'late'. See ``number_rows``. With
     ``flush_after_ms`` unfinished batches are also written on a wall-clock
-    timer; a window is then one group of a stateful step, see ``batch_stream``.
+    timer; a window is then never split between tasks, see ``batch_stream``.
     """
     prepare(messages.sparkSession)
     columns = [*MESSAGE_KEY, "msg_time"]

@@ -348,3 +348,25 @@ def test_late_envelopes_match_a_loop_over_readings(spark, sf001):
         clock = max(times) if clock is None else max(clock, *times)
     got = {r[0]: list(r)[1:] for r in streams.stream_late_envelopes(spark, sf001).collect()}
     assert got == {w: v for w, v in want.items() if v[1]}
+
+
+def test_many_windows_share_few_groups(spark, tmp_dir):
+    from streamland.streaming.batching import GROUPS, batch_stream
+    from tests.topics import topic_df, topic_rows
+
+    # Made-up messages: one in each of 1000 windows, all still open.
+    src, out = f"{tmp_dir}/in", f"{tmp_dir}/out"
+    topic_df(spark, topic_rows(["x"] * 1000, step_ms=10_000)).coalesce(1).write.parquet(src)
+    batched = batch_stream(read_topic_stream(spark, src), watermark="1 day", flush_after_ms=500)
+    q = batched.writeStream.format("parquet").option("checkpointLocation", f"{tmp_dir}/ck").start(out)
+    held, written = 0, 0
+    try:
+        while q.isActive and written < 1000:
+            time.sleep(0.5)
+            held = max([held, *(o["numRowsTotal"] for p in q.recentProgress for o in p["stateOperators"])])
+            written = spark.read.schema(batched.schema).parquet(out).count() if os.path.exists(out) else 0
+    finally:
+        q.stop()
+    assert 0 < held <= GROUPS
+    got = spark.read.parquet(out)
+    assert got.where("kind = 'batched' AND seq_in_window = 0").select("window_start").distinct().count() == 1000
