@@ -32,11 +32,14 @@ def users_named(table: DataFrame, users: DataFrame) -> DataFrame:
     """The ``users`` that rows of ``table`` name: ``user``, and ``ids``, all ids of such a row."""
     keys = users.select("user", F.explode(F.array("user", F.md5("user"))).alias("id"))
     ids = table.select(_named(table).alias("ids")).distinct()
-    return ids.select("ids", F.explode("ids").alias("id")).join(keys, "id").select("user", "ids")
+    # Users grow with the tables, so they are shuffled and never collected for a broadcast.
+    return ids.select("ids", F.explode("ids").alias("id")).join(keys.hint("merge"), "id").select("user", "ids")
 
 
 def without_users(table: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of ``table`` that name none of the users found by ``users_named``, unchanged."""
-    return table.withColumn("_ids", _named(table)).join(
-        named.select(F.col("ids").alias("_ids")), "_ids", "left_anti"
-    ).select(*[F.col(f"`{c}`") for c in table.columns])
+    columns = [F.col(f"`{c}`") for c in table.columns]
+    # A row without ids matches nothing; its digest spreads such rows over the tasks.
+    alone = F.array(F.concat(F.lit("row "), F.md5(F.to_json(F.struct(*columns)))))
+    rows = table.withColumn("_ids", _named(table)).withColumn("_ids", F.when(F.size("_ids") == 0, alone).otherwise(F.col("_ids")))
+    return rows.join(named.select(F.col("ids").alias("_ids")).hint("merge"), "_ids", "left_anti").select(*columns)

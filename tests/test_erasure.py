@@ -7,6 +7,7 @@ from hashlib import md5
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from streamland.operators.erasure import users_named, without_users
 from streamland.plans import erasure
@@ -55,3 +56,14 @@ def test_ids_inside_other_text(spark):
     for user, kept in ((one, {3, 4, 5, 6}), (two, {0, 1, 3, 4, 5, 6})):
         named = users_named(table, spark.createDataFrame([(user,)], "user string"))
         assert {r.n for r in without_users(table, named).collect()} == kept
+
+
+def test_users_are_not_collected_to_find_their_rows(spark, capsys):
+    # Made-up ids of users and of messages.
+    ids = spark.range(40).select(F.expr("format_string('%08x-0000-0000-0000-000000000000', id)").alias("user"))
+    table = ids.select(F.col("user").alias("value"))
+    named = users_named(table, ids.where("user < '00000010'"))
+    for frame in (named, without_users(table, named)):
+        frame.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+    assert without_users(table, named).count() == 24
