@@ -45,3 +45,16 @@ def test_one_busy_key_spans_partitions(spark):
     rows = spark.range(1000).select(F.lit("u").alias("uuid"), "id", value.alias("pkg"), F.timestamp_seconds("id").alias("at"))
     got = attribute_history(rows, "uuid", ["pkg"], ["id"], "at").orderBy("version").collect()
     assert [(r.version, r.pkg, r.valid_from.second + 60 * r.valid_from.minute) for r in got] == [(1, "a", 0), (2, "b", 350), (3, "a", 700)]
+
+
+def test_values_are_handed_on_between_blocks(spark):
+    # Made-up rows of two users with values that come rarely, cut into blocks of every size.
+    rows = [(f"u{i % 2}", i, "ab"[i // 7 % 2] if i % 5 == 0 else None, "x" if i == 4 else None) for i in range(60)]
+    frame = spark.createDataFrame(rows, "uuid string, id long, pkg string, channel string")
+    frame = frame.withColumn("at", F.timestamp_seconds("id"))
+    got = [
+        Counter(map(tuple, attribute_history(frame, "uuid", ["pkg", "channel"], ["id"], "at", block_rows=size).collect()))
+        for size in (1000, 1, 7)
+    ]
+    assert got[0] == got[1] == got[2]
+    assert sum(got[0].values()) > 6
