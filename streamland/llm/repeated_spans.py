@@ -166,6 +166,17 @@ def _window_ranges(strings: DataFrame) -> DataFrame:
     )
 
 
+def by_crowding(strings: DataFrame, group_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The strings of anchors with up to ``group_limit`` strings, and those of the others.
+
+    There is at most one crowded anchor for every ``group_limit`` strings, so
+    these few are broadcast and the strings stay where they are.
+    """
+    large = strings.groupBy(F.col("anchor").alias("large")).count().filter(F.col("count") > group_limit).select("large")
+    same = F.col("anchor") == F.col("large")
+    return strings.join(F.broadcast(large), same, "left_anti"), strings.join(F.broadcast(large), same, "left_semi")
+
+
 def _without(text: Column, ranges: Column) -> Column:
     """Cut byte ranges out of texts; gives the number of bytes and runs cut and the digest of the rest."""
 
@@ -221,9 +232,7 @@ def remove_repeats(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame
     strings = staged(
         contexts.groupBy("string_id", "anchor", "before").agg(F.sum("copies").alias("copies"), F.max("body").alias("body")), "anchor-strings"
     )
-    large = strings.groupBy(F.col("anchor").alias("large")).count().filter(F.col("count") > group_limit)
-    small = strings.join(large, F.col("anchor") == F.col("large"), "left_anti")
-    crowded = strings.join(large, F.col("anchor") == F.col("large"), "left_semi")
+    small, crowded = by_crowding(strings, group_limit)
     ranges = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_ranges, RANGE).unionByName(_window_ranges(crowded))
     ranges = staged(ranges.withColumnRenamed("string_id", "which"), "repeated-ranges")
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
