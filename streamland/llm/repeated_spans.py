@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamland.llm.suffix_sort import common_prefix, sorted_order
-from streamland.llm.tables import staged, table
+from streamland.llm.tables import shuffles_freed, staged, table
 from streamland.llm.text_bytes import Texts, slices, span_hash
 
 WINDOW = 200
@@ -211,34 +211,35 @@ def remove_repeats(docs: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame
     """
     text = F.coalesce(docs["text"], F.lit(""))
     text_id = F.unhex(F.md5(text))
-    keyed = docs.select(text_id.alias("text_id"), text.alias("text"))
-    found = keyed.filter(F.octet_length("text") >= WINDOW).mapInArrow(
-        _anchor_rows, "anchor long, text_id binary, place int, first int, last int"
-    )
-    # Written first, so that the join can split an anchor found in very many places.
-    again = staged(found.groupBy(F.col("anchor").alias("same")).count().filter("count > 1").select("same"), "repeated-anchors")
-    hit = F.struct("anchor", "place", "first", "last")
-    hits = found.join(again, F.col("anchor") == F.col("same")).groupBy(F.col("text_id").alias("of")).agg(F.collect_set(hit).alias("hits"))
-    distinct = keyed.groupBy("text_id").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    suspects = staged(distinct.join(hits, F.col("text_id") == F.col("of")).drop("of"), "suspect-texts")
-
-    contexts = staged(
-        suspects.mapInArrow(
-            _contexts,
-            "text_id binary, copies long, start int, anchor long, before int, string_id binary, body binary",
-        ),
-        "anchor-contexts",
-    )
-    strings = staged(
-        contexts.groupBy("string_id", "anchor", "before").agg(F.sum("copies").alias("copies"), F.max("body").alias("body")), "anchor-strings"
-    )
-    small, crowded = by_crowding(strings, group_limit)
-    ranges = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_ranges, RANGE).unionByName(_window_ranges(crowded))
-    ranges = staged(ranges.withColumnRenamed("string_id", "which"), "repeated-ranges")
-    span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    spans = contexts.join(ranges, F.col("string_id") == F.col("which")).groupBy(F.col("text_id").alias("of")).agg(F.collect_set(span).alias("spans"))
-    cut = suspects.join(spans, F.col("text_id") == F.col("of")).select("of", _without(F.col("text"), F.col("spans")).alias("cut"))
-    cut = staged(cut.select("of", "cut.*"), "cut-texts")
+    with shuffles_freed(docs.sparkSession):
+        keyed = docs.select(text_id.alias("text_id"), text.alias("text"))
+        found = keyed.filter(F.octet_length("text") >= WINDOW).mapInArrow(
+            _anchor_rows, "anchor long, text_id binary, place int, first int, last int"
+        )
+        # Written first, so that the join can split an anchor found in very many places.
+        again = staged(found.groupBy(F.col("anchor").alias("same")).count().filter("count > 1").select("same"), "repeated-anchors")
+        hit = F.struct("anchor", "place", "first", "last")
+        hits = found.join(again, F.col("anchor") == F.col("same")).groupBy(F.col("text_id").alias("of")).agg(F.collect_set(hit).alias("hits"))
+        distinct = keyed.groupBy("text_id").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+        suspects = staged(distinct.join(hits, F.col("text_id") == F.col("of")).drop("of"), "suspect-texts")
+
+        contexts = staged(
+            suspects.mapInArrow(
+                _contexts,
+                "text_id binary, copies long, start int, anchor long, before int, string_id binary, body binary",
+            ),
+            "anchor-contexts",
+        )
+        strings = staged(
+            contexts.groupBy("string_id", "anchor", "before").agg(F.sum("copies").alias("copies"), F.max("body").alias("body")), "anchor-strings"
+        )
+        small, crowded = by_crowding(strings, group_limit)
+        ranges = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_ranges, RANGE).unionByName(_window_ranges(crowded))
+        ranges = staged(ranges.withColumnRenamed("string_id", "which"), "repeated-ranges")
+        span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+        spans = contexts.join(ranges, F.col("string_id") == F.col("which")).groupBy(F.col("text_id").alias("of")).agg(F.collect_set(span).alias("spans"))
+        cut = suspects.join(spans, F.col("text_id") == F.col("of")).select("of", _without(F.col("text"), F.col("spans")).alias("cut"))
+        cut = staged(cut.select("of", "cut.*"), "cut-texts")
 
     sizes = docs.select(docs["doc_id"], text_id.alias("text_id"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
     return sizes.join(cut, F.col("text_id") == F.col("of"), "left").select(
